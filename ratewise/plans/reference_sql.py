@@ -94,3 +94,8 @@ ranked AS (
 )
 SELECT user_id, CAST(rk AS INTEGER) AS rank, item_id, prediction FROM ranked WHERE rk <= {n}
 """
+
+
+# Every user's top 5 by brute force, for each ranked method.
+RECOMMEND_FOR_USERS_BASELINE_SQL = recommend_all_users_sql("baseline")
+RECOMMEND_FOR_USERS_PENALIZED_SQL = recommend_all_users_sql("penalized")

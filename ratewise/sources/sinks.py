@@ -33,7 +33,7 @@ def write_report_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +42,7 @@ def _hadoop(spark: SparkSession, path: str):
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Name of the committed snapshot of a versioned table, or None before the first commit."""
-    jvm, fs, base = _hadoop(spark, table_dir)
+    jvm, fs, base = hadoop_fs(spark, table_dir)
     pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
     if not fs.exists(pointer):
         return None
@@ -55,7 +55,7 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def _commit(spark: SparkSession, table_dir: str, version: str) -> None:
-    jvm, fs, base = _hadoop(spark, table_dir)
+    jvm, fs, base = hadoop_fs(spark, table_dir)
     staged = jvm.org.apache.hadoop.fs.Path(base, f"_pointer-{uuid.uuid4().hex}")
     out = fs.create(staged, True)
     try:
