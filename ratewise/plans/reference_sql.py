@@ -99,3 +99,385 @@ SELECT user_id, CAST(rk AS INTEGER) AS rank, item_id, prediction FROM ranked WHE
 # Every user's top 5 by brute force, for each ranked method.
 RECOMMEND_FOR_USERS_BASELINE_SQL = recommend_all_users_sql("baseline")
 RECOMMEND_FOR_USERS_PENALIZED_SQL = recommend_all_users_sql("penalized")
+
+
+
+def _with(ctes: str, body: str) -> str:
+    """A statement over ``ctes``; ``body`` may open with ``, name AS (...)`` to add CTEs."""
+    return "WITH " + ctes + "\n" + body
+
+
+# --- model tables ------------------------------------------------------------------------
+
+USER_MEANS_SQL = _with(MODEL_CTES, "SELECT user_id, n_ratings, user_mean FROM u")
+
+ITEM_MEANS_SQL = _with(MODEL_CTES, "SELECT item_id, n_ratings, item_mean FROM ie")
+
+ITEM_POPULARITY_SQL = _with(
+    MODEL_CTES,
+    "SELECT item_id, n_ratings, n_min AS min_count, n_max AS max_count FROM ie CROSS JOIN nb",
+)
+
+POPULARITY_PENALTY_SQL = _with(MODEL_CTES, "SELECT item_id, n_ratings, x, penalty FROM im")
+
+RATING_PROFILE_SQL = _with(
+    MODEL_CTES,
+    "SELECT user_id, COUNT(*) AS n_ratings, AVG(rating) AS avg_rating, MIN(rating) AS min_rating, "
+    "MAX(rating) AS max_rating FROM t GROUP BY user_id",
+)
+
+NORMALIZED_DEVIATIONS_SQL = _with(
+    MODEL_CTES, "SELECT user_id, item_id, rating, user_mean, deviation FROM d"
+)
+
+ITEM_DEVIATIONS_SQL = _with(MODEL_CTES, "SELECT item_id, n_ratings, deviation FROM ie")
+
+FIT_BASELINE_MODEL_SQL = _with(
+    MODEL_CTES, "SELECT item_id, n_ratings, item_mean, deviation, penalty FROM im"
+)
+
+STATISTICS_REPORT_SQL = _with(
+    MODEL_CTES,
+    """, sides AS (
+  SELECT 'user' AS entity, user_mean AS mean FROM u
+  UNION ALL SELECT 'item' AS entity, item_mean AS mean FROM ie
+),
+entities AS (SELECT 'user' AS entity UNION ALL SELECT 'item' AS entity),
+agg AS (
+  SELECT e.entity, MIN(s.mean) AS min_mean, MAX(s.mean) AS max_mean, AVG(s.mean) AS avg_mean,
+         CAST(SUM(CASE WHEN ABS(s.mean - g.global_mean) < 0.5 THEN 1 ELSE 0 END) AS DOUBLE)
+           / NULLIF(CAST(COUNT(s.mean) AS DOUBLE), 0) AS ratio_close
+  FROM entities e LEFT JOIN sides s ON s.entity = e.entity CROSS JOIN g
+  GROUP BY e.entity
+)
+SELECT agg.entity, g.global_mean, min_mean, max_mean, avg_mean, ratio_close,
+       (min_mean > g.global_mean - 0.5) AND (max_mean < g.global_mean + 0.5) AS all_close
+FROM agg CROSS JOIN g""",
+)
+
+# --- predictions and evaluation ----------------------------------------------------------
+
+
+def _predict_sql(column: str, known_only: bool) -> str:
+    where = " WHERE user_mean IS NOT NULL" if known_only else ""
+    return _with(
+        SCORED_HELDOUT_CTES,
+        f"SELECT user_id, item_id, rating, {column} AS prediction FROM sh{where}",
+    )
+
+
+PREDICT_GLOBAL_SQL = _predict_sql("p_global", False)
+PREDICT_USER_MEAN_SQL = _predict_sql("p_user_mean", False)
+PREDICT_ITEM_MEAN_SQL = _predict_sql("p_item_mean", False)
+PREDICT_BASELINE_SQL = _predict_sql("p_baseline", True)
+PREDICT_PENALIZED_SQL = _predict_sql("p_penalized", True)
+
+PREDICTION_ERRORS_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    """, pairs AS (SELECT DISTINCT user_id, item_id, p_baseline FROM sh WHERE user_mean IS NOT NULL)
+SELECT h.user_id, h.item_id, p.p_baseline AS prediction, h.rating,
+       ABS(p.p_baseline - h.rating) AS abs_error
+FROM pairs p JOIN h ON p.user_id = h.user_id AND p.item_id = h.item_id""",
+)
+
+_METHOD_ROWS = """, methods AS (
+  SELECT 'global' AS method, user_id, item_id, rating, p_global AS p, user_mean, item_mean FROM sh
+  UNION ALL SELECT 'user_mean', user_id, item_id, rating, p_user_mean, user_mean, item_mean FROM sh
+  UNION ALL SELECT 'item_mean', user_id, item_id, rating, p_item_mean, user_mean, item_mean FROM sh
+  UNION ALL SELECT 'baseline', user_id, item_id, rating, p_baseline, user_mean, item_mean FROM sh
+  UNION ALL SELECT 'penalized', user_id, item_id, rating, p_penalized, user_mean, item_mean FROM sh
+)"""
+
+EVALUATION_REPORT_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    _METHOD_ROWS
+    + """
+SELECT method, AVG(ABS(p - rating)) AS mae, COUNT(p) AS n_scored FROM methods GROUP BY method""",
+)
+
+MAE_BY_COLD_START_CASE_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    _METHOD_ROWS
+    + """
+SELECT CASE WHEN user_mean IS NOT NULL AND item_mean IS NOT NULL THEN 'known'
+            WHEN item_mean IS NOT NULL THEN 'new_user'
+            WHEN user_mean IS NOT NULL THEN 'new_item'
+            ELSE 'new_both' END AS "case",
+       method, COUNT(*) AS n_rows, COUNT(p) AS n_scored, AVG(ABS(p - rating)) AS mae
+FROM methods GROUP BY 1, 2""",
+)
+
+USER_ERROR_PROFILE_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    """SELECT user_id, COUNT(*) AS n_rows, COUNT(p_baseline) AS n_scored,
+       AVG(ABS(p_baseline - rating)) AS mae, MAX(ABS(p_baseline - rating)) AS max_error
+FROM sh GROUP BY user_id""",
+)
+
+PREDICTION_CHECKSUM_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    _METHOD_ROWS
+    + """
+SELECT method, COUNT(p) AS n_predictions, SUM(p) AS prediction_sum FROM methods
+WHERE method IN ('user_mean', 'item_mean', 'baseline') GROUP BY method""",
+)
+
+ITEM_STATISTICS_WITH_TITLES_SQL = _with(
+    MODEL_CTES,
+    """, tl AS (SELECT item_id, MAX(title) AS title FROM item_titles GROUP BY item_id)
+SELECT im.item_id, tl.title, im.n_ratings, im.item_mean, im.deviation, im.penalty
+FROM im LEFT JOIN tl ON im.item_id = tl.item_id""",
+)
+
+# --- checks ------------------------------------------------------------------------------
+
+CHECK_DEVIATION_RANGE_SQL = _with(
+    MODEL_CTES,
+    """SELECT 'deviation_range' AS "check", COUNT(*) AS n_rows,
+       CAST(SUM(CASE WHEN deviation IS NULL OR deviation < -1 OR deviation > 1 THEN 1 ELSE 0 END) AS BIGINT)
+         AS n_violations,
+       SUM(CASE WHEN deviation IS NULL OR deviation < -1 OR deviation > 1 THEN 1 ELSE 0 END) = 0 AS passed
+FROM d""",
+)
+
+CHECK_UNIQUE_PAIRS_SQL = _with(
+    MODEL_CTES,
+    """SELECT 'unique_pairs' AS "check", n AS n_rows, n - k AS n_violations, n = k AS passed
+FROM (SELECT COUNT(*) AS n, (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, item_id FROM t) x) AS k FROM t) y""",
+)
+
+CHECK_PREDICTION_RANGE_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    """, pr AS (
+  SELECT 'baseline_range' AS "check", p_baseline AS p FROM sh WHERE user_mean IS NOT NULL
+  UNION ALL SELECT 'penalized_range', p_penalized FROM sh WHERE user_mean IS NOT NULL
+)
+SELECT "check", COUNT(*) AS n_rows,
+       CAST(SUM(CASE WHEN p < 1 OR p > 5 THEN 1 ELSE 0 END) AS BIGINT) AS n_violations,
+       SUM(CASE WHEN p < 1 OR p > 5 THEN 1 ELSE 0 END) = 0 AS passed
+FROM pr GROUP BY "check\"""",
+)
+
+CHECK_PREDICTION_COVERAGE_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    """SELECT 'prediction_coverage' AS "check", COUNT(*) AS n_rows,
+       COUNT(*) - COUNT(p_baseline) AS n_violations, COUNT(*) = COUNT(p_baseline) AS passed
+FROM sh""",
+)
+
+# --- ingestion ---------------------------------------------------------------------------
+
+# Characters of code 0..32 at either end of a string.
+_EDGES = "'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
+_WHOLE = "'^[+-]?[0-9]+$'"
+_DECIMAL = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _trim(expr: str) -> str:
+    return f"regexp_replace({expr}, {_EDGES}, '', 'g')"
+
+
+def _whole(expr: str) -> str:
+    return f"CASE WHEN regexp_matches({expr}, {_WHOLE}) THEN TRY_CAST({expr} AS BIGINT) END"
+
+
+def _decimal(expr: str) -> str:
+    return f"CASE WHEN regexp_matches({expr}, {_DECIMAL}) THEN TRY_CAST({expr} AS DOUBLE) END"
+
+
+RATING_LINE_CTES = f"""
+rl AS (SELECT line_no, line, string_split(line, chr(9)) AS f FROM rating_lines),
+rf AS (
+  SELECT line_no, line, len(f) AS n_fields,
+         {_whole(_trim("f[1]"))} AS user_id,
+         {_whole(_trim("f[2]"))} AS item_id,
+         {_decimal(_trim("f[3]"))} AS rating
+  FROM rl
+),
+rc AS (
+  SELECT *, CASE WHEN n_fields < 3 THEN 'too_few_fields'
+                 WHEN user_id IS NULL THEN 'bad_user'
+                 WHEN item_id IS NULL THEN 'bad_item'
+                 WHEN rating IS NULL THEN 'bad_rating' END AS reason
+  FROM rf
+)
+"""
+
+READ_RATING_LINES_SQL = _with(
+    RATING_LINE_CTES, "SELECT line_no, user_id, item_id, rating FROM rc WHERE reason IS NULL"
+)
+
+RATING_LINE_REJECTS_SQL = _with(
+    RATING_LINE_CTES, "SELECT line_no, line, reason FROM rc WHERE reason IS NOT NULL"
+)
+
+SHEET_CTES = f"""
+s0 AS (SELECT owner_id, line_no, line, submitted_at, {_trim("line")} AS tl FROM sheet_lines),
+s1 AS (
+  SELECT *, strpos(tl, ',') AS c1, length(tl) - strpos(reverse(tl), ',') + 1 AS c2 FROM s0
+),
+s2 AS (
+  SELECT *, c1 > 0 AND c2 > c1 AS two,
+         {_trim("substring(tl, 1, c1 - 1)")} AS head,
+         {_trim("substring(tl, c1 + 1, c2 - c1 - 1)")} AS mid,
+         {_trim("substring(tl, c2 + 1, length(tl))")} AS tail
+  FROM s1
+),
+s3 AS (
+  SELECT *, CASE WHEN two THEN {_whole("head")} END AS item_id,
+         CASE WHEN two THEN {_decimal("tail")} END AS rating
+  FROM s2
+),
+sc AS (
+  SELECT *, CASE WHEN NOT two THEN 'malformed'
+                 WHEN item_id IS NULL THEN 'bad_id'
+                 WHEN tail <> '' AND rating IS NULL THEN 'bad_rating' END AS reason
+  FROM s3
+),
+sr AS (
+  SELECT owner_id AS user_id, line_no, item_id, rating, submitted_at FROM sc
+  WHERE reason IS NULL AND rating IS NOT NULL
+)
+"""
+
+READ_PERSONAL_SHEETS_SQL = _with(SHEET_CTES, "SELECT user_id, line_no, item_id, rating FROM sr")
+
+SHEET_LINE_REJECTS_SQL = _with(
+    SHEET_CTES, "SELECT owner_id, line_no, line, reason FROM sc WHERE reason IS NOT NULL"
+)
+
+READ_SHEET_CATALOG_SQL = _with(
+    SHEET_CTES,
+    """SELECT item_id, MAX(CASE WHEN mid <> '' THEN mid END) AS title
+FROM sc WHERE two AND item_id IS NOT NULL GROUP BY item_id""",
+)
+
+SHEET_RATING_PROFILE_SQL = _with(
+    SHEET_CTES,
+    """, owners AS (SELECT DISTINCT owner_id AS user_id FROM sheet_lines)
+SELECT o.user_id, COUNT(sr.rating) AS n_ratings, AVG(sr.rating) AS avg_rating,
+       MIN(sr.rating) AS min_rating, MAX(sr.rating) AS max_rating
+FROM owners o LEFT JOIN sr ON sr.user_id = o.user_id GROUP BY o.user_id""",
+)
+
+CLEAN_ITEM_CATALOG_SQL = """
+SELECT item_id,
+       MAX(CASE WHEN regexp_replace(title, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') <> ''
+                THEN regexp_replace(title, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') END) AS title,
+       COUNT(*) AS n_listings
+FROM item_titles GROUP BY item_id
+"""
+
+VALIDATE_RATING_LOG_SQL = """
+SELECT user_id, item_id, rating, rated_at, loaded_at,
+       CASE WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL THEN 'null_field'
+            ELSE 'out_of_scale' END AS reason
+FROM rating_log
+WHERE user_id IS NULL OR item_id IS NULL OR rating IS NULL OR rating < 1 OR rating > 5
+"""
+
+DEDUPE_RATING_LOG_SQL = """
+SELECT user_id, item_id, rating, rated_at, MIN(loaded_at) AS loaded_at
+FROM rating_log GROUP BY user_id, item_id, rating, rated_at
+"""
+
+LATEST_RATING_PER_PAIR_SQL = """
+WITH r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, item_id
+             ORDER BY rated_at DESC NULLS LAST, loaded_at DESC, rating DESC) AS rk,
+         COUNT(*) OVER (PARTITION BY user_id, item_id) AS n_events
+  FROM rating_log WHERE item_id IS NOT NULL AND rating IS NOT NULL
+)
+SELECT user_id, item_id, rating, rated_at, loaded_at, n_events FROM r WHERE rk = 1
+"""
+
+UPSERT_SHEET_RATINGS_SQL = _with(
+    SHEET_CTES,
+    """, ev AS (
+  SELECT user_id, item_id, rating, rated_at AS updated_at, 'log' AS source, loaded_at, NULL AS line_no
+  FROM rating_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+  UNION ALL
+  SELECT user_id, item_id, rating, submitted_at, 'sheet', NULL, line_no FROM sr
+),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, item_id
+             ORDER BY updated_at DESC NULLS LAST, (source = 'sheet') DESC, loaded_at DESC NULLS LAST,
+                      rating DESC, line_no DESC NULLS LAST) AS rk
+  FROM ev
+)
+SELECT user_id, item_id, rating, updated_at, source FROM r WHERE rk = 1""",
+)
+
+MERGE_RATINGS_SQL = _with(
+    SHEET_CTES,
+    """SELECT user_id, item_id, rating FROM rating_log
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+UNION ALL SELECT user_id, item_id, rating FROM sr""",
+)
+
+LATE_RATING_REPORT_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(loaded_at) / 86400000000.0) AS INTEGER) AS DATE)
+         AS load_date,
+       COUNT(*) AS n_rows,
+       CAST(SUM(CASE WHEN epoch_us(rated_at) < epoch_us(loaded_at) - 3 * 86400000000 THEN 1 ELSE 0 END)
+            AS BIGINT) AS n_late,
+       CAST(SUM(CASE WHEN rated_at > loaded_at THEN 1 ELSE 0 END) AS BIGINT) AS n_future,
+       CAST(SUM(CASE WHEN rated_at IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_no_time,
+       CAST(MAX(floor((epoch_us(loaded_at) - epoch_us(rated_at)) / 86400000000.0)) AS BIGINT)
+         AS max_delay_days
+FROM rating_log GROUP BY 1
+"""
+
+MEASUREMENT_SUMMARY_SQL = """
+WITH m AS (SELECT lower(trim(method)) AS method, duration_us AS v FROM method_timings
+           WHERE duration_us IS NOT NULL),
+s AS (SELECT method, COUNT(*) AS n_values, MIN(v) AS min_value, MAX(v) AS max_value,
+             AVG(v) AS avg_value, STDDEV_POP(v) AS stddev_value FROM m GROUP BY method)
+SELECT s.*, s.avg_value / (SELECT avg_value FROM s WHERE method = 'global') AS ratio_to_global FROM s
+"""
+
+USER_HISTORY_SQL = _with(
+    MODEL_CTES,
+    """SELECT t.user_id, t.item_id, COUNT(*) AS n_ratings FROM t
+WHERE t.user_id IN (SELECT owner_id FROM sheet_lines) GROUP BY t.user_id, t.item_id""",
+)
+
+
+def recommend_one_user_sql(method: str, user_id: int = 100, n: int = 5) -> str:
+    """Brute force for one user: score every unrated item and keep the top n."""
+    return (
+        "SELECT user_id, rank, item_id, prediction FROM ("
+        + recommend_all_users_sql(method, n)
+        + f") x WHERE user_id = {user_id}"
+    )
+
+
+RECOMMEND_BASELINE_SQL = recommend_one_user_sql("baseline")
+RECOMMEND_PENALIZED_SQL = recommend_one_user_sql("penalized")
+
+STREAMING_RATING_INGEST_SQL = """
+SELECT user_id, item_id, rating, rated_at, loaded_at FROM rating_log
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+"""
+
+STREAMING_ITEM_STATS_SQL = """
+SELECT item_id, COUNT(*) AS n_ratings, SUM(rating) AS rating_sum, SUM(rating) / COUNT(*) AS item_mean,
+       MAX(loaded_at) AS last_loaded_at
+FROM rating_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+GROUP BY item_id
+"""
+
+STREAMING_USER_MEANS_SQL = """
+SELECT user_id, COUNT(*) AS n_ratings, SUM(rating) AS rating_sum, SUM(rating) / COUNT(*) AS user_mean
+FROM rating_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+GROUP BY user_id
+"""
+
+STREAMING_HELDOUT_SCORING_SQL = _with(
+    SCORED_HELDOUT_CTES.replace(
+        "h AS (SELECT user_id, item_id, rating FROM heldout_ratings)",
+        "h AS (SELECT user_id, item_id, rating, rated_at FROM heldout_ratings)",
+    ).replace("SELECT h.user_id, h.item_id, h.rating,", "SELECT h.user_id, h.item_id, h.rating, h.rated_at,"),
+    """SELECT user_id, item_id, rating, rated_at, p_baseline AS prediction,
+       ABS(p_baseline - rating) AS abs_error FROM sh WHERE user_mean IS NOT NULL""",
+)
