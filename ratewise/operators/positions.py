@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.sources.sinks import ensure_checkpoint_dir
+from ratewise.sources.sinks import stage
 
 
 def dense_positions(
@@ -24,17 +24,16 @@ def dense_positions(
     """Add ``position_col``: 1, 2, ... within each ``group_col`` value in ``order``.
 
     ``order`` must be a total order within a group (end it with a unique key).
-    The range-partitioned input is checkpointed to the session's shared
-    checkpoint folder first, so that partition boundaries cannot change if a
-    lost task is recomputed.
+    The range-partitioned rows are staged with their partition number in the
+    session's shared checkpoint folder first, so that the partition boundaries
+    cannot change if a lost task is recomputed.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, F.col(group_col), *order).withColumn(
         "_part", F.spark_partition_id()
     )
-    ranged = ranged.checkpoint(eager=True)
+    ranged = stage(ranged, "positions")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group_col).orderBy(*order))
     )

@@ -36,9 +36,9 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.scoring import baseline as baseline_expr
 from ratewise.functions.scoring import rank_score
-from ratewise.operators.model import RatingModel
+from ratewise.operators.model import RatingModel, materialize
 from ratewise.operators.positions import dense_positions
-from ratewise.sources.sinks import ensure_checkpoint_dir
+from ratewise.sources.sinks import ensure_checkpoint_dir, stage
 
 RANKED_METHODS = ("baseline", "penalized")
 PENALTY_BANDS = 8
@@ -240,18 +240,19 @@ def recommend_for_users(
     ``ratings`` are the training rows the model was fitted on; ``users`` lists
     target ``user_id`` values (users without training rows get no rows).
     Equal to scoring every (user, candidate) pair; see the module docstring.
-    Each round checkpoints to the session's shared checkpoint folder.
+    Each round stages its tables in the session's shared checkpoint folder.
     """
     _check_method(method)
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
+    model = materialize(model)
 
     targets = model.users.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id", "user_mean"
     )
     rated = ratings.join(targets, "user_id", "left_semi").select("user_id", "item_id").distinct()
-    rated = rated.checkpoint(eager=True)
-    lists = _item_lists(model, method, bands).checkpoint(eager=True)
+    rated = stage(rated, "rated-pairs")
+    lists = stage(_item_lists(model, method, bands), "item-lists")
     lengths = lists.select("list_id", "list_len").distinct()
     g = F.broadcast(model.global_row.select("global_mean"))
 
@@ -267,7 +268,8 @@ def recommend_for_users(
             "list_len",
             (F.lit(n) + F.coalesce(F.col("h"), F.lit(0))).cast("int").alias("k"),
         )
-    ).checkpoint(eager=True)
+    )
+    queries = stage(queries, "list-windows")
 
     finished: list[DataFrame] = []
     for _ in range(max_rounds):
@@ -295,7 +297,7 @@ def recommend_for_users(
                 Window.partitionBy("user_id").orderBy(F.desc("_rs"), F.asc("item_id"))
             ).cast("int"),
         ).where(F.col("rank") <= n)
-        top = ranked.checkpoint(eager=True)
+        top = stage(ranked, "top-n")
 
         nth = top.groupBy("user_id").agg(
             F.max_by(F.struct("_rs", "item_id"), "rank").alias("last"),
@@ -339,7 +341,7 @@ def recommend_for_users(
             resolved.alias("resolved"),
             F.greatest(F.col("k") * 2, F.col("run_end")).cast("int").alias("k_next"),
         ).where(~F.col("resolved"))
-        status = status.checkpoint(eager=True)
+        status = stage(status, "open-windows")
         if status.isEmpty():
             finished.append(top)
             break
@@ -355,8 +357,8 @@ def recommend_for_users(
                 "list_len",
                 F.coalesce(F.col("k_next"), F.col("k")).alias("k"),
             )
-            .checkpoint(eager=True)
         )
+        queries = stage(queries, "list-windows")
     else:
         raise RuntimeError(f"recommendations did not settle within {max_rounds} rounds")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.scoring import utc_date
-from ratewise.operators.model import global_mean, item_means, user_means
+from ratewise.operators.model import item_means, user_means
 
 CLOSE_THRESHOLD = 0.5
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -23,12 +23,14 @@ def mean_summary(
     """One row for a side: ``entity, global_mean, min_mean, max_mean, avg_mean, ratio_close, all_close``.
 
     ``means`` has one ``mean`` per key; ``global_row`` is the one-row
-    ``global_mean`` table. ``avg_mean`` is the unweighted mean of the per-key
-    means; a mean exactly ``threshold`` away from the global mean is not close.
+    ``global_mean`` table, attached once by broadcast. ``avg_mean`` is the
+    unweighted mean of the per-key means; a mean exactly ``threshold`` away
+    from the global mean is not close. With no keys every measure is NULL.
     """
     t = F.lit(threshold)
     g = F.col("global_mean")
     measures = means.crossJoin(F.broadcast(global_row.select("global_mean"))).agg(
+        F.max("global_mean").alias("global_mean"),
         F.min("mean").alias("min_mean"),
         F.max("mean").alias("max_mean"),
         F.avg("mean").alias("avg_mean"),
@@ -37,7 +39,7 @@ def mean_summary(
             F.count(F.lit(1)).cast("double"),
         ).alias("ratio_close"),
     )
-    return measures.crossJoin(F.broadcast(global_row.select("global_mean"))).select(
+    return measures.select(
         F.lit(entity).alias("entity"),
         "global_mean",
         "min_mean",
@@ -49,9 +51,18 @@ def mean_summary(
 
 
 def statistics(ratings: DataFrame, threshold: float = CLOSE_THRESHOLD) -> DataFrame:
-    """The statistics report: one row per side (``user``, ``item``); see :func:`mean_summary`."""
-    glob = global_mean(ratings)
-    users = user_means(ratings).select(F.col("user_mean").alias("mean"))
+    """The statistics report: one row per side (``user``, ``item``); see :func:`mean_summary`.
+
+    The ratings are scanned once per side; the global mean comes from the
+    per-user partial sums rather than a third scan.
+    """
+    per_user = ratings.groupBy("user_id").agg(
+        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")
+    )
+    glob = per_user.agg(
+        F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("global_mean")
+    )
+    users = per_user.select((F.col("rating_sum") / F.col("n_ratings")).alias("mean"))
     items = item_means(ratings).select(F.col("item_mean").alias("mean"))
     return mean_summary(users, "user", glob, threshold).unionByName(
         mean_summary(items, "item", glob, threshold)

@@ -140,6 +140,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint directory and read it back.
+
+    Cuts the lineage like a checkpoint, with a single write job; the staged
+    table is Parquet, so later steps get column pruning and filter pushdown,
+    and a lost executor recomputes nothing upstream of it.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_literal(df: DataFrame, **values) -> DataFrame:
     """Append constant columns, e.g. a report label."""
     for key, value in values.items():
