@@ -6,18 +6,20 @@ All five predictors score from the same three tables, fitted once:
 * ``items``: ``item_id, n_ratings, item_mean, deviation, penalty``
 * ``global_row``: one row, ``global_mean, n_ratings``
 
-Plan shape (one scan of the ratings per input branch):
-
-1. ``users`` is a grouped mean; Spark aggregates partially on the map side, so
-   a user holding a large share of the log costs one partial row per task.
-2. Each rating is joined to its user's mean to get its normalized deviation.
-   The join shuffles on ``user_id``; adaptive execution turns it into a
-   broadcast when the user table is small at run time and splits a skewed
-   user's partition otherwise.
-3. ``items`` aggregates count, mean rating and mean deviation in one pass over
-   the joined rows, again with map-side partial aggregation.
-4. The global mean, ``n_min`` and ``n_max`` come from the item table (one row
-   per item, not per rating) and are attached with a one-row broadcast.
+Plan shape:
+
+1. The ratings are first reduced to weighted events ``(user, item, rating,
+   weight)``; the aggregate combines on the map side, so repeated deliveries
+   and re-ratings collapse before any shuffle, and a user holding a large
+   share of the log contributes at most one row per distinct (item, rating).
+2. ``users`` aggregates the events (weighted sum and count per user).
+3. Each event is joined to its user's mean for its normalized deviation. The
+   join's input per user is bounded by the user's distinct (item, rating)
+   pairs; adaptive execution broadcasts the user table when it is small at run
+   time and splits skewed partitions otherwise.
+4. ``items`` aggregates weighted count, rating sum and deviation sum per item.
+5. The global mean and the count bounds of the penalty come from the item
+   table (one row per item) and travel as one-row broadcasts.
 """
 
 from __future__ import annotations
@@ -132,10 +134,35 @@ def popularity_penalties(ratings: DataFrame) -> DataFrame:
     return with_penalty(counts).select("item_id", "n_ratings", "x", "penalty")
 
 
+def rating_events(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating, weight``: equal ratings of a pair collapsed with their count."""
+    return ratings.groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("weight"))
+
+
 def fit(ratings: DataFrame) -> RatingModel:
-    """Fit the model tables on ``user_id, item_id, rating`` rows (NULL-free)."""
-    users = user_means(ratings)
-    effects = item_effects(normalized_deviations(ratings, users))
+    """Fit the model tables on ``user_id, item_id, rating`` rows (NULL-free; every row counts)."""
+    events = rating_events(ratings)
+    w = F.col("weight")
+    users = events.groupBy("user_id").agg(
+        F.sum(w).alias("n_ratings"), F.sum(w * F.col("rating")).alias("_rating_sum")
+    ).select("user_id", "n_ratings", (F.col("_rating_sum") / F.col("n_ratings")).alias("user_mean"))
+    deviation = normalized_deviation(F.col("rating"), F.col("user_mean"))
+    weighted = events.join(users.select("user_id", "user_mean"), "user_id").select(
+        "item_id", "rating", "weight", deviation.alias("deviation")
+    )
+    has_dev = F.col("deviation").isNotNull()
+    effects = weighted.groupBy("item_id").agg(
+        F.sum(w).alias("n_ratings"),
+        F.sum(w * F.col("rating")).alias("rating_sum"),
+        F.sum(F.when(has_dev, w * F.col("deviation"))).alias("_dev_sum"),
+        F.sum(F.when(has_dev, w)).alias("_dev_n"),
+    ).select(
+        "item_id",
+        "n_ratings",
+        "rating_sum",
+        (F.col("rating_sum") / F.col("n_ratings")).alias("item_mean"),
+        F.try_divide(F.col("_dev_sum"), F.col("_dev_n").cast("double")).alias("deviation"),
+    )
     items = with_penalty(effects).select(
         "item_id", "n_ratings", "item_mean", "deviation", "penalty"
     )
