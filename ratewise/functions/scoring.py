@@ -56,7 +56,11 @@ def popularity_penalty(x: Column) -> Column:
 
 
 def rank_score(prediction: Column) -> Column:
-    """The prediction as ranked: rounded so that floating-point noise cannot break ties."""
+    """The prediction as ranked: rounded so that floating-point noise cannot break ties.
+
+    Spark rounds the shortest decimal form of the double half up, so for
+    example 4.9999999995 ranks as 5.000000000.
+    """
     return F.round(prediction, RANK_DECIMALS)
 
 
