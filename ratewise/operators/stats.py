@@ -69,6 +69,19 @@ def statistics(ratings: DataFrame, threshold: float = CLOSE_THRESHOLD) -> DataFr
     )
 
 
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Per rating value: ``rating, n_rows, share`` of all rating rows.
+
+    The histogram has one row per distinct value, so its total is a one-row
+    aggregate of the histogram itself, attached by broadcast.
+    """
+    counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = counts.agg(F.sum("n_rows").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "rating", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")
+    )
+
+
 def rating_profile(ratings: DataFrame) -> DataFrame:
     """Per user: ``user_id, n_ratings, avg_rating, min_rating, max_rating``."""
     return ratings.groupBy("user_id").agg(

@@ -126,6 +126,11 @@ RATING_PROFILE_SQL = _with(
     "MAX(rating) AS max_rating FROM t GROUP BY user_id",
 )
 
+RATING_HISTOGRAM_SQL = _with(
+    MODEL_CTES,
+    "SELECT rating, COUNT(*) AS n_rows, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM t GROUP BY rating",
+)
+
 NORMALIZED_DEVIATIONS_SQL = _with(
     MODEL_CTES, "SELECT user_id, item_id, rating, user_mean, deviation FROM d"
 )

@@ -67,6 +67,11 @@ def popularity_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_ops.popularity_penalties(training(spark, tables_dir))
 
 
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of usable log ratings per rating value, off-scale values included."""
+    return stats.rating_histogram(training(spark, tables_dir))
+
+
 def rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, least and largest rating of every user."""
     return stats.rating_profile(training(spark, tables_dir))
