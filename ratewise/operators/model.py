@@ -41,22 +41,6 @@ class RatingModel:
     global_row: DataFrame
 
 
-def materialize(model: RatingModel) -> RatingModel:
-    """The same model with each table computed once and staged in the shared checkpoint folder.
-
-    Iterative jobs read the fitted tables many times; checkpointing them cuts
-    the lineage so no step refits the model from the ratings again, and a lost
-    executor recomputes nothing upstream of the stored tables.
-    """
-    from ratewise.sources.sinks import stage
-
-    return RatingModel(
-        users=stage(model.users, "model-users"),
-        items=stage(model.items, "model-items"),
-        global_row=stage(model.global_row, "model-global"),
-    )
-
-
 def user_means(ratings: DataFrame) -> DataFrame:
     """``user_id, n_ratings, user_mean`` over every rating row (repeats count)."""
     return ratings.groupBy("user_id").agg(

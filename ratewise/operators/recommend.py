@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.scoring import baseline as baseline_expr
 from ratewise.functions.scoring import rank_score
-from ratewise.operators.model import RatingModel, materialize
+from ratewise.operators.model import RatingModel
 from ratewise.operators.positions import dense_positions
 from ratewise.sources.sinks import ensure_checkpoint_dir, stage
 
@@ -99,13 +99,8 @@ def recommend_for_user(model: RatingModel, ratings: DataFrame, user_id: int, n:
 # --- many users -----------------------------------------------------------------------------
 
 
-def _item_lists(model: RatingModel, method: str, bands: int) -> DataFrame:
-    """Items placed in ordered lists, with positions, run ends and what follows each run.
-
-    Columns: ``list_id, region, variant, band, item_id, d, pen, pos, list_len,
-    pen_min, run_end, next_d, next_pen``. A *run* is a stretch of equal
-    ``(d, pen)``, which scores equally for every user and is ordered by id.
-    """
+def _method_items(items: DataFrame, method: str, bands: int) -> DataFrame:
+    """Items with the region of ``d``, the penalty the method subtracts, and its penalty band."""
     d = F.col("deviation")
     region = (
         F.when(d.isNull(), F.lit("null"))
@@ -117,17 +112,32 @@ def _item_lists(model: RatingModel, method: str, bands: int) -> DataFrame:
         pen = F.lit(0.0)
     else:
         pen = F.when(d.isNull(), F.lit(0.0)).otherwise(F.col("penalty"))
-    items = model.items.select("item_id", d.alias("d"), pen.alias("pen"), region.alias("region"))
+    rows = items.select(
+        F.lit(method).alias("method"), "item_id", d.alias("d"), pen.alias("pen"), region.alias("region")
+    )
     if method == "penalized" and bands > 1:
-        span = items.agg(F.min("pen").alias("_lo"), F.max("pen").alias("_hi"))
+        span = rows.agg(F.min("pen").alias("_lo"), F.max("pen").alias("_hi"))
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bands))
         band = F.coalesce(
             F.least(F.floor(F.try_divide(F.col("pen") - F.col("_lo"), width)), F.lit(bands - 1)),
             F.lit(0),
         ).cast("int")
-        items = items.crossJoin(F.broadcast(span)).withColumn("band", band).drop("_lo", "_hi")
-    else:
-        items = items.withColumn("band", F.lit(0))
+        return rows.crossJoin(F.broadcast(span)).withColumn("band", band).drop("_lo", "_hi")
+    return rows.withColumn("band", F.lit(0))
+
+
+def _item_lists(model: RatingModel, methods: list[str], bands: int) -> DataFrame:
+    """Items placed in ordered lists, with positions, run ends and what follows each run.
+
+    Columns: ``list_id, method, region, variant, band, item_id, d, pen, pos,
+    list_len, pen_min, run_end, next_d, next_pen``. ``pen`` is what the method
+    subtracts (0 for the baseline). A *run* is a stretch of equal ``(d, pen)``,
+    which scores equally for every user and is ordered by id.
+    """
+    items = None
+    for method in methods:
+        part = _method_items(model.items, method, bands)
+        items = part if items is None else items.unionByName(part)
 
     sloped = items.where(F.col("region").isin("pos", "neg"))
     up = sloped.withColumn("variant", F.lit("up")).withColumn("_key", -F.col("d"))
@@ -136,9 +146,10 @@ def _item_lists(model: RatingModel, method: str, bands: int) -> DataFrame:
         "_key", F.lit(0.0)
     )
     lists = up.unionByName(down).unionByName(flat).withColumn(
-        "list_id", F.concat_ws(":", "region", "variant", F.col("band").cast("string"))
+        "list_id", F.concat_ws(":", "method", "region", "variant", F.col("band").cast("string"))
     )
-    # Flat lists score ``constant - pen``; sloped lists ``f(d) - pen``.
+    # Sloped lists score ``f(d) - pen`` and flat lists ``constant - pen``: both
+    # fall along (key, pen), and ties of a run go to the smaller id.
     order = [F.col("_key").asc(), F.col("pen").asc(), F.col("item_id").asc()]
     ranked = dense_positions(lists, "list_id", order)
 
@@ -161,69 +172,61 @@ def _item_lists(model: RatingModel, method: str, bands: int) -> DataFrame:
         ranked.join(run_info, ["list_id", "_key", "pen"])
         .join(per_list, "list_id")
         .select(
-            "list_id", "region", "variant", "band", "item_id", "d", "pen", "pos",
+            "list_id", "method", "region", "variant", "band", "item_id", "d", "pen", "pos",
             "list_len", "pen_min", "run_end", "next_d", "next_pen",
         )
     )
 
 
-def _user_lists(users: DataFrame, bands: int, method: str) -> DataFrame:
-    """The lists each user reads: ``user_id, user_mean, list_id, region, band``."""
+def _user_lists(users: DataFrame, bands: int, methods: list[str]) -> DataFrame:
+    """The lists each user reads per method: ``user_id, user_mean, method, list_id, region, band``."""
     m = F.col("user_mean")
-    n_bands = bands if method == "penalized" else 1
 
-    def sloped(region: str, slope: Column) -> Column:
+    def entry(method: str, region: str, variant: Column, band: Column) -> Column:
+        return F.struct(
+            F.lit(method).alias("method"),
+            F.concat_ws(":", F.lit(method), F.lit(region), variant, band.cast("string")).alias("list_id"),
+            F.lit(region).alias("region"),
+            band.alias("band"),
+        )
+
+    def sloped(method: str, region: str, slope: Column) -> Column:
+        n_bands = bands if method == "penalized" else 1
         variant = F.when(slope > 0, F.lit("up")).when(slope < 0, F.lit("down"))
         banded = F.transform(
-            F.sequence(F.lit(0), F.lit(n_bands - 1)),
-            lambda b: F.struct(
-                F.concat_ws(":", F.lit(region), variant, b.cast("string")).alias("list_id"),
-                F.lit(region).alias("region"),
-                b.alias("band"),
-            ),
-        )
-        flat = F.array(
-            F.struct(
-                F.lit(f"{region}:flat:-1").alias("list_id"),
-                F.lit(region).alias("region"),
-                F.lit(-1).alias("band"),
-            )
+            F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda b: entry(method, region, variant, b)
         )
+        flat = F.array(entry(method, region, F.lit("flat"), F.lit(-1)))
         return F.when(slope == 0, flat).otherwise(banded)
 
-    def flat_only(region: str) -> Column:
-        return F.array(
-            F.struct(
-                F.lit(f"{region}:flat:-1").alias("list_id"),
-                F.lit(region).alias("region"),
-                F.lit(-1).alias("band"),
-            )
-        )
-
     chosen = F.concat(
-        sloped("pos", F.lit(5.0) - m),
-        sloped("neg", m - F.lit(1.0)),
-        flat_only("zero"),
-        flat_only("null"),
+        *[
+            part
+            for method in methods
+            for part in (
+                sloped(method, "pos", F.lit(5.0) - m),
+                sloped(method, "neg", m - F.lit(1.0)),
+                F.array(entry(method, "zero", F.lit("flat"), F.lit(-1))),
+                F.array(entry(method, "null", F.lit("flat"), F.lit(-1))),
+            )
+        ]
     )
     return users.select("user_id", "user_mean", F.explode(chosen).alias("l")).select(
-        "user_id", "user_mean", "l.list_id", "l.region", "l.band"
+        "user_id", "user_mean", "l.method", "l.list_id", "l.region", "l.band"
     )
 
 
 def _rated_per_list(rated: DataFrame, lists: DataFrame) -> DataFrame:
-    """Rated items per (user, region, band): ``user_id, region, band, h``."""
+    """Rated items per (user, method, region, band): ``user_id, method, region, band, h``.
+
+    Sloped items appear in an ``up`` list of their band and in the flat list
+    of their region (band -1), so band -1 counts the whole region.
+    """
     membership = lists.where(F.col("variant") != "down").select(
-        "item_id", "region", F.when(F.col("variant") == "flat", F.lit(-2)).otherwise(F.col("band")).alias("band")
+        "item_id", "method", "region", "band"
     )
     joined = rated.join(membership, "item_id")
-    banded = joined.where(F.col("band") >= 0).groupBy("user_id", "region", "band").agg(
-        F.count(F.lit(1)).alias("h")
-    )
-    whole = joined.where(F.col("band") == -2).groupBy("user_id", "region").agg(
-        F.count(F.lit(1)).alias("h")
-    ).withColumn("band", F.lit(-1))
-    return banded.unionByName(whole)
+    return joined.groupBy("user_id", "method", "region", "band").agg(F.count(F.lit(1)).alias("h"))
 
 
 def recommend_for_users(
@@ -240,29 +243,51 @@ def recommend_for_users(
     ``ratings`` are the training rows the model was fitted on; ``users`` lists
     target ``user_id`` values (users without training rows get no rows).
     Equal to scoring every (user, candidate) pair; see the module docstring.
-    Each round stages its tables in the session's shared checkpoint folder.
     """
     _check_method(method)
+    ranked = recommend_for_users_by_method(model, ratings, users, n, [method], bands, max_rounds)
+    return ranked.select("user_id", "rank", "item_id", "prediction")
+
+
+def recommend_for_users_by_method(
+    model: RatingModel,
+    ratings: DataFrame,
+    users: DataFrame,
+    n: int,
+    methods: list[str] = list(RANKED_METHODS),
+    bands: int = PENALTY_BANDS,
+    max_rounds: int = 64,
+) -> DataFrame:
+    """Top ``n`` per user for several methods in one pass: ``user_id, method, rank, item_id, prediction``.
+
+    The methods share the model, the users' histories and every round, so
+    ranking under both methods costs about as many jobs as one. Each round
+    stages its tables in the session's shared checkpoint folder.
+    """
+    for method in methods:
+        _check_method(method)
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
-    model = materialize(model)
+    items = stage(model.items, "model-items")
+    glob = stage(model.global_row, "model-global")
+    model = RatingModel(users=model.users, items=items, global_row=glob)
 
     targets = model.users.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id", "user_mean"
     )
     rated = ratings.join(targets, "user_id", "left_semi").select("user_id", "item_id").distinct()
     rated = stage(rated, "rated-pairs")
-    lists = stage(_item_lists(model, method, bands), "item-lists")
+    lists = stage(_item_lists(model, methods, bands), "item-lists")
     lengths = lists.select("list_id", "list_len").distinct()
-    g = F.broadcast(model.global_row.select("global_mean"))
+    g = F.broadcast(glob.select("global_mean"))
 
-    per_list_h = _rated_per_list(rated, lists)
     queries = (
-        _user_lists(targets, bands, method)
+        _user_lists(targets, bands, methods)
         .join(F.broadcast(lengths), "list_id")
-        .join(per_list_h, ["user_id", "region", "band"], "left")
+        .join(_rated_per_list(rated, lists), ["user_id", "method", "region", "band"], "left")
         .select(
             "user_id",
+            "method",
             "user_mean",
             "list_id",
             "list_len",
@@ -271,10 +296,15 @@ def recommend_for_users(
     )
     queries = stage(queries, "list-windows")
 
+    def score(m: Column, d: Column, pen: Column) -> Column:
+        # ``pen`` is 0 in baseline lists, and ``x - 0.0`` is ``x`` exactly.
+        return _score("penalized", m, d, pen, F.col("global_mean"))
+
     finished: list[DataFrame] = []
     for _ in range(max_rounds):
         window = queries.select(
             "user_id",
+            "method",
             "user_mean",
             "list_id",
             F.explode(F.sequence(F.lit(1), F.least(F.col("k"), F.col("list_len")))).alias("pos"),
@@ -285,21 +315,21 @@ def recommend_for_users(
             .crossJoin(g)
             .select(
                 "user_id",
+                "method",
                 "item_id",
-                _score(method, F.col("user_mean"), F.col("d"), F.col("pen"), F.col("global_mean"))
-                .alias("prediction"),
+                score(F.col("user_mean"), F.col("d"), F.col("pen")).alias("prediction"),
             )
             .withColumn("_rs", rank_score(F.col("prediction")))
         )
         ranked = candidates.withColumn(
             "rank",
             F.row_number().over(
-                Window.partitionBy("user_id").orderBy(F.desc("_rs"), F.asc("item_id"))
+                Window.partitionBy("user_id", "method").orderBy(F.desc("_rs"), F.asc("item_id"))
             ).cast("int"),
         ).where(F.col("rank") <= n)
         top = stage(ranked, "top-n")
 
-        nth = top.groupBy("user_id").agg(
+        nth = top.groupBy("user_id", "method").agg(
             F.max_by(F.struct("_rs", "item_id"), "rank").alias("last"),
             F.count(F.lit(1)).alias("n_found"),
         )
@@ -314,44 +344,42 @@ def recommend_for_users(
                 ["list_id", "pos"],
             )
             .crossJoin(g)
-            .join(nth, "user_id", "left")
+            .join(nth, ["user_id", "method"], "left")
         )
         m = F.col("user_mean")
         s_n = F.col("last._rs")
         id_n = F.col("last.item_id")
-        s_next = rank_score(_score(method, m, F.col("d"), F.col("pen"), F.col("global_mean")))
+        s_next = rank_score(score(m, F.col("d"), F.col("pen")))
         after = F.when(F.col("next_d").isNull() & F.col("next_pen").isNull(), F.lit(None)).otherwise(
             rank_score(
-                F.when(
-                    F.col("variant") == "flat",
-                    _score(method, m, F.col("d"), F.col("next_pen"), F.col("global_mean")),
-                ).otherwise(
-                    _score(method, m, F.col("next_d"), F.col("pen_min"), F.col("global_mean"))
+                F.when(F.col("variant") == "flat", score(m, F.col("d"), F.col("next_pen"))).otherwise(
+                    score(m, F.col("next_d"), F.col("pen_min"))
                 )
             )
         )
-        resolved = (
-            (F.coalesce(F.col("n_found"), F.lit(0)) >= n)
-            & ((s_next < s_n) | ((s_next == s_n) & (F.col("next_item") > id_n)))
-            & (after.isNull() | (after < s_n))
+        settled = (F.coalesce(F.col("n_found"), F.lit(0)) >= n) & F.coalesce(
+            ((s_next < s_n) | ((s_next == s_n) & (F.col("next_item") > id_n)))
+            & (after.isNull() | (after < s_n)),
+            F.lit(False),
         )
-        status = probes.select(
+        status = probes.where(~settled).select(
             "user_id",
+            "method",
             "list_id",
-            resolved.alias("resolved"),
             F.greatest(F.col("k") * 2, F.col("run_end")).cast("int").alias("k_next"),
-        ).where(~F.col("resolved"))
+        )
         status = stage(status, "open-windows")
         if status.isEmpty():
             finished.append(top)
             break
-        open_users = status.select("user_id").distinct()
-        finished.append(top.join(open_users, "user_id", "left_anti"))
+        open_pairs = status.select("user_id", "method").distinct()
+        finished.append(top.join(open_pairs, ["user_id", "method"], "left_anti"))
         queries = (
-            queries.join(open_users, "user_id", "left_semi")
-            .join(status.select("user_id", "list_id", "k_next"), ["user_id", "list_id"], "left")
+            queries.join(open_pairs, ["user_id", "method"], "left_semi")
+            .join(status.select("list_id", "user_id", "method", "k_next"), ["user_id", "method", "list_id"], "left")
             .select(
                 "user_id",
+                "method",
                 "user_mean",
                 "list_id",
                 "list_len",
@@ -365,7 +393,7 @@ def recommend_for_users(
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
-    return result.select("user_id", "rank", "item_id", "prediction")
+    return result.select("user_id", "method", "rank", "item_id", "prediction")
 
 
 def attach_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from ratewise.operators.recommend import (
     attach_titles,
     recommend_for_user,
     recommend_for_users,
+    recommend_for_users_by_method,
     user_history as history_of,
 )
 from ratewise.plans.common import merged_with_sheets, training
@@ -98,11 +99,7 @@ def recommendation_report(
     )
     model = fit(merged)
     titles = title_lookup(read_table(spark, tables_dir, "item_titles"))
-    parts = []
-    for method in ("baseline", "penalized"):
-        top = recommend_for_users(model, merged, owner, n, method)
-        parts.append(top.withColumn("method", F.lit(method)))
-    both = parts[0].unionByName(parts[1])
+    both = recommend_for_users_by_method(model, merged, owner, n, ["baseline", "penalized"])
     return attach_titles(both, titles).select(
         "method", "user_id", "rank", "item_id", "title", "prediction"
     )
@@ -129,11 +126,7 @@ def new_user_recommendations(spark: SparkSession, tables_dir: str, n: int = TOP_
     model = fit(merged)
     owners = sheet_owners(lines)
     titles = title_lookup(read_table(spark, tables_dir, "item_titles"))
-    parts = []
-    for method in ("baseline", "penalized"):
-        top = recommend_for_users(model, merged, owners, n, method)
-        parts.append(top.withColumn("method", F.lit(method)))
-    both = parts[0].unionByName(parts[1])
+    both = recommend_for_users_by_method(model, merged, owners, n, ["baseline", "penalized"])
     return attach_titles(both, titles).select(
         "user_id", "method", "rank", "item_id", "title", "prediction"
     )

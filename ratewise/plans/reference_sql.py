@@ -7,13 +7,17 @@ their own names. Tests run them in DuckDB and compare with the Spark plans.
 
 from __future__ import annotations
 
-# Training rows, user means, deviations, item effects, penalties and the global mean.
-MODEL_CTES = """
-t AS (
-  SELECT user_id, item_id, rating FROM rating_log
-  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
-),
-u AS (SELECT user_id, COUNT(*) AS n_ratings, AVG(rating) AS user_mean FROM t GROUP BY user_id),
+# The usable rows of the log, the default training set.
+USABLE_LOG = """SELECT user_id, item_id, rating FROM rating_log
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL"""
+
+
+def model_ctes(training_sql: str) -> str:
+    """Training rows ``t``, user means, deviations, item effects, penalties and the global mean."""
+    return "\nt AS (" + training_sql + "),\n" + _MODEL_AFTER_T
+
+
+_MODEL_AFTER_T = """u AS (SELECT user_id, COUNT(*) AS n_ratings, AVG(rating) AS user_mean FROM t GROUP BY user_id),
 g AS (SELECT AVG(rating) AS global_mean FROM t),
 ds AS (
   SELECT t.user_id, t.item_id, t.rating, u.user_mean,
@@ -41,6 +45,9 @@ i AS (
 im AS (SELECT item_id, n_ratings, item_mean, deviation, x, 0.2 / (1 + EXP(10 * x - 1)) AS penalty FROM i)
 """
 
+# The model over the usable log rows.
+MODEL_CTES = model_ctes(USABLE_LOG)
+
 # The baseline for user mean ``m`` and item effect ``dv`` as SQL.
 BASELINE_EXPR = (
     "({m} + {dv} * (CASE WHEN {m} + {dv} > {m} THEN 5 - {m} "
@@ -75,10 +82,10 @@ sh AS (
 """
 
 
-def recommend_all_users_sql(method: str, n: int = 5) -> str:
+def recommend_all_users_sql(method: str, n: int = 5, ctes: str = MODEL_CTES) -> str:
     """Brute force: score every (user, unrated rated-item) pair and keep each user's top n."""
     penalty = " - im.penalty" if method == "penalized" else ""
-    return "WITH " + MODEL_CTES + f""",
+    return "WITH " + ctes + f""",
 rated AS (SELECT DISTINCT user_id, item_id FROM t),
 cand AS (
   SELECT u.user_id, im.item_id,
@@ -486,3 +493,49 @@ STREAMING_HELDOUT_SCORING_SQL = _with(
     """SELECT user_id, item_id, rating, rated_at, p_baseline AS prediction,
        ABS(p_baseline - rating) AS abs_error FROM sh WHERE user_mean IS NOT NULL""",
 )
+
+
+# The log plus every owner's rated sheet lines, and the model fitted on it.
+MERGED_MODEL_CTES = (
+    SHEET_CTES
+    + ","
+    + model_ctes(USABLE_LOG + " UNION ALL SELECT user_id, item_id, rating FROM sr")
+)
+
+NEW_USER_RECOMMENDATIONS_SQL = f"""
+WITH tl AS (SELECT item_id, MAX(title) AS title FROM item_titles GROUP BY item_id),
+owners AS (SELECT DISTINCT owner_id FROM sheet_lines),
+b AS ({recommend_all_users_sql("baseline", 5, MERGED_MODEL_CTES)}),
+p AS ({recommend_all_users_sql("penalized", 5, MERGED_MODEL_CTES)}),
+both_methods AS (
+  SELECT user_id, 'baseline' AS method, rank, item_id, prediction FROM b
+  UNION ALL SELECT user_id, 'penalized' AS method, rank, item_id, prediction FROM p
+)
+SELECT r.user_id, r.method, r.rank, r.item_id, tl.title, r.prediction
+FROM both_methods r LEFT JOIN tl ON r.item_id = tl.item_id
+WHERE r.user_id IN (SELECT owner_id FROM owners)
+"""
+
+# The owner with the smallest id merged alone into the log.
+_OWNER_MODEL_CTES = (
+    SHEET_CTES
+    + ","
+    + model_ctes(
+        USABLE_LOG
+        + " UNION ALL SELECT user_id, item_id, rating FROM sr"
+        + " WHERE user_id = (SELECT MIN(owner_id) FROM sheet_lines)"
+    )
+)
+
+RECOMMENDATION_REPORT_SQL = f"""
+WITH tl AS (SELECT item_id, MAX(title) AS title FROM item_titles GROUP BY item_id),
+b AS ({recommend_all_users_sql("baseline", 5, _OWNER_MODEL_CTES)}),
+p AS ({recommend_all_users_sql("penalized", 5, _OWNER_MODEL_CTES)}),
+both_methods AS (
+  SELECT 'baseline' AS method, user_id, rank, item_id, prediction FROM b
+  UNION ALL SELECT 'penalized' AS method, user_id, rank, item_id, prediction FROM p
+)
+SELECT r.method, r.user_id, r.rank, r.item_id, tl.title, r.prediction
+FROM both_methods r LEFT JOIN tl ON r.item_id = tl.item_id
+WHERE r.user_id = (SELECT MIN(owner_id) FROM sheet_lines)
+"""
