@@ -268,9 +268,13 @@ def recommend_for_users_by_method(
         _check_method(method)
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
-    items = stage(model.items, "model-items")
-    glob = stage(model.global_row, "model-global")
-    model = RatingModel(users=model.users, items=items, global_row=glob)
+    # One staged job for the item table and the global mean (a one-row broadcast
+    # copied onto every item row), so neither refits the model later.
+    items = stage(
+        model.items.crossJoin(F.broadcast(model.global_row.select("global_mean"))), "model-items"
+    )
+    glob = items.select("global_mean").limit(1)
+    model = RatingModel(users=model.users, items=items.drop("global_mean"), global_row=glob)
 
     targets = model.users.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id", "user_mean"
