@@ -96,6 +96,32 @@ def recommend_for_user(model: RatingModel, ratings: DataFrame, user_id: int, n:
     )
 
 
+def recommend_with_predictor(
+    predictor, ratings: DataFrame, user_id: int, n: int
+) -> DataFrame:
+    """Top ``n`` unrated items for one user under any ``(train, pairs) -> predictions`` callable.
+
+    A custom predictor offers no ordering to prune by, so every candidate of
+    the user (one row per rated item) is scored; rows the predictor drops are
+    not ranked. Returns ``user_id, rank, item_id, prediction``.
+    """
+    rated = ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
+    known = ratings.where(F.col("user_id") == F.lit(user_id)).select("user_id").limit(1)
+    candidates = (
+        ratings.select("item_id").distinct().join(rated, "item_id", "left_anti").crossJoin(F.broadcast(known))
+    )
+    scored = predictor(ratings, candidates.select("user_id", "item_id")).withColumn(
+        "_rs", rank_score(F.col("prediction"))
+    )
+    top = scored.orderBy(F.desc("_rs"), F.asc("item_id")).limit(n)
+    return top.select(
+        "user_id",
+        F.row_number().over(Window.orderBy(F.desc("_rs"), F.asc("item_id"))).cast("int").alias("rank"),
+        "item_id",
+        "prediction",
+    )
+
+
 # --- many users -----------------------------------------------------------------------------
 
 

@@ -135,3 +135,19 @@ def test_unknown_user_gets_nothing(frames):
     train, _ = frames
     assert recommend_for_user(fit(train), train, 9, 3, "baseline").count() == 0
     assert fit(train).users.where(F.col("user_id") == 9).count() == 0
+
+
+def test_custom_predictor_plugs_into_evaluation_and_recommendation(spark, frames):
+    from ratewise.operators.evaluate import mae_of_predictor
+    from ratewise.operators.predict import predictor
+    from ratewise.operators.recommend import recommend_with_predictor
+    from ratewise.plans.prediction import damped_item_mean
+
+    train, test = frames
+    built_in = mae_of_predictor(predictor("baseline"), train, test).first()
+    assert built_in["mae"] == pytest.approx(MAE["baseline"], abs=1e-6)
+    assert built_in["n_scored"] == 6
+    top = recommend_with_predictor(predictor("baseline"), train, 5, 3).collect()
+    assert [r["item_id"] for r in top] == TOP3["baseline"][5]
+    damped = recommend_with_predictor(damped_item_mean(10.0), train, 1, 2).collect()
+    assert len(damped) == 2 and damped[0]["rank"] == 1
