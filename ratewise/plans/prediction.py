@@ -17,7 +17,6 @@ from ratewise.operators.model import (
     normalized_deviations as deviation_rows,
 )
 from ratewise.operators.predict import Predictor, predict
-from ratewise.operators.recommend import recommend_for_users
 from ratewise.plans.common import fitted, heldout, training
 from ratewise.sources.catalog import title_lookup
 from ratewise.sources.sinks import write_report_json, write_versioned
@@ -88,6 +87,20 @@ def prediction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.prediction_errors(fitted(spark, tables_dir), heldout(spark, tables_dir))
 
 
+def mae_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE of the global mean over every held-out row, with no join: ``mae, n_scored``."""
+    g = F.broadcast(training_global_row(spark, tables_dir))
+    err = F.abs(F.col("rating") - F.col("global_mean"))
+    return heldout(spark, tables_dir).crossJoin(g).agg(
+        F.avg(err).alias("mae"), F.count(err).alias("n_scored")
+    )
+
+
+def training_global_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row ``global_mean`` of the training ratings."""
+    return training(spark, tables_dir).agg(F.avg("rating").alias("global_mean"))
+
+
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE and scored-row count of all five methods on the held-out ratings."""
     return evaluate.mae_by_method(fitted(spark, tables_dir), heldout(spark, tables_dir))
@@ -199,12 +212,3 @@ def custom_predictor_evaluation(spark: SparkSession, tables_dir: str) -> DataFra
         )
         rows = row if rows is None else rows.unionByName(row)
     return rows
-
-
-def recommend_with_model(
-    spark: SparkSession, tables_dir: str, n: int = 5, method: str = "baseline"
-) -> DataFrame:
-    """Top-n recommendations for every user of the log under a built-in method."""
-    train = training(spark, tables_dir)
-    model = fit(train)
-    return recommend_for_users(model, train, model.users.select("user_id"), n, method)

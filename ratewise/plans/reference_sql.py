@@ -116,6 +116,16 @@ def _with(ctes: str, body: str) -> str:
 
 # --- model tables ------------------------------------------------------------------------
 
+GLOBAL_MEAN_SQL = _with(MODEL_CTES, "SELECT AVG(rating) AS global_mean, COUNT(*) AS n_ratings FROM t")
+
+DISTINCT_ITEMS_SQL = _with(MODEL_CTES, "SELECT DISTINCT item_id FROM t")
+
+MAE_GLOBAL_SQL = _with(
+    MODEL_CTES,
+    "SELECT AVG(ABS(h.rating - g.global_mean)) AS mae, COUNT(*) AS n_scored "
+    "FROM heldout_ratings h CROSS JOIN g",
+)
+
 USER_MEANS_SQL = _with(MODEL_CTES, "SELECT user_id, n_ratings, user_mean FROM u")
 
 ITEM_MEANS_SQL = _with(MODEL_CTES, "SELECT item_id, n_ratings, item_mean FROM ie")

@@ -45,6 +45,16 @@ def run_statistics_report(
     return report
 
 
+def global_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the mean of all usable log ratings and how many there are."""
+    return model_ops.global_mean(training(spark, tables_dir))
+
+
+def distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item with at least one usable log rating: the recommendation candidates."""
+    return training(spark, tables_dir).select("item_id").distinct()
+
+
 def user_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating and rating count of every user in the log."""
     return model_ops.user_means(training(spark, tables_dir)).select(
