@@ -302,8 +302,11 @@ def recommend_for_users_by_method(
     glob = items.select("global_mean").limit(1)
     model = RatingModel(users=model.users, items=items.drop("global_mean"), global_row=glob)
 
-    targets = model.users.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
-        "user_id", "user_mean"
+    targets = stage(
+        model.users.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
+            "user_id", "user_mean"
+        ),
+        "target-users",
     )
     rated = ratings.join(targets, "user_id", "left_semi").select("user_id", "item_id").distinct()
     rated = stage(rated, "rated-pairs")
