@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, table folders and a DuckDB oracle."""
+"""Shared fixtures: a local Spark session, table folders and DuckDB for reference SQL."""
 
 from __future__ import annotations
 
