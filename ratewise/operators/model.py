@@ -124,12 +124,31 @@ def rating_events(ratings: DataFrame) -> DataFrame:
 
 
 def fit(ratings: DataFrame) -> RatingModel:
-    """Fit the model tables on ``user_id, item_id, rating`` rows (NULL-free; every row counts)."""
+    """Fit the model tables on ``user_id, item_id, rating`` rows (NULL-free; every row counts).
+
+    The deviation join feeds only the item effects. The global mean comes
+    from the per-user sums and the penalty's count bounds from per-item event
+    weights, neither of which needs the join, so the join runs once per
+    query however many of the model tables the query reads.
+    """
     events = rating_events(ratings)
     w = F.col("weight")
-    users = events.groupBy("user_id").agg(
-        F.sum(w).alias("n_ratings"), F.sum(w * F.col("rating")).alias("_rating_sum")
-    ).select("user_id", "n_ratings", (F.col("_rating_sum") / F.col("n_ratings")).alias("user_mean"))
+    per_user = events.groupBy("user_id").agg(
+        F.sum(w).alias("n_ratings"), F.sum(w * F.col("rating")).alias("rating_sum")
+    )
+    users = per_user.select(
+        "user_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("user_mean")
+    )
+    global_row = per_user.agg(
+        F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("global_mean"),
+        F.coalesce(F.sum("n_ratings"), F.lit(0)).cast("bigint").alias("n_ratings"),
+    )
+    bounds = (
+        events.groupBy("item_id")
+        .agg(F.sum(w).alias("n"))
+        .agg(F.min("n").alias("_n_min"), F.max("n").alias("_n_max"))
+    )
+
     deviation = normalized_deviation(F.col("rating"), F.col("user_mean"))
     weighted = events.join(users.select("user_id", "user_mean"), "user_id").select(
         "item_id", "rating", "weight", deviation.alias("deviation")
@@ -140,18 +159,13 @@ def fit(ratings: DataFrame) -> RatingModel:
         F.sum(w * F.col("rating")).alias("rating_sum"),
         F.sum(F.when(has_dev, w * F.col("deviation"))).alias("_dev_sum"),
         F.sum(F.when(has_dev, w)).alias("_dev_n"),
-    ).select(
+    )
+    x = popularity_x(F.col("n_ratings"), F.col("_n_min"), F.col("_n_max"))
+    items = effects.crossJoin(F.broadcast(bounds)).select(
         "item_id",
         "n_ratings",
-        "rating_sum",
         (F.col("rating_sum") / F.col("n_ratings")).alias("item_mean"),
         F.try_divide(F.col("_dev_sum"), F.col("_dev_n").cast("double")).alias("deviation"),
-    )
-    items = with_penalty(effects).select(
-        "item_id", "n_ratings", "item_mean", "deviation", "penalty"
-    )
-    global_row = effects.agg(
-        F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("global_mean"),
-        F.coalesce(F.sum("n_ratings"), F.lit(0)).cast("bigint").alias("n_ratings"),
+        popularity_penalty(x).alias("penalty"),
     )
     return RatingModel(users=users, items=items, global_row=global_row)
