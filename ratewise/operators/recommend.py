@@ -31,6 +31,8 @@ Many users, without a users x items product
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -294,22 +296,29 @@ def recommend_for_users_by_method(
         _check_method(method)
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
-    # One staged job for the item table and the global mean (a one-row broadcast
-    # copied onto every item row), so neither refits the model later.
-    items = stage(
-        model.items.crossJoin(F.broadcast(model.global_row.select("global_mean"))), "model-items"
-    )
+    # Three independent tables are staged by concurrent jobs: the item table
+    # with the global mean (a one-row broadcast copied onto every item row, so
+    # nothing refits the model later), the target users, and their rated pairs.
+    wanted = users.select("user_id").distinct()
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        items_job = pool.submit(
+            stage,
+            model.items.crossJoin(F.broadcast(model.global_row.select("global_mean"))),
+            "model-items",
+        )
+        targets_job = pool.submit(
+            stage,
+            model.users.join(wanted, "user_id", "left_semi").select("user_id", "user_mean"),
+            "target-users",
+        )
+        rated_job = pool.submit(
+            stage,
+            ratings.join(wanted, "user_id", "left_semi").select("user_id", "item_id").distinct(),
+            "rated-pairs",
+        )
+        items, targets, rated = items_job.result(), targets_job.result(), rated_job.result()
     glob = items.select("global_mean").limit(1)
     model = RatingModel(users=model.users, items=items.drop("global_mean"), global_row=glob)
-
-    targets = stage(
-        model.users.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
-            "user_id", "user_mean"
-        ),
-        "target-users",
-    )
-    rated = ratings.join(targets, "user_id", "left_semi").select("user_id", "item_id").distinct()
-    rated = stage(rated, "rated-pairs")
     lists = stage(_item_lists(model, methods, bands), "item-lists")
     lengths = lists.select("list_id", "list_len").distinct()
     g = F.broadcast(glob.select("global_mean"))
