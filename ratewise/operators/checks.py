@@ -38,10 +38,21 @@ def check_row_count(tables: dict[str, DataFrame], expected: dict[str, int]) -> D
 
 
 def check_deviation_range(deviations: DataFrame) -> DataFrame:
-    """Deviations must lie in [-1, 1]; a NULL deviation is a violation."""
+    """Deviations must lie in [-1, 1]; a NULL deviation is a violation.
+
+    Rows may carry a ``weight`` (how many ratings they stand for); without it
+    each row counts once.
+    """
     d = F.col("deviation")
-    bad = F.count_if(d.isNull() | (d < -1.0) | (d > 1.0))
-    return deviations.agg(*check_row("deviation_range", F.count(F.lit(1)), bad))
+    weight = F.col("weight") if "weight" in deviations.columns else F.lit(1)
+    bad = F.when(d.isNull() | (d < -1.0) | (d > 1.0), weight).otherwise(F.lit(0))
+    return deviations.agg(
+        *check_row(
+            "deviation_range",
+            F.coalesce(F.sum(weight), F.lit(0)),
+            F.coalesce(F.sum(bad), F.lit(0)),
+        )
+    )
 
 
 def check_unique_pairs(ratings: DataFrame) -> DataFrame:

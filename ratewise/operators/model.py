@@ -123,6 +123,18 @@ def rating_events(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def weighted_deviations(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Weighted events with their normalized deviation: ``user_id, item_id, rating, weight, deviation``.
+
+    The same deviations as :func:`normalized_deviations`, one row per distinct
+    (user, item, rating) with its row count as ``weight``.
+    """
+    deviation = normalized_deviation(F.col("rating"), F.col("user_mean"))
+    return events.join(users.select("user_id", "user_mean"), "user_id").select(
+        "user_id", "item_id", "rating", "weight", deviation.alias("deviation")
+    )
+
+
 def fit(ratings: DataFrame) -> RatingModel:
     """Fit the model tables on ``user_id, item_id, rating`` rows (NULL-free; every row counts).
 
@@ -149,10 +161,7 @@ def fit(ratings: DataFrame) -> RatingModel:
         .agg(F.min("n").alias("_n_min"), F.max("n").alias("_n_max"))
     )
 
-    deviation = normalized_deviation(F.col("rating"), F.col("user_mean"))
-    weighted = events.join(users.select("user_id", "user_mean"), "user_id").select(
-        "item_id", "rating", "weight", deviation.alias("deviation")
-    )
+    weighted = weighted_deviations(events, users)
     has_dev = F.col("deviation").isNotNull()
     effects = weighted.groupBy("item_id").agg(
         F.sum(w).alias("n_ratings"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import checks
 from ratewise.operators.evaluate import prediction_errors
-from ratewise.operators.model import fit, normalized_deviations
+from ratewise.operators.model import fit, rating_events, weighted_deviations
 from ratewise.operators.predict import predict
 from ratewise.plans.common import heldout, training
 from ratewise.sources.tables import parquet_row_counts, read_table
@@ -33,8 +33,13 @@ def check_row_count(
 
 
 def check_deviation_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether every normalized deviation of the training ratings lies in [-1, 1]."""
-    return checks.check_deviation_range(normalized_deviations(training(spark, tables_dir)))
+    """Whether every normalized deviation of the training ratings lies in [-1, 1].
+
+    Counted over weighted events (equal ratings of a pair collapsed), so a
+    heavy user adds one row per distinct item and rating to the user join.
+    """
+    train = training(spark, tables_dir)
+    return checks.check_deviation_range(weighted_deviations(rating_events(train), fit(train).users))
 
 
 def check_unique_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +71,9 @@ def data_quality_report(spark: SparkSession, tables_dir: str, strict: bool = Fal
     errors = prediction_errors(model, test)
     report = (
         checks.check_unique_pairs(train)
-        .unionByName(checks.check_deviation_range(normalized_deviations(train, model.users)))
+        .unionByName(
+            checks.check_deviation_range(weighted_deviations(rating_events(train), model.users))
+        )
         .unionByName(checks.check_prediction_range(predict(model, test, "baseline"), "prediction_range"))
         .unionByName(checks.check_prediction_coverage(errors, test))
     )
