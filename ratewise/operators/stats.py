@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.scoring import utc_date
+from ratewise.functions.text import trim_control
 from ratewise.operators.model import item_means, user_means
 
 CLOSE_THRESHOLD = 0.5
@@ -138,9 +139,9 @@ def measurement_summary(measurements: DataFrame, base_group: str = "global") ->
 
 
 def method_measurements(method_timings: DataFrame) -> DataFrame:
-    """Timing rows as measurements: method trimmed and lower-cased, duration as value."""
+    """Timing rows as measurements: method without surrounding white space, lower-cased."""
     return method_timings.select(
-        F.lower(F.trim(F.col("method"))).alias("group_key"),
+        F.lower(trim_control(F.col("method"))).alias("group_key"),
         F.col("duration_us").alias("value"),
     )
 

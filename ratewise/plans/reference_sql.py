@@ -451,7 +451,8 @@ FROM rating_log GROUP BY 1
 """
 
 MEASUREMENT_SUMMARY_SQL = """
-WITH m AS (SELECT lower(trim(method)) AS method, duration_us AS v FROM method_timings
+WITH m AS (SELECT lower(regexp_replace(method, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS method,
+                  duration_us AS v FROM method_timings
            WHERE duration_us IS NOT NULL),
 s AS (SELECT method, COUNT(*) AS n_values, MIN(v) AS min_value, MAX(v) AS max_value,
              AVG(v) AS avg_value, STDDEV_POP(v) AS stddev_value FROM m GROUP BY method)
