@@ -60,6 +60,16 @@ def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def candidate_items(items: DataFrame, ratings: DataFrame, user_id: int) -> DataFrame:
+    """The rows of ``items`` whose ``item_id`` ``user_id`` has no rating row for (an anti-join).
+
+    ``items`` holds one row per rated item, with any further columns kept;
+    the user's history is a filter on ``ratings`` that reaches its scan.
+    """
+    rated = ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id")
+    return items.join(rated, "item_id", "left_anti")
+
+
 def _score(method: str, m: Column, d: Column, pen: Column, g: Column) -> Column:
     """The method's prediction for a known user: same expression as the predictors use."""
     if method == "baseline":
@@ -74,8 +84,7 @@ def recommend_for_user(model: RatingModel, ratings: DataFrame, user_id: int, n:
     """
     _check_method(method)
     user = model.users.where(F.col("user_id") == F.lit(user_id)).select("user_id", "user_mean")
-    rated = ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
-    candidates = model.items.join(rated, "item_id", "left_anti")
+    candidates = candidate_items(model.items, ratings, user_id)
     g = F.broadcast(model.global_row.select("global_mean"))
     scored = (
         candidates.crossJoin(F.broadcast(user))
@@ -107,10 +116,9 @@ def recommend_with_predictor(
     the user (one row per rated item) is scored; rows the predictor drops are
     not ranked. Returns ``user_id, rank, item_id, prediction``.
     """
-    rated = ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
     known = ratings.where(F.col("user_id") == F.lit(user_id)).select("user_id").limit(1)
-    candidates = (
-        ratings.select("item_id").distinct().join(rated, "item_id", "left_anti").crossJoin(F.broadcast(known))
+    candidates = candidate_items(ratings.select("item_id").distinct(), ratings, user_id).crossJoin(
+        F.broadcast(known)
     )
     scored = predictor(ratings, candidates.select("user_id", "item_id")).withColumn(
         "_rs", rank_score(F.col("prediction"))

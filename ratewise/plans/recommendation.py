@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.model import fit
 from ratewise.operators.recommend import (
+    RANKED_METHODS,
     attach_titles,
     recommend_for_user,
     recommend_for_users,
     recommend_for_users_by_method,
     user_history as history_of,
 )
-from ratewise.plans.common import merged_with_sheets, training
+from ratewise.plans.common import heldout, merged_with_sheets, training
 from ratewise.sources.catalog import title_lookup
 from ratewise.sources.sheets import sheet_owners, sheet_ratings
 from ratewise.sources.sinks import write_report_json, write_table
@@ -24,6 +25,8 @@ from ratewise.sources.tables import read_table
 
 GUEST_USER = 100
 TOP_N = 5
+# Held-out ratings at or above this value count as items the user liked.
+LIKED_RATING = 4.0
 
 
 def recommend_baseline(
@@ -138,3 +141,51 @@ def run_new_user_recommendations(
     """Compute every owner's lists and write the table, replacing the previous one."""
     write_table(new_user_recommendations(spark, tables_dir, n), output_path)
     return spark.read.parquet(output_path)
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Per method, how many rated items reach at least one user's top n, and their share.
+
+    ``method, n_recommended_items, n_rated_items, coverage``. Every user of
+    the log is ranked under both methods in one pass; a method that keeps
+    recommending the same few items has low coverage.
+    """
+    train = training(spark, tables_dir)
+    model = fit(train)
+    top = recommend_for_users_by_method(model, train, model.users.select("user_id"), n, list(RANKED_METHODS))
+    rated_items = model.items.agg(F.count(F.lit(1)).alias("n_rated_items"))
+    return (
+        top.groupBy("method")
+        .agg(F.count_distinct("item_id").alias("n_recommended_items"))
+        .crossJoin(F.broadcast(rated_items))
+        .select(
+            "method",
+            "n_recommended_items",
+            "n_rated_items",
+            (F.col("n_recommended_items") / F.col("n_rated_items")).alias("coverage"),
+        )
+    )
+
+
+def heldout_hit_rate(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Per method, the share of liked held-out ratings whose item is in the user's top n.
+
+    ``method, n_liked, n_hits, hit_rate``. A held-out row is liked when its
+    rating is at least ``LIKED_RATING``; every such row counts, and one whose
+    user has no log ratings is a miss. The top n is computed on the log for
+    the users with liked rows only.
+    """
+    train = training(spark, tables_dir)
+    model = fit(train)
+    liked = heldout(spark, tables_dir).where(F.col("rating") >= F.lit(LIKED_RATING))
+    top = recommend_for_users_by_method(model, train, liked.select("user_id"), n, list(RANKED_METHODS))
+    hits = top.select("user_id", "method", "item_id", F.lit(True).alias("_hit"))
+    per_method = liked.select(
+        "user_id", "item_id", F.explode(F.array(*[F.lit(m) for m in RANKED_METHODS])).alias("method")
+    )
+    return (
+        per_method.join(hits, ["user_id", "method", "item_id"], "left")
+        .groupBy("method")
+        .agg(F.count(F.lit(1)).alias("n_liked"), F.count("_hit").alias("n_hits"))
+        .select("method", "n_liked", "n_hits", (F.col("n_hits") / F.col("n_liked")).alias("hit_rate"))
+    )

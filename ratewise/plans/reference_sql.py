@@ -550,3 +550,32 @@ SELECT r.method, r.user_id, r.rank, r.item_id, tl.title, r.prediction
 FROM both_methods r LEFT JOIN tl ON r.item_id = tl.item_id
 WHERE r.user_id = (SELECT MIN(owner_id) FROM sheet_lines)
 """
+
+# Every user's top 5 under both methods, by brute force over the usable log.
+_TOP_BOTH_METHODS = f"""
+b AS ({RECOMMEND_FOR_USERS_BASELINE_SQL}),
+p AS ({RECOMMEND_FOR_USERS_PENALIZED_SQL}),
+top AS (
+  SELECT 'baseline' AS method, user_id, item_id FROM b
+  UNION ALL SELECT 'penalized' AS method, user_id, item_id FROM p
+)"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {_TOP_BOTH_METHODS},
+rated AS (SELECT COUNT(DISTINCT item_id) AS n_rated_items FROM ({USABLE_LOG}) AS t)
+SELECT top.method, COUNT(DISTINCT top.item_id) AS n_recommended_items, rated.n_rated_items,
+       CAST(COUNT(DISTINCT top.item_id) AS DOUBLE) / rated.n_rated_items AS coverage
+FROM top CROSS JOIN rated
+GROUP BY top.method, rated.n_rated_items
+"""
+
+HELDOUT_HIT_RATE_SQL = f"""
+WITH {_TOP_BOTH_METHODS},
+liked AS (SELECT user_id, item_id FROM heldout_ratings WHERE rating >= 4),
+methods AS (SELECT 'baseline' AS method UNION ALL SELECT 'penalized' AS method)
+SELECT m.method, COUNT(*) AS n_liked, COUNT(top.item_id) AS n_hits,
+       CAST(COUNT(top.item_id) AS DOUBLE) / COUNT(*) AS hit_rate
+FROM liked CROSS JOIN methods m
+LEFT JOIN top ON top.method = m.method AND top.user_id = liked.user_id AND top.item_id = liked.item_id
+GROUP BY m.method
+"""
