@@ -133,3 +133,27 @@ def test_rated_items_are_never_recommended(spark):
     got = recommend_for_users(model, ratings, model.users.select("user_id"), 10, "baseline")
     assert not {(r["user_id"], r["item_id"]) for r in got.collect()} & rated
     assert math.isfinite(got.count())
+
+
+def _hot_user_rows(seed: int) -> list[tuple]:
+    """Forty users; user 7 holds over a third of the rows, with repeats and re-ratings."""
+    rng = random.Random(seed)
+    scale = [1.0, 2.0, 3.0, 4.0, 5.0, 4.5]
+    rows = [(u, rng.randint(1, 200), rng.choice(scale)) for u in range(1, 41) if u != 7 for _ in range(10)]
+    for item in rng.sample(range(1, 201), 150):
+        first = rng.choice(scale)
+        rows += [(7, item, first), (7, item, first), (7, item, rng.choice(scale))]
+    return rows
+
+
+@pytest.mark.parametrize("method", ["baseline", "penalized"])
+def test_hot_user_matches_brute_force_sql(spark, method):
+    rows = _hot_user_rows(11)
+    assert sum(1 for r in rows if r[0] == 7) * 3 > len(rows)
+    train = ratings_frame(spark, rows)
+    model = fit(train)
+    got = recommend_for_users(model, train, model.users.select("user_id"), 5, method)
+    con = duckdb.connect()
+    con.register("rating_log", pd.DataFrame(rows, columns=["user_id", "item_id", "rating"]))
+    want = con.execute(recommend_all_users_sql(method, 5)).fetchall()
+    assert_same_rows(spark_rows(got.select("user_id", "rank", "item_id", "prediction")), want)
