@@ -9,8 +9,8 @@ Exactly-once output comes from two mechanisms:
 * per-batch outputs are written to a folder named by the batch id with
   ``overwrite``, so a batch replayed after a failure replaces its own output;
 * per-key state is kept by Spark's state store (``update`` output mode), and
-  every emitted row carries the key's full running aggregate, so merging it
-  into the state table by key is idempotent.
+  every emitted row carries the key's full running aggregate, so the newest
+  row of a key is its current value, however often a batch was replayed.
 
 Running on a cluster, the checkpoint and output folders must live on shared
 storage (``spark.checkpoint.dir``).
@@ -22,11 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.operators.model import RatingModel
 from ratewise.operators.predict import attach_model, prediction_column
-from ratewise.sources.sinks import hadoop_fs, merge_into, read_versioned
+from ratewise.sources.sinks import hadoop_fs, read_versioned, write_versioned
 from ratewise.sources.tables import SCHEMAS, table_path, usable
 
 
@@ -86,24 +87,33 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _state_merge(key: str):
-    def resolve(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if stored is None:
-            return updates
-        return stored.join(updates.select(key), key, "left_anti").unionByName(updates)
+# Folder, under a key-stats job's output, of the per-batch changed keys.
+CHANGES = "changes"
 
-    return resolve
+
+def _changes_schema(key: str) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField(key, T.LongType()),
+            T.StructField("n_ratings", T.LongType()),
+            T.StructField("rating_sum", T.DoubleType()),
+            T.StructField("last_loaded_at", T.TimestampType()),
+            T.StructField("batch_id", T.LongType()),
+        ]
+    )
 
 
 def maintain_key_stats(
     source: DataFrame, key: str, paths: StreamPaths, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``key, n_ratings, rating_sum, last_loaded_at`` over usable rows in a state table.
+    """Keep ``key, n_ratings, rating_sum, last_loaded_at`` over usable rows as a change log.
 
-    Spark's state store holds the running aggregates; after each batch the
-    changed keys are merged into the versioned table at ``paths.output``.
+    Spark's state store holds the running aggregates. Each batch writes only
+    the keys it changed, with their full running values, to
+    ``<output>/changes/batch_id=<n>``, so a batch costs what it changed, not
+    the size of the state, and a replayed batch overwrites its own folder.
+    :func:`key_stats_table` reads the newest row per key.
     """
-    spark = source.sparkSession
     counts = (
         source.where(usable(source))
         .groupBy(key)
@@ -115,7 +125,7 @@ def maintain_key_stats(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, paths.output, batch, _state_merge(key))
+        _write_batch(batch, f"{paths.output}/{CHANGES}", batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -126,9 +136,48 @@ def maintain_key_stats(
     return writer.start()
 
 
+def _latest_per_key(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
+    """``key, n_ratings, rating_sum, last_loaded_at, batch_id``: each key's newest row.
+
+    Reads the last compacted snapshot, if any, and only the change folders of
+    later batches (the batch id is a partition column, so older folders are
+    pruned). Within one batch a key has one row.
+    """
+    schema = _changes_schema(key)
+    changes_path = f"{paths.output}/{CHANGES}"
+    _, fs, jpath = hadoop_fs(spark, changes_path)
+    rows = (
+        spark.read.schema(schema).parquet(changes_path)
+        if fs.exists(jpath)
+        else spark.createDataFrame([], schema)
+    )
+    snapshot = read_versioned(spark, paths.output, "data")
+    if snapshot is not None:
+        through = read_versioned(spark, paths.output, "through").first()["batch_id"]
+        later = rows.where(F.col("batch_id") > F.lit(through))
+        rows = snapshot.select(*schema.names).unionByName(later)
+    values = [c for c in schema.names if c != key]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+    return rows.groupBy(key).agg(newest).select(key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact_key_stats(spark: SparkSession, paths: StreamPaths, key: str) -> str:
+    """Fold the change log into a committed snapshot so later reads skip the folded batches.
+
+    Run it while no batch is being written, e.g. between ``availableNow``
+    runs: it folds the batches present when it lists the log and records the
+    last one; batches written later stay in the log and are read on top.
+    """
+    current = _latest_per_key(spark, paths, key).persist()
+    through = current.agg(F.coalesce(F.max("batch_id"), F.lit(-1)).cast("bigint").alias("batch_id"))
+    version = write_versioned(spark, paths.output, {"data": current, "through": through})
+    current.unpersist()
+    return version
+
+
 def key_stats_table(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
     """The state table with the mean: ``key, n_ratings, rating_sum, <mean>, last_loaded_at``."""
-    stored = read_versioned(spark, paths.output, "data")
+    stored = _latest_per_key(spark, paths, key)
     mean_name = "item_mean" if key == "item_id" else "user_mean"
     return stored.select(
         key,

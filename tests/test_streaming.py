@@ -105,19 +105,39 @@ def test_key_stats_equal_the_batch_aggregate_across_restarts(spark, split_tables
     jobs.run_to_completion(
         jobs.maintain_key_stats(jobs.stream_table(spark, tables, "rating_log", 1), key, paths)
     )
+    jobs.compact_key_stats(spark, paths, key)
     _arrive(held)
     jobs.run_to_completion(
         jobs.maintain_key_stats(jobs.stream_table(spark, tables, "rating_log", 1), key, paths)
     )
-    got = jobs.key_stats_table(spark, paths, key)
     log = read_table(spark, tables, "rating_log")
-    want = log.where(usable(log)).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.sum("rating").alias("rating_sum"),
-        (F.sum("rating") / F.count(F.lit(1))).alias("mean"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    want = spark_rows(
+        log.where(usable(log)).groupBy(key).agg(
+            F.count(F.lit(1)).alias("n_ratings"),
+            F.sum("rating").alias("rating_sum"),
+            (F.sum("rating") / F.count(F.lit(1))).alias("mean"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
-    assert_same_rows(spark_rows(got), spark_rows(want))
+    # Read over the first compaction plus later batches, then fully compacted.
+    assert_same_rows(spark_rows(jobs.key_stats_table(spark, paths, key)), want)
+    jobs.compact_key_stats(spark, paths, key)
+    assert_same_rows(spark_rows(jobs.key_stats_table(spark, paths, key)), want)
+
+
+def test_key_stats_batches_write_only_changed_keys(spark, split_tables, tmp_path):
+    tables, _, _ = split_tables
+    paths = _paths(tmp_path, "changes")
+    jobs.run_to_completion(
+        jobs.maintain_key_stats(jobs.stream_table(spark, tables, "rating_log", 1), "item_id", paths)
+    )
+    changes = spark.read.parquet(f"{paths.output}/{jobs.CHANGES}")
+    log = read_table(spark, tables, "rating_log")
+    n_items = log.where(usable(log)).select("item_id").distinct().count()
+    per_batch = changes.groupBy("batch_id").count().collect()
+    assert len(per_batch) == PARTS
+    assert max(r["count"] for r in per_batch) <= n_items
+    assert changes.count() < PARTS * n_items
 
 
 def test_heldout_scoring_stream(spark, split_tables, tmp_path):
