@@ -32,6 +32,8 @@ LAZY_QUERIES = [
     ingest.latest_rating_per_pair,
     ingest.late_rating_report,
     recommendation.recommend_baseline,
+    recommendation.recommendation_coverage,
+    recommendation.heldout_hit_rate,
 ]
 
 
