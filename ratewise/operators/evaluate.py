@@ -8,7 +8,7 @@ aggregate; the result is unpivoted to one row per method.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.model import RatingModel
@@ -93,6 +93,40 @@ def mae_by_cold_start_case(model: RatingModel, test: DataFrame) -> DataFrame:
     ).select("case", "method", "n_rows", "n_scored", "mae")
 
 
+def activity_bucket(n_ratings: Column) -> Column:
+    """Label of a user's training rating count: ``0``, ``1-4``, ``5-19``, ``20-99`` or ``100+``."""
+    n = F.coalesce(n_ratings, F.lit(0))
+    return (
+        F.when(n == 0, F.lit("0"))
+        .when(n < 5, F.lit("1-4"))
+        .when(n < 20, F.lit("5-19"))
+        .when(n < 100, F.lit("20-99"))
+        .otherwise(F.lit("100+"))
+    )
+
+
+def mae_by_user_activity(model: RatingModel, test: DataFrame) -> DataFrame:
+    """MAE of each method per bucket of the held-out row's user's training rating count.
+
+    ``activity, method, n_rows, n_scored, mae``; users unknown to the model
+    fall in bucket ``0``. Shows how each predictor fares for light and heavy
+    users.
+    """
+    counts = model.users.select("user_id", F.col("n_ratings").alias("_user_ratings"))
+    with_counts = test.select("user_id", "item_id", "rating").join(counts, "user_id", "left")
+    scored = predict_all(model, with_counts)
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    cols = []
+    for m in METHODS:
+        err = F.abs(F.col(f"pred_{m}") - F.col("rating"))
+        aggs += [F.count(err).alias(f"n_{m}"), F.avg(err).alias(f"mae_{m}")]
+        cols += [f"n_{m}", f"mae_{m}"]
+    wide = scored.groupBy(activity_bucket(F.col("_user_ratings")).alias("activity")).agg(*aggs)
+    return wide.selectExpr(
+        "activity", "n_rows", _stack(cols, list(METHODS), ["n_scored", "mae"], "method")
+    ).select("activity", "method", "n_rows", "n_scored", "mae")
+
+
 def user_error_profile(model: RatingModel, test: DataFrame) -> DataFrame:
     """Per held-out user: ``n_rows, n_scored, mae, max_error`` of the baseline predictor."""
     scored = predict_all(model, test)

@@ -138,6 +138,11 @@ def mae_by_cold_start_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.mae_by_cold_start_case(fitted(spark, tables_dir), heldout(spark, tables_dir))
 
 
+def mae_by_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE of each method by how many log ratings the held-out row's user has."""
+    return evaluate.mae_by_user_activity(fitted(spark, tables_dir), heldout(spark, tables_dir))
+
+
 def user_error_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per held-out user, the baseline's error profile."""
     return evaluate.user_error_profile(fitted(spark, tables_dir), heldout(spark, tables_dir))

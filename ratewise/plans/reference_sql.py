@@ -229,6 +229,19 @@ SELECT CASE WHEN user_mean IS NOT NULL AND item_mean IS NOT NULL THEN 'known'
 FROM methods GROUP BY 1, 2""",
 )
 
+MAE_BY_USER_ACTIVITY_SQL = _with(
+    SCORED_HELDOUT_CTES,
+    _METHOD_ROWS
+    + """
+SELECT CASE WHEN COALESCE(u.n_ratings, 0) = 0 THEN '0'
+            WHEN u.n_ratings < 5 THEN '1-4'
+            WHEN u.n_ratings < 20 THEN '5-19'
+            WHEN u.n_ratings < 100 THEN '20-99'
+            ELSE '100+' END AS activity,
+       method, COUNT(*) AS n_rows, COUNT(p) AS n_scored, AVG(ABS(p - rating)) AS mae
+FROM methods LEFT JOIN u ON methods.user_id = u.user_id GROUP BY 1, 2""",
+)
+
 USER_ERROR_PROFILE_SQL = _with(
     SCORED_HELDOUT_CTES,
     """SELECT user_id, COUNT(*) AS n_rows, COUNT(p_baseline) AS n_scored,
