@@ -50,6 +50,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -104,12 +105,13 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return _tokenizers[key]
 
 
-def write_token_table(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
-    """Encode every ``text`` and write the token table in ascending ``doc_id`` order.
+def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
+    """Encode every ``text``: the rows of a token table, in ascending ``doc_id`` order.
 
     Each document's ids are followed by ``end_id``; a null or empty text has
     only that. A null ``doc_id`` sorts first, and rows that share a ``doc_id``
-    are all written, ordered by their text. Other columns are ignored.
+    are all written, ordered by their text. Other columns are ignored. Written
+    as Parquet, the rows are what :func:`read_token_table` reads.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -155,7 +157,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     tie = F.xxhash64("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange(parts, F.col("doc_id"), tie).sortWithinPartitions("doc_id", tie, "text")
-    ordered.mapInArrow(encode, BLOCKS).write.parquet(path)
+    return ordered.mapInArrow(encode, BLOCKS)
 
 
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
@@ -205,14 +207,19 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def default_tokenizer() -> str:
+    """The lower-casing word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Write ``docs`` as a token table in the shared scratch folder and read its index back."""
     path = scratch_dir(docs.sparkSession, "tokens")
-    write_token_table(docs, path, tokenizer_file)
+    token_blocks(docs, tokenizer_file).write.parquet(path)
     return read_token_table(docs.sparkSession, path).drop("tokens")
 
 
 def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document of ``documents``: start, token count and checksum, as read from the files."""
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return encode_documents(docs, default_tokenizer())
