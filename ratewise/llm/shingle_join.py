@@ -300,12 +300,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         & (differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent))
     )
     pairs = x.join(y, near).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    links = links.union(_verified(pairs, sets, percent))
-    groups = connected_components(links)
+    groups = stage(groups, "groups")
+    between = _verified(pairs, sets, percent)
+    for end in ("a", "b"):
+        roots = groups.select(F.col("node").alias(end), F.col("root").alias("_root"))
+        between = between.join(roots, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    joined = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("_root"))
 
     lowest = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("low"))
     lowest = lowest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     lowest = lowest.withColumn("root", F.coalesce("root", "set_id"))
+    lowest = lowest.join(joined, "root", "left").withColumn("root", F.coalesce("_root", "root")).drop("_root")
     roots = lowest.groupBy("root").agg(F.min("low").alias("component_id"))
     labels = lowest.join(roots, "root").select("set_id", "component_id")
     return rows.join(labels, "set_id", "left").select(
