@@ -192,7 +192,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``length`` bytes that also start anywhere else. Texts without any are left out.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.mapInArrow(_anchor_scan(length, 8 * parts), "bucket int, c0 binary, c1 binary, c2 binary, c3 binary")
+    packed = docs.mapInArrow(_anchor_scan(length, 2 * parts), "bucket int, c0 binary, c1 binary, c2 binary, c3 binary")
     marks = _by_bucket(packed, parts).mapInArrow(
         _compare_anchors, "row_id long, first long, last long, settled boolean, asked boolean"
     )
@@ -200,7 +200,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     span = F.struct("first", "last")
     asked = marks.where("asked").groupBy("row_id").agg(F.collect_set(span).alias("spans"))
     packed = docs.join(asked, "row_id").mapInArrow(
-        _window_scan(length, 8 * parts), "bucket int, c0 binary, c1 binary, c2 binary"
+        _window_scan(length, 2 * parts), "bucket int, c0 binary, c1 binary, c2 binary"
     )
     windows = _by_bucket(packed, parts).mapInArrow(_compare_windows, "row_id long, first long")
     found = marks.where("settled").select("row_id", "first", "last").union(windows.select("row_id", "first", "first"))

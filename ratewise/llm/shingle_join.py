@@ -268,7 +268,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.select("text").mapInArrow(
-        _signature_scan(shingle_words, percent, 8 * parts), "bucket int, keys binary, owners binary"
+        _signature_scan(shingle_words, percent, 2 * parts), "bucket int, keys binary, owners binary"
     )
     shared = packed.repartition(parts, "bucket").sortWithinPartitions("bucket")
     shared = stage(shared.mapInArrow(_shared_signatures, "signature long, set_id long, first long"), "signatures")
