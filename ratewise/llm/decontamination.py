@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import read_corpus
+from ratewise.llm.tables import own_columns, read_corpus, set_aside
 from ratewise.llm.text_arrays import PLAIN_WORDS, row_blocks, utf8, window_hashes, words_of
 from ratewise.sources.sinks import stage
 
 WINDOW_WORDS = 10
 #: Benchmark text that one broadcast may hold; a larger benchmark is scanned in slices.
 SLICE_BYTES = 32_000_000
+FOUND = ("n_words", "hit_words", "found_items")
 
 
 def item_windows(items: list[tuple[str, str | None]], length: int) -> dict[int, dict[int, dict[bytes, set[str]]]]:
@@ -116,7 +117,7 @@ def find_benchmark_passages(
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("string"), "text")
-    out = docs.drop("n_words", "hit_words", "found_items").select(
+    out = docs.drop(*FOUND).select(
         "*",
         F.lit(0).cast("long").alias("n_words"),
         F.expr("cast(array() as array<int>)").alias("hit_words"),
@@ -133,13 +134,13 @@ def find_benchmark_passages(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Only the documents without any benchmark window; columns as in ``docs``."""
-    found = find_benchmark_passages(docs, benchmark, window_words)
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    found = find_benchmark_passages(set_aside(docs, *FOUND), benchmark, window_words)
+    return own_columns(found.where(F.size("hit_words") == 0), docs)
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every document, with the text from the first to the last word of each hit run cut out."""
-    found = find_benchmark_passages(docs, benchmark, window_words)
+    found = find_benchmark_passages(set_aside(docs, *FOUND), benchmark, window_words)
 
     def cut(batches):
         for batch in batches:
@@ -160,8 +161,8 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window_words:
                     names=names,
                 )
 
-    names = docs.columns
-    return found.mapInArrow(cut, docs.schema)
+    names = found.columns
+    return own_columns(found.mapInArrow(cut, found.schema), docs)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

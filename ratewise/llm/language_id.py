@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import read_corpus
+from ratewise.llm.tables import own_columns, read_corpus, set_aside
 from ratewise.llm.text_arrays import lower_ascii, mix64, row_blocks, utf8
 
 UNKNOWN = "und"
@@ -22,6 +22,7 @@ CELLS = 1 << 15
 #: Languages that one model may hold; more labels than this raise an error.
 MAX_LANGUAGES = 500
 EM_ROUNDS = 8
+JUDGED = ("lang_pred", "score", "lang_mix")
 
 
 def trigram_cells(column: pa.Array) -> list[np.ndarray]:
@@ -128,7 +129,7 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(
         np.stack(list(model.values()), axis=1) if model else np.zeros((CELLS, 0), np.float32)
     )
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "lang_mix")]
+    kept = [c for c in docs.columns if c not in JUDGED]
     out = docs.select(
         *kept,
         F.lit("").alias("lang_pred"),
@@ -158,7 +159,7 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFra
                     pa.array(mixes, pa.map_(pa.string(), pa.float64())),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [block.column(c) for c in kept] + new, names=[*kept, "lang_pred", "score", "lang_mix"]
+                    [block.column(c) for c in kept] + new, names=[*kept, *JUDGED]
                 )
 
     return out.mapInArrow(identify, out.schema)
@@ -175,8 +176,8 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     Rejected are texts that are null or without a letter, and texts in which no
     language reaches ``least_score`` of the whole.
     """
-    judged = identify_languages(docs, learn_languages(docs.where(~held_out())))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*docs.columns)
+    judged = identify_languages(set_aside(docs, *JUDGED), learn_languages(docs.where(~held_out())))
+    return own_columns(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)), docs)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

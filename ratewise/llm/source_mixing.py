@@ -211,8 +211,8 @@ def repeat_by_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it; columns as in ``docs``."""
     taken = mix_sources(docs, weights, share).select("doc_id", "text_hash", "copies")
     taken = taken.groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    rows = docs.withColumn("_hash", F.xxhash64("text")).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d._hash") == F.col("m.text_hash"))
+    rows = docs.withColumn("_mixed_text", F.xxhash64("text")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d._mixed_text") == F.col("m.text_hash"))
     # Rows that repeat a document in full share its copies evenly, rounded up.
     each = F.ceil(F.col("m.copies") / F.col("m.rows")).cast("int")
     joined = rows.join(taken.alias("m"), same).where("m.copies > 0")
