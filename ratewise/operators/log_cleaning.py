@@ -78,31 +78,18 @@ def latest_rating_per_pair(rating_log: DataFrame) -> DataFrame:
     )
 
 
-def _newer_current(stored: DataFrame | None, updates: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Combine stored and new current rows, keeping per pair the row largest by ``order_cols``."""
-    rows = updates if stored is None else stored.unionByName(updates)
-    order = F.struct(*[F.col(c) for c in order_cols])
-    keep = [c for c in updates.columns if c not in ("user_id", "item_id")]
-    winner = F.max_by(F.struct(*keep), order)
-    return rows.groupBy("user_id", "item_id").agg(winner.alias("w")).select(
-        "user_id", "item_id", *[f"w.{c}" for c in keep]
-    )
-
-
 def merge_latest(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge rule of the current-ratings table: a stored row yields only to a newer winner.
+    """Merge a further part of the log into the current ratings.
 
-    Rows compare by (has rated_at, rated_at, loaded_at, rating); the event count
-    is the stored count when the stored row wins and the new count otherwise,
-    so a rerun with the same input changes nothing.
+    Per pair the newest row by (has rated_at, rated_at, loaded_at, rating) stays
+    and the event counts add up, so the parts of a log give the same table in
+    any order and as one.
     """
-    ranked = updates.withColumn("_has_time", F.col("rated_at").isNotNull())
-    if stored is not None:
-        stored = stored.withColumn("_has_time", F.col("rated_at").isNotNull())
-    merged = _newer_current(
-        stored, ranked, ["_has_time", "rated_at", "loaded_at", "rating", "n_events"]
-    )
-    return merged.drop("_has_time")
+    rows = updates if stored is None else stored.unionByName(updates)
+    order = F.struct(F.col("rated_at").isNotNull(), F.col("rated_at"), F.col("loaded_at"), F.col("rating"))
+    winner = F.max_by(F.struct("rating", "rated_at", "loaded_at"), order)
+    merged = rows.groupBy("user_id", "item_id").agg(winner.alias("w"), F.sum("n_events").alias("n_events"))
+    return merged.select("user_id", "item_id", "w.*", "n_events")
 
 
 def current_rating_events(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -132,9 +119,10 @@ def current_rating_events(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
     return log.unionByName(sheet)
 
 
-def resolve_current(events: DataFrame) -> DataFrame:
+def newest_events(events: DataFrame) -> DataFrame:
     """Per (user, item), the event with the latest time; ties prefer a sheet, then later load,
-    then higher rating, then larger line number. NULL times are oldest."""
+    then higher rating, then larger line number. NULL times are oldest. All columns are kept,
+    so the result can be compared with later events."""
     order = F.struct(
         F.col("updated_at").isNotNull(),
         F.col("updated_at"),
@@ -144,10 +132,13 @@ def resolve_current(events: DataFrame) -> DataFrame:
         F.col("rating"),
         F.coalesce(F.col("_line_no"), F.lit(-1)),
     )
-    winner = F.max_by(F.struct("rating", "updated_at", "source"), order)
-    return events.groupBy("user_id", "item_id").agg(winner.alias("w")).select(
-        "user_id", "item_id", "w.rating", "w.updated_at", "w.source"
-    )
+    winner = F.max_by(F.struct("rating", "updated_at", "source", "_loaded_at", "_line_no"), order)
+    return events.groupBy("user_id", "item_id").agg(winner.alias("w")).select("user_id", "item_id", "w.*")
+
+
+def resolve_current(events: DataFrame) -> DataFrame:
+    """The current rating of each (user, item), as :func:`newest_events` picks it."""
+    return newest_events(events).drop("_loaded_at", "_line_no")
 
 
 def merge_ratings(ratings: DataFrame, sheet_ratings: DataFrame) -> DataFrame:
@@ -155,7 +146,3 @@ def merge_ratings(ratings: DataFrame, sheet_ratings: DataFrame) -> DataFrame:
     cols = ["user_id", "item_id", "rating"]
     return ratings.select(*cols).unionByName(sheet_ratings.select(*cols))
 
-
-def usable_log(rating_log: DataFrame) -> DataFrame:
-    """Log rows with user, item and rating present, all columns kept."""
-    return rating_log.where(usable(rating_log))

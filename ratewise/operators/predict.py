@@ -37,16 +37,22 @@ METHODS = ("global", "user_mean", "item_mean", "baseline", "penalized")
 Predictor = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def attach_model(model: RatingModel, pairs: DataFrame) -> DataFrame:
-    """Left-join the model's user, item and global columns to every pair.
+#: Model columns that each method reads.
+USER_COLUMNS = {"user_mean": ["user_mean"], "baseline": ["user_mean"], "penalized": ["user_mean"]}
+ITEM_COLUMNS = {"item_mean": ["item_mean"], "baseline": ["deviation"], "penalized": ["deviation", "penalty"]}
 
-    Adds ``user_mean, item_mean, deviation, penalty, global_mean``; NULL for
-    unseen users or items. The global row is a one-row broadcast.
+
+def attach_model(model: RatingModel, pairs: DataFrame, methods: tuple[str, ...] = METHODS) -> DataFrame:
+    """Left-join the user, item and global columns that ``methods`` read to every pair.
+
+    Adds up to ``user_mean, item_mean, deviation, penalty`` and always
+    ``global_mean``; NULL for unseen users or items. The global row is a one-row broadcast.
     """
-    users = model.users.select("user_id", "user_mean")
-    items = model.items.select("item_id", "item_mean", "deviation", "penalty")
-    glob = F.broadcast(model.global_row.select("global_mean"))
-    return pairs.join(users, "user_id", "left").join(items, "item_id", "left").crossJoin(glob)
+    for table, key, read in ((model.users, "user_id", USER_COLUMNS), (model.items, "item_id", ITEM_COLUMNS)):
+        columns = sorted({c for method in methods for c in read.get(method, [])})
+        if columns:
+            pairs = pairs.join(table.select(key, *columns), key, "left")
+    return pairs.crossJoin(F.broadcast(model.global_row.select("global_mean")))
 
 
 def prediction_column(method: str) -> Column:
@@ -73,7 +79,8 @@ def prediction_column(method: str) -> Column:
 
 def predict(model: RatingModel, pairs: DataFrame, method: str) -> DataFrame:
     """``pairs`` plus ``prediction`` under ``method``; pairs the method cannot score are dropped."""
-    scored = attach_model(model, pairs).withColumn("prediction", prediction_column(method))
+    prediction_column(method)  # an unknown method raises before any join
+    scored = attach_model(model, pairs, (method,)).withColumn("prediction", prediction_column(method))
     if method in ("baseline", "penalized"):
         scored = scored.where(F.col("user_mean").isNotNull())
     return scored.select(*pairs.columns, "prediction")

@@ -114,10 +114,10 @@ def latest_rating_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_latest_rating_per_pair(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Upsert the log's current ratings into a table keyed by (user_id, item_id).
+    """Merge a delivered part of the log into a table of current ratings keyed by (user_id, item_id).
 
-    A stored row is replaced only by a newer winner; rerunning on the same
-    input leaves the table unchanged.
+    Parts may come in any order and each may be given again. They must not
+    overlap otherwise: every part's events are added to ``n_events``.
     """
     updates = latest_rating_per_pair(spark, tables_dir)
     return merge_into(spark, table_dir, updates, log_cleaning.merge_latest)
@@ -136,25 +136,17 @@ def upsert_sheet_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_upsert_sheet_ratings(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Merge sheet and log ratings into the current-ratings table; a rerun changes nothing."""
-    events = _current_events(spark, tables_dir)
+    """Merge delivered sheets and log rows into the current-ratings table.
+
+    Deliveries may come in any order, overlap and repeat: the table keeps what
+    ties are decided by.
+    """
 
     def resolve(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if stored is not None:
-            updates = updates.unionByName(
-                stored.select(
-                    "user_id",
-                    "item_id",
-                    "rating",
-                    "updated_at",
-                    "source",
-                    F.lit(None).cast("timestamp").alias("_loaded_at"),
-                    F.lit(None).cast("int").alias("_line_no"),
-                )
-            )
-        return log_cleaning.resolve_current(updates)
-
-    return merge_into(spark, table_dir, events, resolve)
+        return log_cleaning.newest_events(updates if stored is None else updates.unionByName(stored))
+
+    merged = merge_into(spark, table_dir, _current_events(spark, tables_dir), resolve)
+    return merged.drop("_loaded_at", "_line_no")
 
 
 def merge_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

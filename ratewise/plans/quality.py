@@ -13,21 +13,13 @@ from ratewise.operators.evaluate import prediction_errors
 from ratewise.operators.model import fit, rating_events, weighted_deviations
 from ratewise.operators.predict import predict
 from ratewise.plans.common import heldout, training
-from ratewise.sources.tables import parquet_row_counts, read_table
-
-LOADED_TABLES = ["rating_log", "heldout_ratings", "sheet_lines"]
+from ratewise.sources.tables import read_table
 
 
 def check_row_count(
-    spark: SparkSession, tables_dir: str, expected: dict[str, int] | None = None
+    spark: SparkSession, tables_dir: str, expected: dict[str, int]
 ) -> DataFrame:
-    """Rows read per input table against the expected counts.
-
-    Without ``expected``, the counts recorded in the tables' Parquet footers
-    are expected, which checks that a load read every row that was written.
-    """
-    if expected is None:
-        expected = parquet_row_counts(tables_dir, LOADED_TABLES)
+    """Rows read per input table against the counts that the sender of the tables announced."""
     tables = {name: read_table(spark, tables_dir, name) for name in expected}
     return checks.check_row_count(tables, expected)
 

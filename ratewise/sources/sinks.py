@@ -1,11 +1,12 @@
 """Sinks: JSON reports, plain table writes, and versioned tables for atomic replace and merge.
 
-A *versioned table* is a folder of immutable snapshots ``v=<n>`` plus a small
-``_CURRENT`` pointer naming the committed one. Writers build the next snapshot
-completely, then move the pointer with a rename, so readers never see a half
-written table and several tables written under one snapshot switch together.
-A job that dies before the rename leaves the previous snapshot current; the
-rerun writes a fresh snapshot. File operations go through Hadoop's FileSystem
+A *versioned table* is a folder of immutable snapshots ``v=<id>`` plus numbered
+commit files, each naming a snapshot; the highest number is current. Writers
+build the next snapshot completely, then add a commit file with a rename, so
+readers never see a half written table and several tables written under one
+snapshot switch together. Commit files are never changed or removed: a job that
+dies at any step leaves the previous snapshot current, and of two writers that
+commit at once, the second fails. File operations go through Hadoop's FileSystem
 API, so the same code works on local disk, HDFS or an object store.
 """
 
@@ -14,9 +15,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+COMMIT = "_commit-"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -40,13 +40,22 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jvm, jpath.getFileSystem(conf), jpath
 
 
+def _last_commit(spark: SparkSession, table_dir: str) -> int:
+    """Number of the newest commit file; 0 before the first commit."""
+    _, fs, base = hadoop_fs(spark, table_dir)
+    if not fs.exists(base):
+        return 0
+    names = [status.getPath().getName() for status in fs.listStatus(base)]
+    return max((int(n.removeprefix(COMMIT)) for n in names if n.startswith(COMMIT)), default=0)
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Name of the committed snapshot of a versioned table, or None before the first commit."""
-    jvm, fs, base = hadoop_fs(spark, table_dir)
-    pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if not fs.exists(pointer):
+    number = _last_commit(spark, table_dir)
+    if not number:
         return None
-    stream = fs.open(pointer)
+    jvm, fs, base = hadoop_fs(spark, table_dir)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, f"{COMMIT}{number:012d}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine().strip()
@@ -55,17 +64,16 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def _commit(spark: SparkSession, table_dir: str, version: str) -> None:
+    number = _last_commit(spark, table_dir) + 1
     jvm, fs, base = hadoop_fs(spark, table_dir)
-    staged = jvm.org.apache.hadoop.fs.Path(base, f"_pointer-{uuid.uuid4().hex}")
+    staged = jvm.org.apache.hadoop.fs.Path(base, f"_staged-{uuid.uuid4().hex}")
     out = fs.create(staged, True)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    target = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(staged, target):
+    target = jvm.org.apache.hadoop.fs.Path(base, f"{COMMIT}{number:012d}")
+    if fs.exists(target) or not fs.rename(staged, target):
         raise OSError(f"could not commit snapshot {version} of {table_dir}")
 
 
@@ -95,23 +103,20 @@ def read_versioned(spark: SparkSession, table_dir: str, name: str) -> DataFrame
     return spark.read.parquet(f"{table_dir}/{version}/{name}")
 
 
-def merge_into(
-    spark: SparkSession,
-    table_dir: str,
-    updates: DataFrame,
-    resolve,
-    name: str = "data",
-) -> DataFrame:
+def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, resolve, name: str = "data") -> DataFrame:
     """Merge ``updates`` into a versioned table and commit the result.
 
-    ``resolve(stored_or_None, updates)`` returns the merged table; it must pick
-    one winner per key deterministically so that a rerun with the same input
-    leaves the table unchanged. The merged snapshot is written before commit
-    and the committed table is returned, read back from storage.
+    ``resolve(stored_or_None, updates)`` returns the merged table. What is merged
+    is remembered by count and content: giving the same rows again changes
+    nothing. The committed table is returned, read back from storage.
     """
-    stored = read_versioned(spark, table_dir, name)
-    merged = resolve(stored, updates)
-    write_versioned(spark, table_dir, {name: merged})
+    delivery = updates.selectExpr("count(*) as n_rows", "sum(cast(xxhash64(*) as decimal(38, 0))) as content")
+    delivery = stage(delivery, "delivery")
+    known = read_versioned(spark, table_dir, "deliveries")
+    if known is None or known.intersect(delivery).isEmpty():
+        merged = resolve(read_versioned(spark, table_dir, name), updates)
+        deliveries = delivery if known is None else known.union(delivery)
+        write_versioned(spark, table_dir, {name: merged, "deliveries": deliveries})
     return read_versioned(spark, table_dir, name)
 
 
@@ -151,9 +156,3 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def with_literal(df: DataFrame, **values) -> DataFrame:
-    """Append constant columns, e.g. a report label."""
-    for key, value in values.items():
-        df = df.withColumn(key, F.lit(value))
-    return df

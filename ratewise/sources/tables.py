@@ -1,7 +1,7 @@
 """Declared schemas and readers for the rating service's tables.
 
-Every table is read with an explicit schema, so a file with a drifted or
-missing column fails at planning time instead of producing silent NULLs.
+Every table is read with a declared schema, which is first compared with the
+file's own: a missing column or a changed type raises instead of giving NULLs.
 Readers return lazy DataFrames; filters and projections applied later are
 pushed into the Parquet scan by Catalyst.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATING_LOG_SCHEMA = T.StructType(
@@ -78,9 +77,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+class SchemaMismatch(ValueError):
+    """A table lacks a declared column or holds it with another type."""
+
+
+def declared_schema(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
+    """The declared schema of table ``name``, after checking that its files have it.
+
+    Further columns are allowed. Only file metadata is read.
+    """
+    found = {f.name: f.dataType for f in spark.read.parquet(table_path(tables_dir, name)).schema}
+    for field in SCHEMAS[name]:
+        if found.get(field.name) != field.dataType:
+            held = found[field.name].simpleString() if field.name in found else "missing"
+            raise SchemaMismatch(f"{name}.{field.name} should be {field.dataType.simpleString()}, but is {held}")
+    return SCHEMAS[name]
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the service's tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one of the service's tables; raises :class:`SchemaMismatch` if its columns have drifted."""
+    return spark.read.schema(declared_schema(spark, tables_dir, name)).parquet(table_path(tables_dir, name))
 
 
 def usable(df: DataFrame) -> Column:
@@ -106,20 +122,6 @@ def read_heldout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "heldout_ratings").select(*RATING_COLUMNS)
 
 
-def parquet_row_counts(tables_dir: str, names: list[str]) -> dict[str, int]:
-    """Row counts the writer recorded in each table's Parquet footers.
-
-    Reads file metadata only, never the data; used as the expected counts of a
-    load check that compares what Spark reads with what was written.
-    """
-    import pyarrow.dataset as ds
-
-    return {
-        name: ds.dataset(table_path(tables_dir, name), format="parquet").count_rows()
-        for name in names
-    }
-
-
 def ratings_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A small ratings DataFrame with the standard schema, for callers and tests."""
     schema = T.StructType(
@@ -131,7 +133,3 @@ def ratings_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     )
     return spark.createDataFrame(rows, schema)
 
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Mark a one-row aggregate for broadcast: its size is fixed at one row."""
-    return F.broadcast(df)

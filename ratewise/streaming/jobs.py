@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewise.operators.model import RatingModel
 from ratewise.operators.predict import attach_model, prediction_column
 from ratewise.sources.sinks import hadoop_fs, read_versioned, write_versioned
-from ratewise.sources.tables import SCHEMAS, table_path, usable
+from ratewise.sources.tables import declared_schema, table_path, usable
 
 
 def stream_table(
@@ -40,7 +40,7 @@ def stream_table(
     they land) or a single file.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(declared_schema(spark, tables_dir, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     _, fs, jpath = hadoop_fs(spark, path)

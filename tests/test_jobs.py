@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.checks import CheckFailed
 from ratewise.plans import ingest, prediction, quality, recommendation, statistics
-from ratewise.sources.sinks import current_version, read_versioned
+from ratewise.sources import sinks
+from ratewise.sources.sinks import current_version, merge_into, read_versioned
+from ratewise.sources.tables import SchemaMismatch
 
 from conftest import assert_same_rows, data_dir, spark_rows
 
@@ -71,9 +73,9 @@ def test_quality_report_strict_mode_raises_on_dirty_data(spark):
         quality.data_quality_report(spark, data_dir("odd"), strict=True)
 
 
-def test_row_count_check_uses_file_metadata_or_given_counts(spark, tables):
-    rows = {r["check"]: r for r in quality.check_row_count(spark, tables).collect()}
-    assert all(r["passed"] for r in rows.values())
+def test_row_count_check_finds_a_truncated_table(spark, tables):
+    held = spark.read.parquet(os.path.join(tables, "rating_log.parquet")).count()
+    assert quality.check_row_count(spark, tables, {"rating_log": held}).first()["passed"]
     wrong = quality.check_row_count(spark, tables, {"rating_log": 1}).first()
     assert not wrong["passed"] and wrong["n_violations"] == wrong["n_rows"] - 1
 
@@ -100,3 +102,57 @@ def test_recommendation_report_for_one_owner(spark, tables, tmp_path):
     nested = spark.read.json(path)
     assert nested.count() == 2
     assert nested.select(F.size("recommendations")).first()[0] == 5
+
+
+def test_a_missing_or_retyped_column_raises(spark, tables, tmp_path):
+    log = spark.read.parquet(os.path.join(tables, "rating_log.parquet"))
+    for name, drifted in (("a", log.drop("rating")), ("b", log.withColumn("rating", F.col("rating").cast("string")))):
+        drifted.write.parquet(str(tmp_path / name / "rating_log.parquet"))
+        with pytest.raises(SchemaMismatch, match="rating_log.rating"):
+            statistics.user_means(spark, str(tmp_path / name))
+
+
+def test_a_broken_off_commit_leaves_the_table_readable(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "t")
+    keep_all = lambda stored, new: new if stored is None else stored.union(new)
+    merge_into(spark, target, spark.range(3), keep_all)
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "_commit", lambda *a: (_ for _ in ()).throw(OSError("job lost")))
+        with pytest.raises(OSError):
+            merge_into(spark, target, spark.range(3, 5), keep_all)
+    assert read_versioned(spark, target, "data").count() == 3
+    (tmp_path / "t" / "_staged-left").write_text("v=none")
+    assert merge_into(spark, target, spark.range(3, 5), keep_all).count() == 5
+    assert merge_into(spark, target, spark.range(3), keep_all).count() == 5
+
+
+def _parts(spark, tables, tmp_path, n):
+    """The log and the sheets, dealt over ``n`` deliveries."""
+    for name, columns in (("rating_log", ["loaded_at", "rating"]), ("sheet_lines", ["line_no"])):
+        table = spark.read.parquet(os.path.join(tables, f"{name}.parquet"))
+        for part in range(n):
+            rows = table.where(F.pmod(F.xxhash64(*columns), F.lit(n)) == part)
+            rows.write.parquet(str(tmp_path / f"part{part}" / f"{name}.parquet"))
+    return [str(tmp_path / f"part{part}") for part in range(n)]
+
+
+def test_deliveries_in_any_order_give_the_table_of_one_load(spark, tables, tmp_path):
+    parts = _parts(spark, tables, tmp_path, 3)
+    for job, whole in (
+        (ingest.run_latest_rating_per_pair, ingest.latest_rating_per_pair),
+        (ingest.run_upsert_sheet_ratings, ingest.upsert_sheet_ratings),
+    ):
+        target = str(tmp_path / job.__name__)
+        for part in (parts[2], parts[0], parts[2], parts[1], parts[0]):
+            merged = job(spark, part, target)
+        assert_same_rows(spark_rows(merged), spark_rows(whole(spark, tables)))
+
+
+def test_simple_predictors_join_only_what_they_read(spark, tables):
+    def joins(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("Join LeftOuter")
+
+    assert joins(prediction.predict_global(spark, tables)) == 0
+    assert joins(prediction.predict_user_mean(spark, tables)) == 1
+    assert joins(prediction.predict_item_mean(spark, tables)) == 1
