@@ -284,8 +284,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = connected_components(links)
 
     # What is left: sets that share a signature but are not connected yet.
+    # Sets that share a signature share its first member too, and a pair has fewer of those in common.
+    blocks = shared.select(F.col("first").alias("signature"), "set_id").distinct()
     members = (
-        shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        blocks.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
         .join(sets.select("set_id", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]), "set_id")
     )
