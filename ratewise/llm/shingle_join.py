@@ -9,8 +9,10 @@ is a signature, and sets that share none cannot be linked.
 
 Only one row per distinct set takes part, so exact copies cost nothing. Sets
 that share a signature are first compared with one of their group, which joins
-most copies, and then only across the components found so far. Every link is
-decided on the full sets.
+most copies. What is still apart is compared by bit sketches inside the tasks,
+large groups in tiles of bounded size. The shortest pairs that would connect all
+look-alikes of a tile are checked first; only where one of them fails is every other
+pair checked that the sketches do not rule out. Every link is decided on the full sets.
 """
 
 from __future__ import annotations
@@ -35,7 +37,10 @@ BAND_RATIO = 1.4
 ENUMERATED = 3
 #: Parts with fewer shingles say little and are left out where the rest suffices.
 TELLING_SHINGLES = 2
-SKETCH_WORDS = 4
+SKETCH_WORDS = 64
+FOLDED_WORDS = 16
+#: Members of a group that are compared with one another at a time.
+TILE_SETS = 1500
 
 
 @lru_cache(maxsize=100_000)
@@ -119,11 +124,11 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix64(np.array([np.add.reduce(mix64(shingles ^ np.uint64(0x5BD1E995)))], np.uint64)).view(np.int64)[0])
 
 
-def _sketch(shingles: np.ndarray) -> list[int]:
+def _sketch(shingles: np.ndarray) -> bytes:
     """Parity bits of the set: two sets differ in at least as many shingles as in bits."""
     bit = (mix64(shingles ^ np.uint64(0x27D4EB2F)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
     odd = (np.bincount(bit, minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64).tolist()
+    return np.packbits(odd).tobytes()
 
 
 def _documents_scan(length: int):
@@ -215,7 +220,7 @@ def _set_scan(length: int):
                     [
                         pa.array([_set_id(s) for s in sets], pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([_sketch(s) for s in sets], pa.list_(pa.int64())),
+                        pa.array([_sketch(s) for s in sets], pa.binary()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                     ],
                     names=["set_id", "size", "sketch", "shingles"],
@@ -250,6 +255,137 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(_linked(percent), "a long, b long")
 
 
+def _spanning(x: np.ndarray, y: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Positions of the shortest edges ``x, y`` that connect all nodes that the edges connect."""
+    order, kept = np.lexsort((y, x, distance)), []
+    x, y = x[order], y[order]
+    while len(x):
+        both, others = np.concatenate([x, y]), np.concatenate([y, x])
+        rank = np.tile(np.arange(len(x)), 2)
+        first = np.lexsort((rank, both))
+        first = first[np.append(True, np.diff(both[first]) != 0)]
+        kept.append(order[np.unique(rank[first])])
+        parent = np.arange(both.max() + 1)
+        parent[both[first]] = others[first]
+        nodes = np.arange(len(parent))
+        parent = np.where((parent[parent] == nodes) & (nodes < parent), nodes, parent)
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        x, y = parent[x], parent[y]
+        apart = x != y
+        x, y, order = x[apart], y[apart], order[apart]
+    return np.concatenate(kept) if kept else order
+
+
+def _near_pairs(percent: int, shortest: bool):
+    """Pairs of different roots that the sketches let pass; input is sorted by block and tile.
+
+    With ``shortest``, only as many as connect the same roots.
+    """
+
+    def compare(block, ids, roots, sizes, sketches, halves):
+        whole = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), SKETCH_WORDS)
+        # Folding a sketch gives a shorter one, which rules out most pairs at a fraction of the work.
+        short = np.bitwise_xor.reduce(whole.reshape(len(ids), -1, FOLDED_WORDS), axis=1).T.copy()
+        most = (sizes * (100 - percent) / (100 + percent)).astype(np.float32)
+        left, right = np.flatnonzero(halves == halves.min()), np.flatnonzero(halves == halves.max())
+        short_right, found = short[:, right].copy(), []
+        for start in range(0, len(left), 64):
+            part = left[start : start + 64]
+            bits = np.zeros((len(part), len(right)), np.uint16)
+            for mine, others in zip(short[:, part], short_right):
+                bits += np.bitwise_count(mine[:, None] ^ others[None, :])
+            apart = roots[part][:, None] != roots[right]
+            x, y = np.nonzero(apart & (bits <= most[part][:, None] + most[right] + 0.01))
+            x, y = part[x], right[y]
+            bits = np.bitwise_count(whole[x] ^ whole[y]).sum(axis=1, dtype=np.int64)
+            near = bits * (100 + percent) <= (sizes[x] + sizes[y]) * (100 - percent)
+            x, y = x[near], y[near]
+            found.append((x, y, bits[near] / (sizes[x] + sizes[y])))
+        x, y, distance = (np.concatenate(c) for c in zip(*found))
+        if shortest:
+            edges = _spanning(*np.unique(roots, return_inverse=True)[1][np.stack([x, y])], distance)
+            x, y = x[edges], y[edges]
+        pairs = np.unique(np.sort(np.stack([ids[x], ids[y]], axis=1), axis=1), axis=0)
+        block = np.full(len(pairs), block)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (block, *pairs.T)], names=["block", "a", "b"])
+
+    def scan(batches):
+        current, held = None, []
+        for batch in batches:
+            tile = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
+            cuts = np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(tile)]):
+                if end > start:
+                    if held and (tile[start] != current).any():
+                        yield compare(current[0], *_columns(held))
+                        held = []
+                    current = tile[start]
+                    held.append(batch.slice(start, end - start))
+        if held:
+            yield compare(current[0], *_columns(held))
+
+    def _columns(held):
+        rows = pa.Table.from_batches(held)
+        ids, roots, sizes, halves = (rows.column(c).to_numpy() for c in ("set_id", "root", "size", "half"))
+        return ids, roots, sizes, rows.column("sketch").to_pylist(), halves
+
+    return scan
+
+
+def _passing(percent: int):
+    """Pairs that their sketches do not rule out."""
+
+    def scan(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64) for c in ("left", "right"))
+            bits = np.bitwise_count(x ^ y).reshape(-1, SKETCH_WORDS).sum(axis=1, dtype=np.int64)
+            near = bits * (100 + percent) <= batch.column("total").to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return scan
+
+
+def _near_first(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of a set and the smallest one it shares a signature with, if they may be linked."""
+    pairs = shared.where("set_id <> first").groupBy(F.col("set_id").alias("a")).agg(F.min("first").alias("b"))
+    left = sets.select(F.col("set_id").alias("a"), F.col("size").alias("_size"), F.col("sketch").alias("left"))
+    right = sets.select(F.col("set_id").alias("b"), "size", F.col("sketch").alias("right"))
+    pairs = pairs.join(left, "a").join(right, "b").withColumn("total", F.col("_size") + F.col("size"))
+    return pairs.select("a", "b", "left", "right", "total").mapInArrow(_passing(percent), "a long, b long")
+
+
+def _apart(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, shortest: bool) -> DataFrame:
+    """Pairs ``block, a, b`` that may be linked and have different roots in ``groups``."""
+    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = blocks.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = members.withColumn("root", F.coalesce("root", "set_id"))
+    split = members.groupBy("block").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(F.count("*") / TILE_SETS).alias("tiles")
+    )
+    tiled = members.join(split.where("least < most").select("block", "tiles"), "block")
+    tiled = tiled.join(sets.select("set_id", "size", "sketch"), "set_id")
+    tiled = tiled.withColumn("half", F.pmod(F.xxhash64("set_id"), "tiles"))
+    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    low, high = F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high")
+    tiled = tiled.select("block", low, high, "half", "set_id", "root", "size", "sketch")
+    tiled = tiled.repartition(parts, "block", "low", "high").sortWithinPartitions("block", "low", "high")
+    return tiled.mapInArrow(_near_pairs(percent, shortest), "block long, a long, b long")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, root) after ``links`` between nodes have joined some of them."""
+    between = links
+    for end in ("a", "b"):
+        roots = groups.select(F.col("node").alias(end), F.col("root").alias("_root"))
+        between = between.join(roots, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    joined = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("_root"))
+    known = groups.join(joined, "root", "left").select("node", F.coalesce("_root", "root").alias("root"))
+    # Roots that had no group of their own until now.
+    new = joined.select(F.col("root").alias("node"), F.col("_root").alias("root")).join(groups, "node", "left_anti")
+    return stage(known.union(new), "groups")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents connected by links of at least ``percent`` % shingle similarity.
 
@@ -276,43 +412,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     wanted = shared.select("set_id").distinct()
     holders = rows.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(holders.select("doc_id").distinct(), "doc_id").select("text")
-    sets = texts.mapInArrow(_set_scan(shingle_words), "set_id long, size long, sketch array<long>, shingles binary")
+    sets = texts.mapInArrow(_set_scan(shingle_words), "set_id long, size long, sketch binary, shingles binary")
     sets = stage(sets.dropDuplicates(["set_id"]), "shingles")
 
-    nearest = shared.where("set_id <> first").groupBy("set_id").agg(F.min("first").alias("b"))
-    links = stage(_verified(nearest.withColumnRenamed("set_id", "a"), sets, percent), "links")
-    groups = connected_components(links)
+    links = stage(_verified(_near_first(shared, sets, percent), sets, percent), "links")
+    groups = stage(connected_components(links), "groups")
 
     # What is left: sets that share a signature but are not connected yet.
     # Sets that share a signature share its first member too, and a pair has fewer of those in common.
-    blocks = shared.select(F.col("first").alias("signature"), "set_id").distinct()
-    members = (
-        blocks.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
-        .join(sets.select("set_id", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]), "set_id")
-    )
-    split = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    members = stage(members.join(split.where("low < high").select("signature"), "signature"), "members")
-    x, y = members.alias("x"), members.alias("y")
-    differing = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    near = (
-        (F.col("x.signature") == F.col("y.signature"))
-        & (F.col("x.set_id") < F.col("y.set_id"))
-        & (F.col("x.root") != F.col("y.root"))
-        & (differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent))
-    )
-    pairs = x.join(y, near).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    groups = stage(groups, "groups")
-    between = _verified(pairs, sets, percent)
-    for end in ("a", "b"):
-        roots = groups.select(F.col("node").alias(end), F.col("root").alias("_root"))
-        between = between.join(roots, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
-    joined = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("_root"))
+    blocks = stage(shared.select(F.col("first").alias("block"), "set_id").distinct(), "blocks")
+    pairs = stage(_apart(blocks, groups, sets, percent, shortest=True), "pairs")
+    links = stage(_verified(pairs.select("a", "b").distinct(), sets, percent), "links")
+    groups = _joined(groups, links)
+    # Without a failed pair, all look-alikes of a block are connected by now.
+    failed = pairs.join(links, ["a", "b"], "left_anti").select("block").distinct()
+    pairs = _apart(blocks.join(failed, "block"), groups, sets, percent, shortest=False)
+    groups = _joined(groups, _verified(pairs.select("a", "b").distinct(), sets, percent))
 
     lowest = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("low"))
     lowest = lowest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     lowest = lowest.withColumn("root", F.coalesce("root", "set_id"))
-    lowest = lowest.join(joined, "root", "left").withColumn("root", F.coalesce("_root", "root")).drop("_root")
     roots = lowest.groupBy("root").agg(F.min("low").alias("component_id"))
     labels = lowest.join(roots, "root").select("set_id", "component_id")
     return rows.join(labels, "set_id", "left").select(
