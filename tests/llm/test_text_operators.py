@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.llm import shingle_join
 from ratewise.llm.decontamination import decontaminate, find_benchmark_passages, remove_benchmark_spans
 from ratewise.llm.line_dedup import line_chunks, remove_repeated_lines
 from ratewise.llm.repeated_text import remove_repeated_text
@@ -96,6 +97,20 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts, length, percent):
     assert rows_of(near_duplicate_groups(docs, length, percent)) == brute_groups(odd_texts, length, percent)
 
 
+def test_look_alikes_in_many_tiles_equal_brute_force(spark, monkeypatch):
+    """Made-up variants of a few texts, most of them just above or below the limit."""
+    monkeypatch.setattr(shingle_join, "TILE_SETS", 15)
+    draw, rows = random.Random(5), []
+    for length in (30, 80, 200):
+        base = [f"w{draw.randrange(500)}" for _ in range(length)]
+        for _ in range(50):
+            words = list(base)
+            for _ in range(draw.randrange(length // 30 + 3)):
+                words[draw.randrange(length)] = f"v{draw.randrange(900)}"
+            rows.append((len(rows), " ".join(words)))
+    assert rows_of(near_duplicate_groups(spark.createDataFrame(rows, DOCS), 5, 80)) == brute_groups(rows, 5, 80)
+
+
 def test_one_document_of_each_group_stays(spark, odd_texts):
     kept = keep_one_of_each_group(spark.createDataFrame(odd_texts, DOCS))
     lowest = {i for i, _, low in brute_groups(odd_texts, 5, 80) if i is None or low == i}
