@@ -1,113 +1,128 @@
 """Removal of passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks of lines where a rolling hash of the last lines says
-so. Boundaries follow from the lines themselves, so a passage is cut alike
-wherever it stands. Chunk hashes are counted first; only chunks whose hash
-repeats are then compared byte by byte, and all copies but the first go.
+A text is read as pairs of neighbouring lines, each line being in the pair with
+the line above and in that with the line below. A passage of any length repeats
+where its pairs do, so it is found whole wherever it stands. Pair hashes are
+counted first; only pairs whose hash repeats are then compared byte by byte, and
+all copies but the first go.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.tables import read_corpus
-from ratewise.llm.text_arrays import mix64, row_blocks
+from ratewise.llm.text_arrays import row_blocks
 from ratewise.sources.sinks import stage
 
-#: Lines that decide about a boundary after them, and how many boundaries they have on average.
-ROLLING_LINES = 2
-MEAN_LINES = 4
-
-
-def line_chunks(text: str | None, mean_lines: int = MEAN_LINES) -> list[str]:
-    """The text in chunks of whole lines; joined by line feeds they are the text again."""
-    if not text:
-        return []
-    lines = text.split("\n")
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(x.encode()) for x in lines), np.uint64, len(lines))
-    rolled = hashes.copy()
-    for back in range(1, ROLLING_LINES):
-        rolled[back:] += mix64(hashes[:-back] + np.uint64(back))
-    last = mix64(rolled) % np.uint64(mean_lines) == 0
-    # A boundary needs its full run of lines; before that the passage would depend on what stands above.
-    last[: ROLLING_LINES - 1] = False
-    last[-1] = True
-    ends = (np.flatnonzero(last) + 1).tolist()
-    return ["\n".join(lines[start:end]) for start, end in zip([0, *ends], ends)]
-
-
-def _chunk_scan(mean_lines: int, with_text: bool):
-    """Chunks of several lines with at least one word, as hashes or with all they need to be compared."""
-
-    def scan(batches):
-        for batch in batches:
-            for block in row_blocks(batch, "text"):
-                rows = []
-                for i, text in enumerate(block.column("text").to_pylist()):
-                    for number, chunk in enumerate(line_chunks(text, mean_lines)):
-                        if "\n" in chunk.strip():
-                            rows.append((i, number, xxhash.xxh3_64_intdigest(chunk.encode()) - 2**63, chunk))
-                owner, numbers, keys, chunks = zip(*rows) if rows else ((), (), (), ())
-                found = {"key": pa.array(keys, pa.int64())}
-                if with_text:
-                    owner = pa.array(owner, pa.int64())
-                    found |= {
-                        "doc_id": block.column("doc_id").take(owner),
-                        "row_id": block.column("row_id").take(owner),
-                        "number": pa.array(numbers, pa.int32()),
-                        "chunk": pa.array(chunks, pa.string()),
-                    }
-                yield pa.RecordBatch.from_pydict(found)
-
-    return scan
-
-
-def remove_repeated_lines(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Remove chunks of two or more lines that an earlier document, or an earlier place, has too.
+
+def line_pairs(lines: list[str]) -> list[tuple[int, int]]:
+    """First and last line of each pair of neighbours; blank lines between two others belong to their pair."""
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    return list(zip(filled, filled[1:]))
+
+
+def lines_without(lines: list[str], copies: list[int]) -> list[str]:
+    """``lines`` without the pairs numbered in ``copies``.
+
+    In a run of equal lines each pair overlaps an equal one, of which it is no
+    copy of its own: it only adds its last line.
+    """
+    pairs, gone = line_pairs(lines), set()
+    for number in copies:
+        start, end = pairs[number]
+        if number:
+            before, _ = pairs[number - 1]
+            if lines[before : start + 1] == lines[start : end + 1]:
+                start += 1
+        gone.update(range(start, end + 1))
+    return [line for i, line in enumerate(lines) if i not in gone]
+
+
+def _pair_keys(batches):
+    """Hash, row and number of every pair."""
+    for batch in batches:
+        for block in row_blocks(batch, "text"):
+            owner, numbers, keys = [], [], []
+            for i, text in enumerate(block.column("text").to_pylist()):
+                lines = (text or "").split("\n")
+                for number, (start, end) in enumerate(line_pairs(lines)):
+                    owner.append(i)
+                    numbers.append(number)
+                    keys.append(xxhash.xxh3_64_intdigest("\n".join(lines[start : end + 1]).encode()) - 2**63)
+            rows = block.column("row_id").take(pa.array(owner, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), rows, pa.array(numbers, pa.int32())], names=["key", "row_id", "number"]
+            )
+
+
+def _pair_texts(batches):
+    """The pairs listed in ``numbers``, with their text."""
+    for batch in batches:
+        for block in row_blocks(batch, "text"):
+            owner, numbers, texts = [], [], []
+            for i, (text, listed) in enumerate(zip(block.column("text").to_pylist(), block.column("numbers").to_pylist())):
+                lines = text.split("\n")
+                pairs = line_pairs(lines)
+                for number in listed:
+                    start, end = pairs[number]
+                    owner.append(i)
+                    numbers.append(number)
+                    texts.append("\n".join(lines[start : end + 1]))
+            owner = pa.array(owner, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    block.column("doc_id").take(owner),
+                    block.column("row_id").take(owner),
+                    pa.array(numbers, pa.int32()),
+                    pa.array(texts, pa.string()),
+                ],
+                names=["doc_id", "row_id", "number", "pair"],
+            )
+
+
+def _cut(batches):
+    for batch in batches:
+        for block in row_blocks(batch, "text"):
+            texts, counts, gone = [], [], []
+            for text, copies in zip(block.column("text").to_pylist(), block.column("copies").to_pylist()):
+                lines = text.split("\n") if text else []
+                kept = lines_without(lines, copies) if copies else lines
+                counts.append(len(lines))
+                gone.append(len(lines) - len(kept))
+                texts.append("\n".join(kept) if copies else text)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts, pa.string())],
+                names=["doc_id", "n_lines", "n_removed", "text"],
+            )
+
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Remove passages of two or more lines that an earlier document, or an earlier place, has too.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns a
-    row per input row: ``doc_id``, ``n_lines``, ``n_removed`` (lines) and ``text``. The first
-    copy stays: that of the smallest ``doc_id`` (null last), then the first in its
-    text. Rows equal in ``doc_id`` and text count as one document. Single lines and blank
-    chunks always stay. A null text has no lines and stays null; a text that is removed whole is empty.
+    row per input row: ``doc_id``, ``n_lines``, ``n_removed`` (lines) and ``text``. A line goes if it
+    stands together with a neighbour at an earlier place too: in a smaller ``doc_id`` (null last), or
+    further up in its text. So the first copy of every line stays. Rows equal in ``doc_id`` and text
+    count as one document. Lines that repeat alone stay, as do blank lines outside of passages.
+    A null text has no lines and stays null; a text that is removed whole is empty.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = rows.withColumn("row_id", F.xxhash64("doc_id", "text"))
-    keys = rows.select("text").mapInArrow(_chunk_scan(mean_lines, False), "key long")
+    keys = rows.select("row_id", "text").mapInArrow(_pair_keys, "key long, row_id long, number int")
     repeated = keys.groupBy("key").count().where("count > 1").select("key")
-    chunks = rows.mapInArrow(
-        _chunk_scan(mean_lines, True), "key long, doc_id long, row_id long, number int, chunk string"
-    )
+    listed = keys.join(repeated, "key").groupBy("row_id").agg(F.collect_set("number").alias("numbers"))
+    pairs = rows.join(listed, "row_id").mapInArrow(_pair_texts, "doc_id long, row_id long, number int, pair string")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id", "number")
-    chunks = stage(chunks.join(repeated, "key").select("key", "chunk", "row_id", "number", place.alias("place")), "chunks")
-    first = chunks.groupBy("key", "chunk").agg(F.min("place").alias("first"), F.max("place").alias("final"))
-    copies = chunks.join(first.where("first < final").drop("final"), ["key", "chunk"]).where("place > first")
-    removed = copies.groupBy("row_id").agg(F.collect_set("number").alias("removed"))
-
-    def cut(batches):
-        for batch in batches:
-            for block in row_blocks(batch, "text"):
-                texts, lines, gone = [], [], []
-                for text, numbers in zip(block.column("text").to_pylist(), block.column("removed").to_pylist()):
-                    lines.append(text.count("\n") + 1 if text else 0)
-                    if numbers:
-                        chunks = line_chunks(text, mean_lines)
-                        gone.append(sum(chunks[i].count("\n") + 1 for i in numbers))
-                        text = "\n".join(c for i, c in enumerate(chunks) if i not in set(numbers))
-                    else:
-                        gone.append(0)
-                    texts.append(text)
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array(lines, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts, pa.string())],
-                    names=["doc_id", "n_lines", "n_removed", "text"],
-                )
-
-    joined = rows.join(removed, "row_id", "left").select("doc_id", "text", "removed")
-    return joined.mapInArrow(cut, "doc_id long, n_lines long, n_removed long, text string")
+    pairs = stage(pairs.select("pair", "row_id", "number", place.alias("place")), "pairs")
+    first = pairs.groupBy("pair").agg(F.min("place").alias("first"), F.max("place").alias("final"))
+    copies = pairs.join(first.where("first < final").drop("final"), "pair").where("place > first")
+    copies = copies.groupBy("row_id").agg(F.collect_set("number").alias("copies"))
+    joined = rows.join(copies, "row_id", "left").select("doc_id", "text", "copies")
+    return joined.mapInArrow(_cut, "doc_id long, n_lines long, n_removed long, text string")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

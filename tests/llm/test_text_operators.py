@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import shingle_join
 from ratewise.llm.decontamination import decontaminate, find_benchmark_passages, remove_benchmark_spans
-from ratewise.llm.line_dedup import line_chunks, remove_repeated_lines
+from ratewise.llm.line_dedup import remove_repeated_lines
 from ratewise.llm.repeated_text import remove_repeated_text
 from ratewise.llm.shingle_join import keep_one_of_each_group, near_duplicate_groups
 from ratewise.llm.token_shards import default_tokenizer, read_token_table, token_blocks
@@ -177,21 +177,44 @@ def test_repeated_text_equals_brute_force(spark, length):
     assert rows_of(found) == sorted(expected, key=str)
 
 
+def lines_left(rows):
+    """Texts by doc_id without the lines that stand with a neighbour at an earlier place, pair by pair."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        lines = (text or "").split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        gone, above = set(), None
+        for start, end in zip(filled, filled[1:]):
+            pair = tuple(lines[start : end + 1])
+            if pair in seen:
+                gone.update(range(start + (pair == above), end + 1))
+            seen.add(pair)
+            above = pair
+        left[doc_id] = text if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    return left
+
+
 def test_repeated_lines_go_but_for_the_first_copy(spark):
     draw = random.Random(5)
     passage = "\n".join(f"shared line {i}" for i in range(40))
     texts = ["\n".join(f"own {draw.random()}" for _ in range(draw.randint(0, 9))) + "\n" + passage for _ in range(20)]
-    texts += [None, "", "\n\n\n\n", "single"]
+    texts += [None, "", "\n\n\n\n", "single", "la\nla\nla\nla\nla", "so\nla\nla\nla"]
+    texts += ["\n".join(draw.choices(["a", "b", "c", "", " "], k=draw.randint(1, 12))) for _ in range(40)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, passage)]
     found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    seen = defaultdict(int)
-    for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
-        chunks = line_chunks(text)
-        assert "\n".join(chunks) == (text or "")
-        kept = [c for c in chunks if "\n" not in c.strip() or not seen[c]]
-        for chunk in chunks:
-            seen[chunk] += 1
-        assert found[doc_id]["text"] == (text if text is None else "\n".join(kept))
-    # The passage is cut alike in every text, whatever stands above it.
-    assert sum(r["n_removed"] for r in found.values()) > 20 * 30
+    assert {doc_id: r["text"] for doc_id, r in found.items()} == lines_left(rows)
+    assert [found[i]["text"] for i in (24, 25)] == ["la\nla", "so"]
+    # The passage is found whole in every text, whatever stands above it.
+    assert all(found[i]["n_removed"] >= 40 for i in [*range(1, 20), None])
     assert remove_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("length", [2, 3, 5, 10])
+def test_short_passages_in_mid_text_are_removed_whole(spark, length):
+    rows = []
+    for i in range(60):
+        own = [[f"own {i} {part} {n}" for n in range(4)] for part in "ab"]
+        rows.append((i, "\n".join([*own[0], *(f"passage {i % 30} line {n}" for n in range(length)), *own[1]])))
+    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[i]["n_removed"] for i in range(60)] == [0] * 30 + [length] * 30
+    assert all("passage" not in found[i]["text"] and found[i]["text"].count("own") == 8 for i in range(30, 60))
