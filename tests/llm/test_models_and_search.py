@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.llm.language_id import document_languages, identify_languages, keep_identified, learn_languages
-from ratewise.llm.licence_scan import scan_licences
+from ratewise.llm.licence_scan import licence_texts, scan_licences
 from ratewise.llm.page_text import extract_main_text, learn_page_model
 from ratewise.llm.source_mixing import mix_sources, repeat_by_mix
 from ratewise.llm.vector_search import integer_vectors, nearest_vectors
@@ -134,3 +134,66 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         ],
         key=str,
     )
+
+
+GPL_HEADER = """#!/usr/bin/env python3
+# frob - frobnicate the input
+# Copyright (C) 2019  A. Writer
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {0}General Public License as published by
+# the Free Software Foundation, either version {1} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {0}General Public License for more details.
+#
+# You should have received a copy of the GNU {0}General Public License
+# along with this program.  If not, see <https://www.gnu.org/licenses/>.
+
+import sys
+""" + "print(sys.argv)\n" * 300
+APACHE_HEADER = """/*
+ * Copyright 2020 The Authors
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     https://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License.
+ */
+package frob;
+"""
+MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+int main() { return 0; }
+"""
+
+
+def test_standard_headers_and_full_licence_texts_are_known(spark):
+    # File names and authors are made up for the test; the licence wordings are real.
+    headers = {
+        "gpl3.py": (GPL_HEADER.format("", 3), "GPL-3.0"), "gpl2.py": (GPL_HEADER.format("", 2), "GPL-2.0"),
+        "agpl.py": (GPL_HEADER.format("Affero ", 3), "AGPL-3.0"), "lgpl.py": (GPL_HEADER.format("Lesser ", 3), "LGPL-3.0"),
+        "a.java": (APACHE_HEADER, "Apache-2.0"), "m.c": (MPL_HEADER, "MPL-2.0"),
+    }
+    texts = {name: found[0] for name, found in licence_texts().items()}
+    rows = [(name, text) for name, (text, _) in headers.items()]
+    for name, text in texts.items():
+        rows += [(f"{name}/LICENSE", f"Copyright (c) 2021, A. Writer <a@example.org>\nAll rights reserved.\n\n{text}")]
+        rows += [(f"{name}/src/x.py", "print('the work of the house and of the license')")]
+    # Common words alone are no licence, however close they are to a long text.
+    rows += [("prose.txt", "the of and to\n\nor any of the\n\n" + "it is the work of a day and the end of the week\n" * 90)]
+    found = {r["path"]: r["licence"] for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    expected = {name: licence for name, (_, licence) in headers.items()} | {"prose.txt": None}
+    expected |= {f"{name}/{file}": name for name in texts for file in ("LICENSE", "src/x.py")}
+    assert found == expected
