@@ -3,7 +3,9 @@
 Each language is a distribution over byte trigrams, learned from labelled
 texts. A document is read as a mixture of languages: expectation-maximisation
 finds their proportions, and the set of languages is the one with the best
-likelihood after a penalty for each further language.
+likelihood after a penalty for each further language. A background in which all
+trigrams are equally likely takes part in every mixture; its share is what fits
+no known language.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ CELLS = 1 << 15
 #: Languages that one model may hold; more labels than this raise an error.
 MAX_LANGUAGES = 500
 EM_ROUNDS = 8
+#: Share of a text that the known languages must hold together.
+LEAST_KNOWN = 0.5
 JUDGED = ("lang_pred", "score", "lang_mix")
 
 
@@ -95,34 +99,39 @@ def _fit(chances: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> tuple[n
 
 
 def language_mixture(cells: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """Share of each language (a column of ``model``) in a text given by its trigram cells."""
+    """Share of each language (a column of ``model``) in a text given by its trigram cells.
+
+    What is missing from 1 is the share of the background.
+    """
     shares = np.zeros(model.shape[1])
     grams, counts = np.unique(cells, return_counts=True)
-    logs = model[grams].astype(np.float64)
+    logs = np.column_stack([model[grams].astype(np.float64), np.full(len(grams), -np.log(CELLS))])
     chances = np.exp(logs - logs.max(axis=1, keepdims=True)) + 1e-12
-    everything, _ = _fit(chances, counts, np.full(len(shares), 1 / len(shares)))
-    order = np.argsort(-everything, kind="stable")
+    background = len(shares)
+    everything, _ = _fit(chances, counts, np.full(background + 1, 1 / (background + 1)))
+    order = np.argsort(-everything[:background], kind="stable")
     penalty = np.log(counts.sum()) / 2 + 3
     best = -np.inf
     for size in range(1, len(order) + 1):
-        chosen = order[:size]
+        chosen = np.append(order[:size], background)
         start = np.maximum(everything[chosen], 1e-3)
         found, likelihood = _fit(chances[:, chosen], counts, start / start.sum())
         if likelihood - penalty * size <= best:
             break
         best = likelihood - penalty * size
         shares[:] = 0
-        shares[chosen] = found
+        shares[chosen[:-1]] = found[:-1]
     return shares
 
 
-def identify_languages(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
+def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], least_known: float = LEAST_KNOWN) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_mix`` to ``docs``, judged by ``text`` alone.
 
     ``lang_mix`` maps the languages of the chosen set to their shares of the
     text, ``lang_pred`` is the one with the largest share (ties: the first by
     name) and ``score`` is that share. A text that is null, empty or without any
-    letter gets ``und`` with score 0, as does every text if ``model`` is empty.
+    letter gets ``und`` with score 0, as does every text if ``model`` is empty, and
+    every text of which all languages together hold less than ``least_known``.
     Other columns are kept; equal texts get equal results.
     """
     languages = list(model)
@@ -150,8 +159,9 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFra
                         continue
                     shares = language_mixture(cells, table) if len(cells) else np.full(len(languages), 1 / len(languages))
                     top = int(np.argmax(shares))
-                    names.append(languages[top])
-                    scores.append(min(1.0, float(shares[top])))
+                    known = shares.sum() >= least_known - 1e-9
+                    names.append(languages[top] if known else UNKNOWN)
+                    scores.append(min(1.0, float(shares[top])) if known else 0.0)
                     mixes.append([(languages[i], float(shares[i])) for i in np.flatnonzero(shares).tolist()])
                 new = [
                     pa.array(names, pa.string()),
@@ -170,14 +180,14 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents in a known language, learned from their own ``lang`` labels; columns as in ``docs``.
+def keep_identified(docs: DataFrame, least_known: float = LEAST_KNOWN) -> DataFrame:
+    """Documents in known languages, learned from their own ``lang`` labels; columns as in ``docs``.
 
-    Rejected are texts that are null or without a letter, and texts in which no
-    language reaches ``least_score`` of the whole.
+    Rejected are texts that are null or without a letter, and texts of which the known
+    languages together hold less than ``least_known``. A text in several of them stays.
     """
-    judged = identify_languages(set_aside(docs, *JUDGED), learn_languages(docs.where(~held_out())))
-    return own_columns(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)), docs)
+    judged = identify_languages(set_aside(docs, *JUDGED), learn_languages(docs.where(~held_out())), least_known)
+    return own_columns(judged.where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,25 @@ def test_rejected_languages_leave_an_empty_table_empty(spark):
     assert keep_identified(empty).columns == empty.columns and keep_identified(empty).count() == 0
 
 
+def test_only_texts_outside_all_known_languages_are_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    docs = docs.select("doc_id", "text", "lang")
+    draw = random.Random(3)
+    parts = [
+        docs.where((F.col("lang") == lang) & (F.length("text") > 900)).orderBy("doc_id").first()["text"][:900]
+        for lang in ("de", "en", "es")
+    ]
+    # The last text is made up of random letters for the test.
+    texts = [
+        " ".join(parts),
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。",
+        " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(100)),
+    ]
+    more = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(texts)], docs.schema)
+    assert [r["doc_id"] for r in keep_identified(docs.union(more)).where("doc_id < 0").collect()] == [-1]
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(4)
     sizes = {"a": 300, "b": 40, "c": 200, "ü": 30, None: 100}
