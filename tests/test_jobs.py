@@ -73,8 +73,12 @@ def test_quality_report_strict_mode_raises_on_dirty_data(spark):
         quality.data_quality_report(spark, data_dir("odd"), strict=True)
 
 
-def test_row_count_check_finds_a_truncated_table(spark, tables):
-    held = spark.read.parquet(os.path.join(tables, "rating_log.parquet")).count()
+def test_row_count_check_finds_a_truncated_table(spark, tables, tmp_path):
+    log = spark.read.parquet(os.path.join(tables, "rating_log.parquet"))
+    held = log.count()
+    log.limit(held - 3).write.parquet(str(tmp_path / "rating_log.parquet"))
+    short = quality.check_row_count(spark, str(tmp_path), {"rating_log": held}).first()
+    assert not short["passed"] and short["n_violations"] == 3
     assert quality.check_row_count(spark, tables, {"rating_log": held}).first()["passed"]
     wrong = quality.check_row_count(spark, tables, {"rating_log": 1}).first()
     assert not wrong["passed"] and wrong["n_violations"] == wrong["n_rows"] - 1
