@@ -191,8 +191,11 @@ def keep_identified(docs: DataFrame, least_known: float = LEAST_KNOWN) -> DataFr
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted language of every document; ``held_out`` marks those the model did not learn from."""
+    """The learned language nearest to every document; ``held_out`` marks those the model did not learn from.
+
+    Only texts that are null or without a letter get ``und``.
+    """
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text", "lang")
     model = learn_languages(docs.where(~held_out()))
-    judged = identify_languages(docs.select("doc_id", "text"), model)
+    judged = identify_languages(docs.select("doc_id", "text"), model, least_known=0)
     return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -27,20 +27,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.tables import read_corpus
+from ratewise.llm.tables import own_columns, read_corpus, set_aside
 from ratewise.llm.text_arrays import SPACED_WORDS, mix64, row_blocks, window_hashes, words_of
 from ratewise.sources.sinks import stage
 
 #: Sizes within a band differ by at most this factor.
-BAND_RATIO = 1.4
+BAND_RATIO = 1.2
 #: Up to this many differing shingles, unions of parts are enumerated.
 ENUMERATED = 3
-#: Parts with fewer shingles say little and are left out where the rest suffices.
-TELLING_SHINGLES = 2
 SKETCH_WORDS = 64
 FOLDED_WORDS = 16
 #: Members of a group that are compared with one another at a time.
 TILE_SETS = 1500
+#: Row keys (8 bytes each) that are broadcast at most; more go through a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 @lru_cache(maxsize=100_000)
@@ -64,7 +64,7 @@ def _bands_of(size: int, percent: int) -> tuple[int, ...]:
 
 @lru_cache(maxsize=100_000)
 def _parts(band: int, percent: int) -> tuple[int, int, int]:
-    """Differences allowed in a band, parts of the domain, and how many parts may be too small to tell."""
+    """Differences allowed in a band, parts of the domain, and how many of them a set may leave out."""
     low, high = _band(band)
     allowed = 2 * high * (100 - percent) // (100 + percent)
     if allowed <= ENUMERATED:
@@ -98,9 +98,9 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             hashes = hashes[np.array(unions)].sum(axis=1, dtype=np.uint64)
             telling = np.ones(len(unions), bool)
         else:
-            telling = counts >= TELLING_SHINGLES
-            # With more small parts than spared ones, a linked set may agree on small parts alone.
-            telling |= np.count_nonzero(~telling) > spare
+            # Linked sets agree on more than ``spare`` parts, so on one that is among the fuller parts of both.
+            # Small parts, which unrelated sets share by chance, are left out.
+            telling = counts >= np.partition(counts, spare)[spare]
         slot = np.arange(len(hashes), dtype=np.uint64) + np.uint64(band << 32)
         found.append(mix64(hashes + mix64(slot))[telling])
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -139,10 +139,12 @@ def _documents_scan(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         block.column("doc_id"),
+                        block.column("row_key"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                        pa.array([_sketch(s) if len(s) else None for s in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_id"],
+                    names=["doc_id", "row_key", "n_shingles", "set_id", "sketch"],
                 )
 
     return scan
@@ -217,13 +219,8 @@ def _set_scan(length: int):
             for block in row_blocks(batch, "text"):
                 sets = [s for s in _shingle_sets(block.column("text"), length) if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([_set_id(s) for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([_sketch(s) for s in sets], pa.binary()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
-                    ],
-                    names=["set_id", "size", "sketch", "shingles"],
+                    [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    names=["set_id", "shingles"],
                 )
 
     return scan
@@ -247,10 +244,21 @@ def _linked(percent: int):
     return verify
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
+def _among(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined to the distinct ``row_key`` values in ``keys``; up to ``BROADCAST_KEYS`` of them are broadcast."""
+    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return docs.join(F.broadcast(keys) if few else keys, "row_key", how)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough; only their texts are read again."""
+    pairs = stage(pairs, "pairs")
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    keys = stage(sets.join(ends, "set_id").select("row_key"), "keys")
+    full = _among(docs, keys, "left_semi").select("text").mapInArrow(_set_scan(length), "set_id long, shingles binary")
+    full = stage(full.dropDuplicates(["set_id"]), "shingles")
+    left = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
+    right = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     rows = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
     return rows.mapInArrow(_linked(percent), "a long, b long")
 
@@ -386,70 +394,88 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stage(known.union(new), "groups")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents connected by links of at least ``percent`` % shingle similarity.
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, the same for rows with equal ``doc_id`` and ``text`` only."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text", F.col("text").isNull()))
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
-    row per input row: ``doc_id``, ``n_shingles`` (size of its set of distinct
-    ``shingle_words``-word shingles) and ``component_id`` (the smallest
-    ``doc_id`` in its group). Words are separated by ASCII white space and A-Z
-    are lower-cased; a text with fewer words is one shingle. A null or wordless
-    text has no shingles and is its own group. Repeated rows and rows that share
-    a ``doc_id`` are judged by their texts. No link between different sets is
-    missed. Shingles and whole sets are compared by 64-bit hashes.
+
+def _labelled_rows(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, row_key, n_shingles, root``; linked rows share a ``root``.
+
+    ``root`` is null for texts without words.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stage(docs.mapInArrow(_documents_scan(shingle_words), "doc_id long, n_shingles long, set_id long"), "sets")
+    docs = _with_row_key(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    rows = docs.mapInArrow(
+        _documents_scan(length), "doc_id long, row_key long, n_shingles long, set_id long, sketch binary"
+    )
+    rows = stage(rows, "sets")
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.select("text").mapInArrow(
-        _signature_scan(shingle_words, percent, 2 * parts), "bucket int, keys binary, owners binary"
+        _signature_scan(length, percent, 2 * parts), "bucket int, keys binary, owners binary"
     )
     shared = packed.repartition(parts, "bucket").sortWithinPartitions("bucket")
     shared = stage(shared.mapInArrow(_shared_signatures, "signature long, set_id long, first long"), "signatures")
 
-    wanted = shared.select("set_id").distinct()
-    holders = rows.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(holders.select("doc_id").distinct(), "doc_id").select("text")
-    sets = texts.mapInArrow(_set_scan(shingle_words), "set_id long, size long, sketch binary, shingles binary")
-    sets = stage(sets.dropDuplicates(["set_id"]), "shingles")
+    sets = rows.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id")
+    sets = sets.agg(F.min("n_shingles").alias("size"), F.min("sketch").alias("sketch"), F.min("row_key").alias("row_key"))
+    sets = stage(sets, "sketches")
 
-    links = stage(_verified(_near_first(shared, sets, percent), sets, percent), "links")
+    links = stage(_verified(_near_first(shared, sets, percent), sets, docs, length, percent), "links")
     groups = stage(connected_components(links), "groups")
 
     # What is left: sets that share a signature but are not connected yet.
     # Sets that share a signature share its first member too, and a pair has fewer of those in common.
     blocks = stage(shared.select(F.col("first").alias("block"), "set_id").distinct(), "blocks")
     pairs = stage(_apart(blocks, groups, sets, percent, shortest=True), "pairs")
-    links = stage(_verified(pairs.select("a", "b").distinct(), sets, percent), "links")
+    links = stage(_verified(pairs.select("a", "b").distinct(), sets, docs, length, percent), "links")
     groups = _joined(groups, links)
     # Without a failed pair, all look-alikes of a block are connected by now.
-    failed = pairs.join(links, ["a", "b"], "left_anti").select("block").distinct()
-    pairs = _apart(blocks.join(failed, "block"), groups, sets, percent, shortest=False)
-    groups = _joined(groups, _verified(pairs.select("a", "b").distinct(), sets, percent))
-
-    lowest = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("low"))
-    lowest = lowest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    lowest = lowest.withColumn("root", F.coalesce("root", "set_id"))
-    roots = lowest.groupBy("root").agg(F.min("low").alias("component_id"))
-    labels = lowest.join(roots, "root").select("set_id", "component_id")
-    return rows.join(labels, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    failed = stage(pairs.join(links, ["a", "b"], "left_anti").select("block").distinct(), "failed")
+    if not failed.isEmpty():
+        pairs = _apart(blocks.join(failed, "block"), groups, sets, percent, shortest=False)
+        groups = _joined(groups, _verified(pairs.select("a", "b").distinct(), sets, docs, length, percent))
+    labelled = rows.drop("sketch").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return labelled.select("doc_id", "row_key", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents connected by links of at least ``percent`` % shingle similarity.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
+    row per input row: ``doc_id``, ``n_shingles`` (size of its set of distinct
+    ``shingle_words``-word shingles) and ``component_id`` (the smallest
+    ``doc_id`` in its group). Words are separated by ASCII white space and A-Z
+    are lower-cased; a text with fewer words is one shingle. A null or wordless
+    text has no shingles and is its own group. Repeated rows and rows that share
+    a ``doc_id`` are judged by their texts. No link between different sets is
+    missed. Shingles and whole sets are compared by 64-bit hashes.
+    """
+    rows = _labelled_rows(docs, shingle_words, percent)
+    lowest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(lowest, "root", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Columns are those of ``docs``. Documents without words are not copies of
-    one another and all stay, as do texts without a ``doc_id``. Of several rows
-    with the surviving ``doc_id``, one stays for each different text.
+    Columns are those of ``docs``. Rows are judged one by one: where different
+    texts share a ``doc_id``, each goes only if it is a copy itself, and a row
+    without a ``doc_id`` stays if its group has no other. Documents without words
+    are not copies of one another and all stay. Rows with equal ``doc_id`` and
+    ``text`` count as one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    rows = stage(_labelled_rows(docs, shingle_words, percent), "labelled")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))
+    first = rows.where("root is not null").groupBy("root").agg(F.min_by("row_key", order).alias("first"))
+    dropped = stage(rows.join(first, "root").where("row_key <> first").select("row_key").distinct(), "dropped")
+    again = stage(rows.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated")
+    kept = _among(_with_row_key(set_aside(docs, "row_key")), dropped, "left_anti")
+    repeated = _among(kept, again, "left_semi").dropDuplicates(["row_key"])
+    return own_columns(_among(kept, again, "left_anti").unionByName(repeated), docs)
 
 
 def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

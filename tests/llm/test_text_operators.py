@@ -111,13 +111,39 @@ def test_look_alikes_in_many_tiles_equal_brute_force(spark, monkeypatch):
     assert rows_of(near_duplicate_groups(spark.createDataFrame(rows, DOCS), 5, 80)) == brute_groups(rows, 5, 80)
 
 
-def test_one_document_of_each_group_stays(spark, odd_texts):
-    kept = keep_one_of_each_group(spark.createDataFrame(odd_texts, DOCS))
-    lowest = {i for i, _, low in brute_groups(odd_texts, 5, 80) if i is None or low == i}
-    assert {r["doc_id"] for r in kept.collect()} == lowest
+def test_one_row_of_each_group_stays(spark, odd_texts):
+    """Rows are judged one by one: clashing and missing ids lose no text of their own."""
+    docs = odd_texts + [(1, odd_texts[0][1]), (1, "a text that only its id shares with others"), (None, "no id and no copy")]
+    place = list(range(len(docs)))
+    groups = brute_groups([(i, t) for i, (_, t) in zip(place, docs)], 5, 80)
+    group = {i: low for i, _, low in groups}
+    best: dict[int, tuple] = {}
+    for i in place:
+        best[group[i]] = min(best.get(group[i], (True, 0)), (docs[i][0] is None, docs[i][0] or 0))
+    wordless = {i for i, size, _ in groups if not size}
+    expected = {(group[i], docs[i][0]) for i in place if i not in wordless and (docs[i][0] is None, docs[i][0] or 0) == best[group[i]]}
+    expected |= {(group[i], docs[i][0]) for i in wordless}
+    kept = keep_one_of_each_group(spark.createDataFrame(docs, DOCS).withColumn("row_key", F.lit("own")))
+    assert kept.columns == ["doc_id", "text", "row_key"]
+    first = {}
+    for i, (doc_id, text) in reversed(list(enumerate(docs))):
+        first[(doc_id, text)] = i
+    assert sorted((group[first[tuple(r)[:2]]], r["doc_id"]) for r in kept.where("doc_id is not null").collect()) == sorted(
+        x for x in expected if x[1] is not None
+    )
+    texts = {r["text"] for r in kept.collect()}
+    assert {"a text that only its id shares with others", "another text under the first id", "no id and no copy"} <= texts
     assert keep_one_of_each_group(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_unrelated_texts_rarely_share_a_signature():
+    """Candidates of unrelated sets must not grow with the square of their number."""
+    draw, holders = np.random.default_rng(3), Counter()
+    for size in draw.integers(20, 900, 3000):
+        holders.update(set(shingle_join.signatures(draw.integers(1, 2**63, size, dtype=np.uint64), 80).tolist()))
+    assert sum(n * (n - 1) // 2 for n in holders.values()) < 3000
+
+
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -154,12 +180,13 @@ def test_only_benchmark_spans_are_cut(spark):
     assert rows_of(found) == [(1, "É before, . After"), (2, None)]
 
 
-@pytest.mark.parametrize("length", [3, 20, 100])
+@pytest.mark.parametrize("length", [3, 20, 100, 400])
 def test_repeated_text_equals_brute_force(spark, length):
     draw = random.Random(length)
-    base = ["".join(draw.choice("ab") for _ in range(300)) for _ in range(4)]
+    long = max(300, 3 * length)
+    base = ["".join(draw.choice("ab") for _ in range(long)) for _ in range(4)]
     texts = [None, "", "a" * 250, "é€" * 90, "é€" * 90]
-    texts += [draw.choice(base)[draw.randint(0, 100) : draw.randint(100, 300)] + str(i) * 30 for i in range(60)]
+    texts += [draw.choice(base)[draw.randint(0, long // 3) : draw.randint(long // 3, long)] + str(i) * 30 for i in range(60)]
     rows = [(i, t) for i, t in enumerate(texts)]
     rows += rows[-2:]
     data = [(t or "").encode() for _, t in rows]
