@@ -39,6 +39,8 @@ SKETCH_WORDS = 64
 FOLDED_WORDS = 16
 #: Members of a group that are compared with one another at a time.
 TILE_SETS = 1500
+#: Members of a tile that are compared with all others at once; bounds a task's memory.
+COMPARED_SETS = 16
 #: Row keys (8 bytes each) that are broadcast at most; more go through a shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -229,10 +231,10 @@ def _set_scan(length: int):
 def _linked(percent: int):
     def verify(batches):
         for batch in batches:
-            a, b, left, right = (batch.column(i).to_pylist() for i in range(4))
+            a, b = (batch.column(i).to_pylist() for i in range(2))
             kept = []
-            for i, (x, y) in enumerate(zip(left, right)):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for i, sets in enumerate(zip(batch.column(2), batch.column(3))):
+                x, y = (np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in sets)
                 place = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 common = int(np.count_nonzero(y[place] == x))
                 if 100 * common >= percent * (len(x) + len(y) - common):
@@ -298,8 +300,8 @@ def _near_pairs(percent: int, shortest: bool):
         most = (sizes * (100 - percent) / (100 + percent)).astype(np.float32)
         left, right = np.flatnonzero(halves == halves.min()), np.flatnonzero(halves == halves.max())
         short_right, found = short[:, right].copy(), []
-        for start in range(0, len(left), 64):
-            part = left[start : start + 64]
+        for start in range(0, len(left), COMPARED_SETS):
+            part = left[start : start + COMPARED_SETS]
             bits = np.zeros((len(part), len(right)), np.uint16)
             for mine, others in zip(short[:, part], short_right):
                 bits += np.bitwise_count(mine[:, None] ^ others[None, :])
