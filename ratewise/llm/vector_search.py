@@ -38,7 +38,7 @@ def integer_vectors(vectors: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long").alias("vec_id"), parts.alias("parts"))
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def vector_matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows of ``width`` numbers; a shorter vector ends in zeros."""
     lengths = column.value_lengths().to_numpy()
     values = column.flatten().to_numpy()
@@ -65,7 +65,7 @@ class _Scorer:
             for start in range(0, batch.num_rows, step):
                 part = batch.slice(start, step)
                 ids = part.column("vec_id").to_numpy()
-                found = queries @ _matrix(part.column("parts"), self.vectors.shape[1]).astype(self.kind).T
+                found = queries @ vector_matrix(part.column("parts"), self.vectors.shape[1]).astype(self.kind).T
                 yield ids, found.astype(np.int64), self.ids[:, None] != ids[None, :]
 
 
