@@ -96,7 +96,7 @@ class WordTokenizer:
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
-def _tokenizer(definition: str) -> WordTokenizer:
+def worker_tokenizer(definition: str) -> WordTokenizer:
     """This worker's tokenizer; kept between tasks so that known words stay known."""
     key = zlib.crc32(definition.encode())
     if key not in _tokenizers:
@@ -118,7 +118,7 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
         definition = spark.sparkContext.broadcast(f.read())
 
     def encode(batches):
-        tokenizer, shard, start, number = _tokenizer(definition.value), TaskContext.get().partitionId(), 0, 0
+        tokenizer, shard, start, number = worker_tokenizer(definition.value), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for block in row_blocks(batch, "text", TOKENIZED_BYTES):
                 ids, counts = tokenizer.encode(block.column("text"))
