@@ -26,8 +26,8 @@ from ratewise.llm.word_packing import Packed, pack, unpack
 from ratewise.sources.sinks import scratch_dir
 
 END_ID = 2
-#: Distinct words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 250_000
+#: Distinct words whose ids a worker remembers; beyond that it forgets those it has met only once.
+CACHED_WORDS = 600_000
 TOKENIZED_BYTES = 8_000_000
 #: A letter and a mark after it never share a token, so "end." can be looked up as "end" and ".".
 LETTER_THEN_MARK = r"(\pL)([.,;:!?\"()#$%&*])"
@@ -54,12 +54,20 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        """Keep the words met more than once since the last time, or none if those are too many."""
+        often = self.uses > 1
+        often &= np.count_nonzero(often) < CACHED_WORDS // 2
+        lengths = np.diff(self.ends)
+        self.known = {word: slot for slot, word in enumerate(w for w, kept in zip(self.known, often.tolist()) if kept)}
+        self.ids = self.ids[np.repeat(often, lengths)]
+        self.ends = np.concatenate(([0], np.cumsum(lengths[often])))
+        self.uses = np.zeros(len(self.known), np.int32)
 
     def _learn(self, words: list[str]) -> None:
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -68,6 +76,7 @@ class WordTokenizer:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
         self.ids = np.concatenate((self.ids, flat))
+        self.uses = np.concatenate((self.uses, np.zeros(len(words), np.int32)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and how many each text has."""
@@ -85,6 +94,7 @@ class WordTokenizer:
         if new:
             self._learn(new)
         slots = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
+        self.uses[slots] += 1
         slots = slots[words.indices.to_numpy()]
         lengths = self.ends[slots + 1] - self.ends[slots]
         before = np.concatenate(([0], np.cumsum(lengths)))
