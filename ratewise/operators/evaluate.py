@@ -15,7 +15,7 @@ from ratewise.operators.model import RatingModel
 from ratewise.operators.predict import METHODS, Predictor, predict, predict_all
 
 
-def _stack(columns: list[str], labels: list[str], value_names: list[str], label_name: str) -> str:
+def stack_expression(columns: list[str], labels: list[str], value_names: list[str], label_name: str) -> str:
     """A ``stack`` expression turning per-label column groups into rows.
 
     ``columns`` holds ``len(value_names)`` columns per label, label by label.
@@ -38,7 +38,7 @@ def mae_by_method(model: RatingModel, test: DataFrame) -> DataFrame:
         aggs += [F.avg(err).alias(f"mae_{m}"), F.count(err).alias(f"n_{m}")]
         cols += [f"mae_{m}", f"n_{m}"]
     wide = scored.agg(*aggs)
-    return wide.selectExpr(_stack(cols, list(METHODS), ["mae", "n_scored"], "method"))
+    return wide.selectExpr(stack_expression(cols, list(METHODS), ["mae", "n_scored"], "method"))
 
 
 def mae_of_predictor(predictor: Predictor, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def mae_by_cold_start_case(model: RatingModel, test: DataFrame) -> DataFrame:
         cols += [f"n_{m}", f"mae_{m}"]
     wide = scored.groupBy(case.alias("case")).agg(*aggs)
     return wide.selectExpr(
-        "case", "n_rows", _stack(cols, list(METHODS), ["n_scored", "mae"], "method")
+        "case", "n_rows", stack_expression(cols, list(METHODS), ["n_scored", "mae"], "method")
     ).select("case", "method", "n_rows", "n_scored", "mae")
 
 
@@ -123,7 +123,7 @@ def mae_by_user_activity(model: RatingModel, test: DataFrame) -> DataFrame:
         cols += [f"n_{m}", f"mae_{m}"]
     wide = scored.groupBy(activity_bucket(F.col("_user_ratings")).alias("activity")).agg(*aggs)
     return wide.selectExpr(
-        "activity", "n_rows", _stack(cols, list(METHODS), ["n_scored", "mae"], "method")
+        "activity", "n_rows", stack_expression(cols, list(METHODS), ["n_scored", "mae"], "method")
     ).select("activity", "method", "n_rows", "n_scored", "mae")
 
 
@@ -150,4 +150,4 @@ def prediction_checksum(model: RatingModel, pairs: DataFrame) -> DataFrame:
         aggs += [F.count(p).alias(f"n_{m}"), F.sum(p).alias(f"s_{m}")]
         cols += [f"n_{m}", f"s_{m}"]
     wide = scored.agg(*aggs)
-    return wide.selectExpr(_stack(cols, methods, ["n_predictions", "prediction_sum"], "method"))
+    return wide.selectExpr(stack_expression(cols, methods, ["n_predictions", "prediction_sum"], "method"))

@@ -449,3 +449,14 @@ def recommend_for_users_by_method(
 def attach_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``title`` (NULL when the item has no listing) by a left join on ``item_id``."""
     return recommendations.join(titles, "item_id", "left")
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the ranked lists ``old`` into ``new``: ``user_id, item_id, old_rank, new_rank``.
+
+    One row per item whose rank in the user's list differs; a rank is NULL where the item is not in that list.
+    """
+    before = old.select("user_id", "item_id", F.col("rank").alias("old_rank"))
+    after = new.select("user_id", "item_id", F.col("rank").alias("new_rank"))
+    both = before.join(after, ["user_id", "item_id"], "full_outer")
+    return both.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))

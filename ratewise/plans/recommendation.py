@@ -5,6 +5,8 @@ The service's shared guest account (user 100) is the default single user.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from ratewise.operators.model import fit
 from ratewise.operators.recommend import (
     RANKED_METHODS,
     attach_titles,
+    list_changes,
     recommend_for_user,
     recommend_for_users,
     recommend_for_users_by_method,
@@ -20,8 +23,8 @@ from ratewise.operators.recommend import (
 from ratewise.plans.common import heldout, merged_with_sheets, training
 from ratewise.sources.catalog import title_lookup
 from ratewise.sources.sheets import sheet_owners, sheet_ratings
-from ratewise.sources.sinks import write_report_json, write_table
-from ratewise.sources.tables import read_table
+from ratewise.sources.sinks import hadoop_fs, stage, write_report_json, write_table
+from ratewise.sources.tables import read_table, usable_ratings
 
 GUEST_USER = 100
 TOP_N = 5
@@ -189,3 +192,49 @@ def heldout_hit_rate(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> Da
         .agg(F.count(F.lit(1)).alias("n_liked"), F.count("_hit").alias("n_hits"))
         .select("method", "n_liked", "n_hits", (F.col("n_hits") / F.col("n_liked")).alias("hit_rate"))
     )
+
+
+# Lists before this moment are compared with those after it.
+LAST_REFRESH = datetime.datetime(2026, 11, 1, tzinfo=datetime.timezone.utc)
+
+
+def _lists_of(log: DataFrame, n: int) -> DataFrame:
+    train = usable_ratings(log)
+    model = fit(train)
+    return recommend_for_users(model, train, model.users.select("user_id"), n, "baseline")
+
+
+def recommendation_changes(
+    spark: SparkSession, tables_dir: str, cutoff: datetime.datetime = LAST_REFRESH, n: int = TOP_N
+) -> DataFrame:
+    """How every user's top ``n`` changed through the ratings loaded at or after ``cutoff``."""
+    log = read_table(spark, tables_dir, "rating_log")
+    return list_changes(_lists_of(log.where(F.col("loaded_at") < F.lit(cutoff)), n), _lists_of(log, n))
+
+
+RANKED_LIST = "array<struct<rank: int, item_id: long, prediction: double>>"
+STORED_LISTS = f"user_id long, list {RANKED_LIST}, refresh long"
+
+
+def read_lists(spark: SparkSession, lists_path: str) -> DataFrame:
+    """Every user's current list from the table that :func:`run_refresh_lists` keeps: ``user_id, rank, item_id, prediction``."""
+    newest = spark.read.schema(STORED_LISTS).parquet(lists_path).groupBy("user_id").agg(F.max_by("list", "refresh").alias("list"))
+    return newest.select("user_id", F.inline("list"))
+
+
+def run_refresh_lists(spark: SparkSession, tables_dir: str, lists_path: str, refresh: int, n: int = TOP_N) -> DataFrame:
+    """Publish the lists that changed since the last refresh and return the changes.
+
+    The table at ``lists_path`` has one partition per refresh, with the whole new list of each changed user and no others; a
+    user's newest list is the current one. ``refresh`` numbers the refreshes upwards. One that is run again replaces its own partition.
+    """
+    new = stage(_lists_of(read_table(spark, tables_dir, "rating_log"), n), "new-lists")
+    _, fs, folder = hadoop_fs(spark, lists_path)
+    stored = spark.read.schema(STORED_LISTS).parquet(lists_path) if fs.exists(folder) else spark.createDataFrame([], STORED_LISTS)
+    earlier = stored.where(F.col("refresh") < refresh).groupBy("user_id").agg(F.max_by("list", "refresh").alias("list"))
+    changes = stage(list_changes(earlier.select("user_id", F.inline("list")), new), "list-changes")
+    lists = new.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "prediction"))).alias("list"))
+    changed = changes.select("user_id").distinct().join(lists, "user_id", "left")
+    changed = changed.withColumn("list", F.coalesce("list", F.expr(f"cast(array() as {RANKED_LIST})")))
+    changed.write.mode("overwrite").parquet(f"{lists_path}/refresh={refresh}")
+    return changes

@@ -592,3 +592,113 @@ FROM liked CROSS JOIN methods m
 LEFT JOIN top ON top.method = m.method AND top.user_id = liked.user_id AND top.item_id = liked.item_id
 GROUP BY m.method
 """
+
+# --- taste and validation ------------------------------------------------------------------
+
+# Tastes ``w``, and each item's ten most similar items ``sim``, over all pairs that share a user.
+SIMILARITY_CTES = MODEL_CTES + """,
+w AS (SELECT user_id, item_id, ROUND(AVG(deviation), 9) AS taste FROM d WHERE deviation IS NOT NULL GROUP BY ALL),
+sq AS (SELECT item_id, SUM(taste * taste) AS square FROM w GROUP BY item_id),
+pr AS (
+  SELECT a.item_id, b.item_id AS other, SUM(a.taste * b.taste) AS dot, COUNT(*) AS n_common
+  FROM w a JOIN w b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL HAVING COUNT(*) >= 5
+),
+al AS (
+  SELECT pr.item_id, other, dot / SQRT(a.square * b.square) AS similarity, n_common
+  FROM pr JOIN sq a ON a.item_id = pr.item_id JOIN sq b ON b.item_id = other WHERE a.square * b.square > 0
+),
+sim AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY ROUND(similarity, 9) DESC, other) AS INTEGER) AS rank FROM al
+)
+"""
+
+SIMILAR_ITEMS_SQL = _with(
+    SIMILARITY_CTES, "SELECT item_id, rank, other AS similar_item_id, similarity, n_common FROM sim WHERE rank <= 10"
+)
+
+PERSONAL_RECOMMENDATIONS_SQL = _with(
+    SIMILARITY_CTES,
+    """, sh AS (
+  SELECT w.user_id, sim.other AS item_id, w.item_id AS because, similarity * taste AS part
+  FROM w JOIN sim ON sim.item_id = w.item_id AND rank <= 10
+),
+sc AS (
+  SELECT user_id, item_id, ROUND(SUM(part), 9) AS score, FIRST(because ORDER BY ROUND(part, 9) DESC, because) AS because_item_id
+  FROM sh GROUP BY ALL
+),
+rk AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank
+  FROM sc WHERE score > 0 AND NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = sc.user_id AND t.item_id = sc.item_id)
+)
+SELECT user_id, rank, item_id, score, because_item_id FROM rk WHERE rank <= 10""",
+)
+
+
+def splits_sql(grouped: str, in_train: str, select: str) -> str:
+    """Fit and score each group of ``grouped(user_id, item_id, rating, grp)`` on its own.
+
+    ``in_train`` says which rows ``s`` train the model that predicts group ``f.grp``.
+    """
+    errors = ", ".join(
+        f"('{m}', ABS({p} - rating))"
+        for m, p in {
+            "global": "g", "user_mean": "COALESCE(m, g)", "item_mean": "COALESCE(im, g)",
+            "baseline": f"CASE WHEN m IS NOT NULL THEN COALESCE({baseline_sql('m', 'dv')}, g) END",
+            "penalized": f"CASE WHEN m IS NOT NULL THEN COALESCE({baseline_sql('m', 'dv')} - penalty, g) END",
+        }.items()
+    )
+    return f"""WITH s AS ({grouped}),
+x AS (SELECT f.grp AS split, s.user_id, s.item_id, s.rating FROM (SELECT DISTINCT grp FROM s) f JOIN s ON {in_train}),
+g AS (SELECT split, AVG(rating) AS g, COUNT(*) AS n_train FROM x GROUP BY split),
+u AS (SELECT split, user_id, AVG(rating) AS m FROM x GROUP BY ALL),
+dv AS (
+  SELECT x.*, (rating - m) / NULLIF(CASE WHEN rating > m THEN 5 - m WHEN rating < m THEN m - 1 ELSE 1 END, 0) AS dev
+  FROM x JOIN u USING (split, user_id)
+),
+i AS (SELECT split, item_id, COUNT(*) AS n, AVG(rating) AS im, AVG(dev) AS dv FROM dv GROUP BY ALL),
+b AS (SELECT split, MIN(n) AS lo, MAX(n) AS hi FROM i GROUP BY split),
+p AS (SELECT i.*, 0.2 / (1 + EXP(10 * COALESCE((n - lo) / CAST(NULLIF(hi - lo, 0) AS DOUBLE), 0) - 1)) AS penalty FROM i JOIN b USING (split)),
+e AS (
+  SELECT s.grp, rating, g.g, n_train, m, im, dv, penalty
+  FROM s LEFT JOIN g ON g.split = grp LEFT JOIN u ON u.split = grp AND u.user_id = s.user_id
+         LEFT JOIN p ON p.split = grp AND p.item_id = s.item_id
+),
+r AS (
+  SELECT grp, COALESCE(n_train, 0) AS n_train, v.method, v.error
+  FROM e, LATERAL (VALUES {errors}) AS v(method, error)
+)
+{select}"""
+
+
+CROSS_VALIDATION_REPORT_SQL = splits_sql(
+    USABLE_LOG.replace("rating FROM", "rating, CAST(((user_id % 5 + item_id % 5) % 5 + 5) % 5 AS INTEGER) AS grp FROM"),
+    "s.grp <> f.grp",
+    "SELECT grp AS fold, method, COUNT(*) AS n_rows, COUNT(error) AS n_scored, AVG(error) AS mae FROM r GROUP BY ALL",
+)
+
+BACKTEST_BY_YEAR_SQL = splits_sql(
+    USABLE_LOG.replace("rating FROM", "rating, CAST(YEAR(rated_at) AS INTEGER) AS grp FROM") + " AND rated_at IS NOT NULL",
+    "s.grp < f.grp",
+    """SELECT grp AS year, method, n_train, COUNT(*) AS n_rows, COUNT(error) AS n_scored, AVG(error) AS mae
+FROM r WHERE n_train > 0 GROUP BY ALL""",
+)
+
+POINT_IN_TIME_PREDICTIONS_SQL = """
+WITH h AS (SELECT *, ROW_NUMBER() OVER () AS place FROM heldout_ratings),
+t AS (SELECT * FROM rating_log WHERE item_id IS NOT NULL AND rating IS NOT NULL),
+k AS (
+  SELECT place, COUNT(*) FILTER (t.user_id = h.user_id) AS n_user, COUNT(*) FILTER (t.item_id = h.item_id) AS n_item,
+         AVG(t.rating) AS g, AVG(t.rating) FILTER (t.user_id = h.user_id) AS u, AVG(t.rating) FILTER (t.item_id = h.item_id) AS i
+  FROM h JOIN t ON t.loaded_at < h.rated_at GROUP BY place
+)
+SELECT user_id, item_id, rating, rated_at, COALESCE(n_user, 0) AS n_user, COALESCE(n_item, 0) AS n_item,
+       g AS global_prediction, COALESCE(u, g) AS user_prediction, COALESCE(i, g) AS item_prediction
+FROM h LEFT JOIN k USING (place)
+"""
+
+STREAMING_WEEKLY_ITEM_RATINGS_SQL = """
+SELECT CAST(DATE_TRUNC('week', rated_at) AS DATE) AS week_start, item_id,
+       COUNT(*) FILTER (NOT COALESCE(loaded_at >= DATE_TRUNC('week', rated_at) + INTERVAL 14 DAY, FALSE)) AS n_on_time,
+       COUNT(*) FILTER (loaded_at >= DATE_TRUNC('week', rated_at) + INTERVAL 14 DAY) AS n_late, AVG(rating) AS avg_rating
+FROM rating_log WHERE item_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL
+"""

@@ -80,3 +80,10 @@ def streaming_heldout_scoring(spark: SparkSession, tables_dir: str) -> DataFrame
     source = jobs.stream_table(spark, tables_dir, "heldout_ratings")
     jobs.run_to_completion(jobs.score_heldout_stream(source, load_model(spark, model_dir), paths))
     return jobs.read_batches(spark, f"{paths.output}/scored", SCORED_SCHEMA)
+
+
+def streaming_weekly_item_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's ratings per week, on time and late, counted from the rating stream."""
+    paths = _paths(spark, "weekly-ratings")
+    jobs.run_to_completion(jobs.count_weeks(jobs.stream_table(spark, tables_dir, "rating_log"), paths))
+    return jobs.weekly_ratings(spark, paths)

@@ -77,7 +77,7 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
     partition its offset, so numbering stays distributed and JVM-side.
     """
     schema = T.StructType([T.StructField("value", T.StringType())])
-    text = spark.read.schema(schema).text(path)
+    text = spark.read.schema(schema).option("lineSep", "\n").text(path)
     tagged = text.select(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -116,3 +116,31 @@ def load_rating_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:
                 f"line {row['line_no']} does not parse ({row['reason']}): {row['line']!r}"
             )
     return parse_rating_lines(lines)
+
+
+#: Last second of the year 9999, in seconds since 1970.
+LAST_SECOND = 253_402_300_799
+
+
+def with_rated_at(lines: DataFrame) -> DataFrame:
+    """:func:`classify_rating_lines` plus ``rated_at`` from the fourth field; NULL if that is no second up to the year 9999."""
+    fourth = as_whole_number(trim_control(F.try_element_at(F.split("line", "\t", -1), F.lit(4))))
+    seconds = F.when(fourth.between(0, LAST_SECOND), fourth)
+    return classify_rating_lines(lines).withColumn("rated_at", F.timestamp_seconds(seconds))
+
+
+def missing_ratings(lines: DataFrame, rating_log: DataFrame) -> DataFrame:
+    """Distinct ratings of the valid lines that the log lacks: ``user_id, item_id, rating, rated_at``.
+
+    Ratings are the same if all four are, NULL times included; the log's times are compared by whole seconds.
+    The lines are first matched against the log, so a small file is broadcast and the log not shuffled.
+    """
+    keys = ["user_id", "item_id", "rating", "rated_at"]
+    delivered = with_rated_at(lines).where("reason is null").select(*keys).distinct()
+    held = rating_log.withColumn("rated_at", F.timestamp_seconds(F.floor(F.unix_micros("rated_at") / F.lit(1_000_000))))
+
+    def same(left: DataFrame, right: DataFrame):
+        return [left["user_id"] == right["user_id"], left["item_id"] == right["item_id"], left["rating"] == right["rating"], left["rated_at"].eqNullSafe(right["rated_at"])]
+
+    known = held.select(*keys).join(delivered, same(held, delivered), "left_semi").distinct()
+    return delivered.join(known, same(delivered, known), "left_anti")

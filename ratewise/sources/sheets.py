@@ -14,9 +14,10 @@ returns and trailing spaces) before splitting, and each part is trimmed again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.scoring import SCALE_HIGH, SCALE_LOW
 from ratewise.functions.text import (
     as_decimal_number,
     as_whole_number,
@@ -99,3 +100,32 @@ def sheet_catalog(sheet_lines: DataFrame) -> DataFrame:
 def sheet_owners(sheet_lines: DataFrame) -> DataFrame:
     """Distinct sheet owners as ``user_id``."""
     return sheet_lines.select(F.col("owner_id").alias("user_id")).distinct()
+
+
+def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``owner_id, line`` of all sheets below ``folder``, one folder ``owner_id=<id>`` of text files per owner."""
+    text = spark.read.schema("value string").option("lineSep", "\n").text(folder)
+    return text.select(F.col("owner_id").cast("bigint").alias("owner_id"), F.col("value").alias("line"))
+
+
+def read_sheet_file(spark: SparkSession, path: str, owner_id: int) -> DataFrame:
+    """``owner_id, line`` of one owner's sheet in a text file."""
+    text = spark.read.schema("value string").option("lineSep", "\n").text(path)
+    return text.select(F.lit(owner_id).cast("bigint").alias("owner_id"), F.col("value").alias("line"))
+
+
+def sheet_acceptance(lines: DataFrame, least_items: int = 20) -> DataFrame:
+    """``owner_id, n_lines, n_rated, n_unrated, n_rejected, n_items, accepted`` for each sheet in ``owner_id, line``.
+
+    A sheet is accepted if it rates at least ``least_items`` different items within the rating scale.
+    """
+    parts, rating = split_sheet_lines(lines), F.col("parsed_rating")
+    rated = F.col("reason").isNull() & rating.isNotNull()
+    counted = parts.groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(rated).alias("n_rated"),
+        F.count_if(F.col("reason").isNull() & rating.isNull()).alias("n_unrated"),
+        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
+        F.count_distinct(F.when(rated & rating.between(SCALE_LOW, SCALE_HIGH), F.col("parsed_item_id"))).alias("n_items"),
+    )
+    return counted.withColumn("accepted", F.col("n_items") >= least_items)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ratewise.functions.scoring import utc_date
 from ratewise.operators.model import RatingModel
 from ratewise.operators.predict import attach_model, prediction_column
 from ratewise.sources.sinks import hadoop_fs, read_versioned, write_versioned
@@ -232,3 +233,44 @@ def running_error(spark: SparkSession, paths: StreamPaths) -> DataFrame:
         F.sum("n_rows").alias("n_scored"),
         F.try_divide(F.sum("error_sum"), F.sum("n_rows")).alias("mae"),
     )
+
+
+#: Days after a week's end at which it closes.
+CLOSING_DAYS = 7
+WEEK_PARTS = "week_start date, item_id long, n_on_time long, n_late long, rating_sum double, batch_id long"
+
+
+def count_weeks(source: DataFrame, paths: StreamPaths, closing_days: int = CLOSING_DAYS, available_now: bool = True) -> StreamingQuery:
+    """Count each item's ratings per week (from Monday, UTC) of ``rated_at``; rows loaded after the week has closed are late.
+
+    Each batch writes what it adds to any week, so a late row is added to its closed week like any other, whatever the order
+    of arrival, and the stream itself keeps no state, for open or closed weeks. The parts go to ``<output>/weeks``
+    and late rows also to ``<output>/late``. :func:`weekly_ratings` adds the parts up.
+    """
+    day = utc_date(F.col("rated_at"))
+    monday = F.date_sub(day, F.weekday(day)).alias("week_start")
+    closes = (F.unix_date("week_start") + 7 + closing_days).cast("bigint") * 86_400_000_000
+    rows = source.where(usable(source) & F.col("rated_at").isNotNull()).select("*", monday)
+    rows = rows.withColumn("late", F.unix_micros("loaded_at") >= closes)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        parts = batch.groupBy("week_start", "item_id").agg(
+            F.count_if(~F.col("late")).alias("n_on_time"), F.count_if("late").alias("n_late"), F.sum("rating").alias("rating_sum")
+        )
+        _write_batch(parts, f"{paths.output}/weeks", batch_id)
+        _write_batch(batch.where("late").drop("late"), f"{paths.output}/late", batch_id)
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def weekly_ratings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``week_start, item_id, n_on_time, n_late, avg_rating`` from all batches so far."""
+    parts = spark.read.schema(WEEK_PARTS).parquet(f"{paths.output}/weeks")
+    n_on_time, n_late = F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late")
+    summed = parts.groupBy("week_start", "item_id").agg(n_on_time, n_late, F.sum("rating_sum").alias("total"))
+    average = F.col("total") / (F.col("n_on_time") + F.col("n_late"))
+    return summed.select("week_start", "item_id", "n_on_time", "n_late", average.alias("avg_rating"))

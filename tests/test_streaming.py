@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.model import fit
 from ratewise.plans.common import training
-from ratewise.plans.streaming import SCORED_SCHEMA
+from ratewise.plans.streaming import SCORED_SCHEMA, streaming_weekly_item_ratings
 from ratewise.sources.tables import RATING_LOG_SCHEMA, read_table, usable
 from ratewise.streaming import jobs
 
@@ -153,3 +153,22 @@ def test_heldout_scoring_stream(spark, split_tables, tmp_path):
     running = jobs.running_error(spark, paths).first()
     assert running["n_scored"] == known.count()
     assert running["mae"] == pytest.approx(got.agg(F.avg("abs_error")).first()[0])
+
+
+def test_weeks_keep_late_rows_in_any_order_and_across_stops(spark, split_tables, tmp_path):
+    tables, log_parts, _ = split_tables
+    paths = jobs.StreamPaths(checkpoint=str(tmp_path / "c"), output=str(tmp_path / "o"))
+    start = lambda: jobs.run_to_completion(jobs.count_weeks(jobs.stream_table(spark, tables, "rating_log", 1), paths))
+    moves = _hold_back(log_parts[:2])  # the oldest loads arrive last, when their weeks have long closed
+    start()
+    _arrive(moves)
+    start()
+    once = spark_rows(jobs.weekly_ratings(spark, paths))
+    start()
+    assert_same_rows(spark_rows(jobs.weekly_ratings(spark, paths)), once)
+    source = data_dir("sf0.001")
+    assert_same_rows(once, spark_rows(streaming_weekly_item_ratings(spark, source)))
+    late = spark.read.parquet(f"{paths.output}/late")
+    assert late.count() == sum(r[3] for r in once) > 0
+    # The stream keeps its progress, but no running figures for any week.
+    assert not os.path.exists(f"{paths.checkpoint}/state")
