@@ -102,11 +102,12 @@ def test_rolling_audience_is_close_to_exact_counts(spark, tables):
 
 def test_a_new_day_leaves_other_summaries_as_they_are(spark, tmp_path):
     tables, stored = data_dir("sf0.001"), str(tmp_path / "days")
-    whole = audience.run_summarize_days(spark, tables, str(tmp_path / "whole"))
+    whole = audience.run_summarize_days(spark, tables, str(tmp_path / "whole"), 1)
     days = sorted(r["day"] for r in whole.select("day").collect())
-    audience.run_summarize_days(spark, tables, stored, last=days[-2])
-    before = {p.name: [f.name for f in p.glob("*.parquet")] for p in (tmp_path / "days").glob("day=*")}
-    table = audience.run_summarize_days(spark, tables, stored, first=days[-1])
-    after = {p.name: [f.name for f in p.glob("*.parquet")] for p in (tmp_path / "days").glob("day=*")}
-    assert len(after) == len(before) + 1 and before.items() <= after.items()
+    audience.run_summarize_days(spark, tables, stored, 1, last=days[-2])
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "days").rglob("*.parquet")}
+    table = audience.run_summarize_days(spark, tables, stored, 2, first=days[-1])
+    assert before.items() <= {p: p.stat().st_mtime_ns for p in (tmp_path / "days").rglob("*.parquet")}.items()
+    assert spark.read.parquet(f"{stored}/load=2").count() == 1
+    audience.run_summarize_days(spark, tables, stored, 3, first=days[-3])  # days given again count once
     assert_same_rows(spark_rows(table.select("day", "n_ratings")), spark_rows(whole.select("day", "n_ratings")))
