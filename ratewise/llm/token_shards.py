@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,7 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
         self.ids = np.concatenate((self.ids, flat))
@@ -90,10 +91,10 @@ class WordTokenizer:
         distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self._forget()
-        new = [w for w in distinct if w not in self.known]
+        new = list(set(distinct).difference(self.known))
         if new:
             self._learn(new)
-        slots = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
+        slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         self.uses[slots] += 1
         slots = slots[words.indices.to_numpy()]
         lengths = self.ends[slots + 1] - self.ends[slots]
