@@ -69,6 +69,8 @@ def row_blocks(batch: pa.RecordBatch, text: str, limit: int = BLOCK_BYTES) -> It
         end = min(max(end, start + 1), rows)
         yield batch.slice(start, end - start)
         start = end
+    # Arrow keeps freed memory for later use, which several workers on one machine cannot afford.
+    pa.default_memory_pool().release_unused()
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
