@@ -28,7 +28,7 @@ from ratewise.sources.sinks import scratch_dir
 
 END_ID = 2
 #: Distinct words whose ids a worker remembers; beyond that it forgets those it has met only once.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
 TOKENIZED_BYTES = 8_000_000
 #: A letter and a mark after it never share a token, so "end." can be looked up as "end" and ".".
 LETTER_THEN_MARK = r"(\pL)([.,;:!?\"()#$%&*])"
