@@ -78,14 +78,13 @@ def latest_rating_per_pair(rating_log: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge a further part of the log into the current ratings.
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """The current ratings of a log from those of its parts.
 
     Per pair the newest row by (has rated_at, rated_at, loaded_at, rating) stays
     and the event counts add up, so the parts of a log give the same table in
     any order and as one.
     """
-    rows = updates if stored is None else stored.unionByName(updates)
     order = F.struct(F.col("rated_at").isNotNull(), F.col("rated_at"), F.col("loaded_at"), F.col("rating"))
     winner = F.max_by(F.struct("rating", "rated_at", "loaded_at"), order)
     merged = rows.groupBy("user_id", "item_id").agg(winner.alias("w"), F.sum("n_events").alias("n_events"))

@@ -143,7 +143,11 @@ def fit(ratings: DataFrame) -> RatingModel:
     weights, neither of which needs the join, so the join runs once per
     query however many of the model tables the query reads.
     """
-    events = rating_events(ratings)
+    return fit_events(rating_events(ratings))
+
+
+def fit_events(events: DataFrame) -> RatingModel:
+    """Fit the model tables as :func:`fit` does, on the rows of :func:`rating_events`."""
     w = F.col("weight")
     per_user = events.groupBy("user_id").agg(
         F.sum(w).alias("n_ratings"), F.sum(w * F.col("rating")).alias("rating_sum")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.scoring import normalized_deviation, popularity_penalty, popularity_x
@@ -92,3 +92,15 @@ def backtest(dated: DataFrame) -> DataFrame:
     years = sorted(row["year"] for row in dated.select("year").distinct().collect())  # one row per calendar year
     found = evaluate_splits(dated.withColumnRenamed("year", "group"), years, lambda group, tested: group < tested)
     return found.where("n_train > 0").withColumnRenamed("group", "year")
+
+
+def latest_fifth(current: DataFrame) -> DataFrame:
+    """Split one rating per user and item in two: ``user_id, item_id, rating, rated_at, part``.
+
+    Of a user's ``n`` ratings the latest ``n / 5``, rounded down, are the ``test`` part; a null time is the earliest, and
+    of equal times the smaller item comes first. A user has at most one row per item here, however often they rated it.
+    """
+    user = Window.partitionBy("user_id")
+    place = F.row_number().over(user.orderBy(F.col("rated_at").desc_nulls_last(), "item_id"))
+    part = F.when(place * 5 <= F.count("*").over(user) - F.count("*").over(user) % 5, "test").otherwise("train")
+    return current.select("user_id", "item_id", "rating", "rated_at", part.alias("part"))

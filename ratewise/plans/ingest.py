@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import log_cleaning
+from ratewise.operators import duplicate_items, log_cleaning
 from ratewise.operators.stats import late_rating_report as late_report
 from ratewise.sources import catalog, rating_lines, sheets
-from ratewise.sources.sinks import merge_into, read_versioned, write_table, write_versioned
-from ratewise.sources.tables import read_table, usable_ratings
+from ratewise.sources.sinks import stage, write_delivery, write_table
+from ratewise.sources.tables import read_table, read_usable_ratings, usable, usable_ratings
 
 
 def read_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +62,23 @@ def clean_item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.clean_item_catalog(read_table(spark, tables_dir, "item_titles"))
 
 
+def merge_duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed item with the common id of all items that share its title, and their ratings together."""
+    canonical = duplicate_items.canonical_items(read_table(spark, tables_dir, "item_titles"))
+    return duplicate_items.group_sizes(canonical, read_usable_ratings(spark, tables_dir))
+
+
+def run_merge_duplicate_items(spark: SparkSession, tables_dir: str, ratings_path: str) -> DataFrame:
+    """Write the usable log rows with common item ids, replacing the table; return the listed items' groups.
+
+    Every row is kept, and items without a listing keep their id.
+    """
+    groups = stage(merge_duplicate_items(spark, tables_dir), "item-groups")
+    log = read_table(spark, tables_dir, "rating_log")
+    write_table(duplicate_items.with_canonical_ids(log.where(usable(log)), groups.select("item_id", "canonical_id")), ratings_path)
+    return groups
+
+
 def run_clean_item_catalog(spark: SparkSession, tables_dir: str, catalog_path: str) -> DataFrame:
     """Write the cleaned catalog table, replacing the previous one."""
     write_table(clean_item_catalog(spark, tables_dir), catalog_path)
@@ -74,27 +91,15 @@ def validate_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_cleaning.quarantined(validated)
 
 
-def run_validate_rating_log(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write clean rows and quarantined rows as one snapshot; return counts per outcome.
+def run_validate_rating_log(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """Write all log rows in partitions by ``outcome``, in one job; return ``outcome, n_rows``.
 
-    Returns ``outcome, n_rows`` with outcomes ``clean`` and each failure reason.
+    Outcomes are ``clean`` and each failure reason, so readers of ``outcome = 'clean'`` never open a quarantined row.
     """
     validated = log_cleaning.validate_rating_log(read_table(spark, tables_dir, "rating_log"))
-    write_versioned(
-        spark,
-        out_dir,
-        {
-            "ratings": log_cleaning.clean(validated),
-            "quarantine": log_cleaning.quarantined(validated),
-        },
-    )
-    clean_rows = read_versioned(spark, out_dir, "ratings").select(F.lit("clean").alias("outcome"))
-    bad_rows = read_versioned(spark, out_dir, "quarantine").select(F.col("reason").alias("outcome"))
-    return (
-        clean_rows.unionByName(bad_rows)
-        .groupBy("outcome")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    outcome = F.coalesce("reason", F.lit("clean"))
+    validated.withColumn("outcome", outcome).drop("reason").write.mode("overwrite").partitionBy("outcome").parquet(output_path)
+    return spark.read.parquet(output_path).groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def dedupe_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,14 +118,14 @@ def latest_rating_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_cleaning.latest_rating_per_pair(read_table(spark, tables_dir, "rating_log"))
 
 
-def run_latest_rating_per_pair(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Merge a delivered part of the log into a table of current ratings keyed by (user_id, item_id).
+def run_latest_rating_per_pair(spark: SparkSession, tables_dir: str, table_path: str, delivery: str) -> DataFrame:
+    """Add a delivered part of the log to the current ratings and return them, one row per (user_id, item_id).
 
-    Parts may come in any order and each may be given again. They must not
-    overlap otherwise: every part's events are added to ``n_events``.
+    The table holds each delivery's own winners, so a job writes only what was delivered, and
+    a delivery that is given again replaces itself. Deliveries may come in any order. They must not
+    overlap: every delivery's events are added to ``n_events``.
     """
-    updates = latest_rating_per_pair(spark, tables_dir)
-    return merge_into(spark, table_dir, updates, log_cleaning.merge_latest)
+    return log_cleaning.merge_latest(write_delivery(latest_rating_per_pair(spark, tables_dir), table_path, delivery))
 
 
 def _current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,18 +140,14 @@ def upsert_sheet_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_cleaning.resolve_current(_current_events(spark, tables_dir))
 
 
-def run_upsert_sheet_ratings(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Merge delivered sheets and log rows into the current-ratings table.
+def run_upsert_sheet_ratings(spark: SparkSession, tables_dir: str, table_path: str, delivery: str) -> DataFrame:
+    """Add delivered sheets and log rows to the current ratings and return them, one row per (user_id, item_id).
 
-    Deliveries may come in any order, overlap and repeat: the table keeps what
-    ties are decided by.
+    Deliveries may come in any order, overlap and repeat: the table keeps each
+    one's newest events with all that ties are decided by.
     """
-
-    def resolve(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-        return log_cleaning.newest_events(updates if stored is None else updates.unionByName(stored))
-
-    merged = merge_into(spark, table_dir, _current_events(spark, tables_dir), resolve)
-    return merged.drop("_loaded_at", "_line_no")
+    newest = log_cleaning.newest_events(_current_events(spark, tables_dir))
+    return log_cleaning.resolve_current(write_delivery(newest, table_path, delivery))
 
 
 def merge_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

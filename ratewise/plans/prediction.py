@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from ratewise.operators import evaluate
 from ratewise.operators.checks import check_row_count, enforce
 from ratewise.operators.model import (
+    RatingModel,
     fit,
+    fit_events,
     item_effects,
     normalized_deviations as deviation_rows,
+    rating_events,
 )
 from ratewise.operators.predict import Predictor, predict
 from ratewise.plans.common import fitted, heldout, training
 from ratewise.sources.catalog import title_lookup
-from ratewise.sources.sinks import write_report_json, write_versioned
+from ratewise.sources.sinks import stage, write_report_json, write_table
 from ratewise.sources.tables import read_table
 
 
@@ -39,18 +42,21 @@ def fit_baseline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fitted(spark, tables_dir).items
 
 
-def run_fit_baseline_model(spark: SparkSession, tables_dir: str, model_dir: str) -> str:
-    """Fit once and write the user, item and global tables as one committed snapshot.
+def run_fit_baseline_model(spark: SparkSession, tables_dir: str, model_dir: str) -> RatingModel:
+    """Fit on the log and write the ``users``, ``items`` and ``global`` tables below ``model_dir``.
 
-    A rerun writes a new snapshot and switches all three tables together.
-    Returns the committed version name.
+    Name a new folder for every fit and pass it on when the job has ended: scoring jobs then
+    never see tables of two fits. A job that is run again replaces the tables. The log is read once.
     """
-    model = fitted(spark, tables_dir)
-    return write_versioned(
-        spark,
-        model_dir,
-        {"users": model.users, "items": model.items, "global": model.global_row},
-    )
+    model = fit_events(stage(rating_events(training(spark, tables_dir)), "rating-events"))
+    for name, table in (("users", model.users), ("items", model.items), ("global", model.global_row)):
+        write_table(table, f"{model_dir}/{name}")
+    return load_model(spark, model_dir)
+
+
+def load_model(spark: SparkSession, model_dir: str) -> RatingModel:
+    """The model that :func:`run_fit_baseline_model` wrote to ``model_dir``."""
+    return RatingModel(*(spark.read.parquet(f"{model_dir}/{name}") for name in ("users", "items", "global")))
 
 
 def _predict_heldout(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:

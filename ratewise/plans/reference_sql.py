@@ -702,3 +702,31 @@ SELECT CAST(DATE_TRUNC('week', rated_at) AS DATE) AS week_start, item_id,
        COUNT(*) FILTER (loaded_at >= DATE_TRUNC('week', rated_at) + INTERVAL 14 DAY) AS n_late, AVG(rating) AS avg_rating
 FROM rating_log WHERE item_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL
 """
+
+MERGE_DUPLICATE_ITEMS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT DISTINCT item_id, NULLIF(UPPER(REPLACE(
+    regexp_replace(regexp_replace(title, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), '[ \\t\\r\\n]+', ' ', 'g'), 'ß', 'SS')), '') AS title
+  FROM item_titles
+),
+reached(item_id, other) AS (
+  SELECT DISTINCT item_id, item_id FROM t
+  UNION
+  SELECT r.item_id, b.item_id FROM reached r JOIN t a ON a.item_id = r.other JOIN t b USING (title)
+),
+g AS (SELECT item_id, MIN(other) AS canonical_id, COUNT(*) AS n_items FROM reached GROUP BY item_id),
+n AS (
+  SELECT canonical_id, COUNT(user_id) AS n_ratings FROM g
+  LEFT JOIN (FROM rating_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL) USING (item_id) GROUP BY canonical_id
+)
+SELECT item_id, canonical_id, n_items, n_ratings FROM g JOIN n USING (canonical_id)
+"""
+
+WRITE_TRAIN_TEST_FILES_SQL = f"""
+WITH c AS ({LATEST_RATING_PER_PAIR_SQL}),
+p AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, item_id) AS place,
+         COUNT(*) OVER (PARTITION BY user_id) AS n FROM c
+)
+SELECT user_id, item_id, rating, rated_at, CASE WHEN place <= n // 5 THEN 'test' ELSE 'train' END AS part FROM p
+"""

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ratewise.plans.prediction import run_fit_baseline_model
-from ratewise.operators.model import RatingModel
-from ratewise.sources.sinks import read_versioned, scratch_dir
+from ratewise.sources.sinks import scratch_dir
 from ratewise.sources.tables import RATING_LOG_SCHEMA
 from ratewise.streaming import jobs
 
@@ -62,23 +61,13 @@ SCORED_SCHEMA = T.StructType(
 )
 
 
-def load_model(spark: SparkSession, model_dir: str) -> RatingModel:
-    """The committed model snapshot written by the fitting job."""
-    return RatingModel(
-        users=read_versioned(spark, model_dir, "users"),
-        items=read_versioned(spark, model_dir, "items"),
-        global_row=read_versioned(spark, model_dir, "global"),
-    )
-
-
 def streaming_heldout_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out rows scored as they arrive against a model fitted once and stored."""
     base = scratch_dir(spark, "heldout-scoring")
-    model_dir = f"{base}/model"
-    run_fit_baseline_model(spark, tables_dir, model_dir)
+    model = run_fit_baseline_model(spark, tables_dir, f"{base}/model")
     paths = jobs.StreamPaths(checkpoint=f"{base}/checkpoint", output=f"{base}/output")
     source = jobs.stream_table(spark, tables_dir, "heldout_ratings")
-    jobs.run_to_completion(jobs.score_heldout_stream(source, load_model(spark, model_dir), paths))
+    jobs.run_to_completion(jobs.score_heldout_stream(source, model, paths))
     return jobs.read_batches(spark, f"{paths.output}/scored", SCORED_SCHEMA)
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.scoring import utc_date
 from ratewise.operators import as_of, splits
+from ratewise.operators.log_cleaning import latest_rating_per_pair
 from ratewise.plans.common import training
+from ratewise.sources.rating_lines import rating_text
+from ratewise.sources.sinks import stage
 from ratewise.sources.tables import read_table, usable
 
 
@@ -27,3 +30,18 @@ def point_in_time_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each held-out rating predicted from the log as it had been loaded when the rating was given."""
     log = read_table(spark, tables_dir, "rating_log")
     return as_of.point_in_time_predictions(log.where(usable(log)), read_table(spark, tables_dir, "heldout_ratings"))
+
+
+def write_train_test_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current ratings, the latest fifth as the ``test`` part and the others as ``train``."""
+    return splits.latest_fifth(latest_rating_per_pair(read_table(spark, tables_dir, "rating_log")))
+
+
+def run_write_train_test_files(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+    """Write the parts as text files below ``part=train`` and ``part=test``, and return their ratings.
+
+    Lines are those of a delivered rating file, without its header. One job writes both parts, so they are replaced together.
+    """
+    parts = stage(write_train_test_files(spark, tables_dir), "parts")
+    parts.select("part", rating_text().alias("line")).write.mode("overwrite").partitionBy("part").text(output_path)
+    return parts

@@ -9,7 +9,7 @@ reason they fail, so a bad delivery never disappears silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,6 +129,12 @@ def with_rated_at(lines: DataFrame) -> DataFrame:
     return classify_rating_lines(lines).withColumn("rated_at", F.timestamp_seconds(seconds))
 
 
+def rating_text() -> Column:
+    """A rating as a line of the file: the reverse of :func:`with_rated_at`, with times in whole seconds."""
+    seconds = F.coalesce(F.unix_seconds("rated_at").cast("string"), F.lit(""))
+    return F.concat_ws("\t", "user_id", "item_id", "rating", seconds)
+
+
 def missing_ratings(lines: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Distinct ratings of the valid lines that the log lacks: ``user_id, item_id, rating, rated_at``.
 

@@ -1,22 +1,15 @@
-"""Sinks: JSON reports, plain table writes, and versioned tables for atomic replace and merge.
-
-A *versioned table* is a folder of immutable snapshots ``v=<id>`` plus numbered
-commit files, each naming a snapshot; the highest number is current. Writers
-build the next snapshot completely, then add a commit file with a rename, so
-readers never see a half written table and several tables written under one
-snapshot switch together. Commit files are never changed or removed: a job that
-dies at any step leaves the previous snapshot current, and of two writers that
-commit at once, the second fails. File operations go through Hadoop's FileSystem
-API, so the same code works on local disk, HDFS or an object store.
+"""Sinks: JSON reports, plain tables, tables kept by delivery, and staged intermediate tables.
+
+All are written by Spark's own writer, which adds the files of a finished job only.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-
-COMMIT = "_commit-"
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -34,90 +27,21 @@ def write_report_json(df: DataFrame, path: str) -> None:
 
 
 def hadoop_fs(spark: SparkSession, path: str):
+    """The JVM, the file system that holds ``path``, and the path as that system knows it."""
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jvm, jpath.getFileSystem(conf), jpath
 
 
-def _last_commit(spark: SparkSession, table_dir: str) -> int:
-    """Number of the newest commit file; 0 before the first commit."""
-    _, fs, base = hadoop_fs(spark, table_dir)
-    if not fs.exists(base):
-        return 0
-    names = [status.getPath().getName() for status in fs.listStatus(base)]
-    return max((int(n.removeprefix(COMMIT)) for n in names if n.startswith(COMMIT)), default=0)
-
-
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Name of the committed snapshot of a versioned table, or None before the first commit."""
-    number = _last_commit(spark, table_dir)
-    if not number:
-        return None
-    jvm, fs, base = hadoop_fs(spark, table_dir)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, f"{COMMIT}{number:012d}"))
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
-
-
-def _commit(spark: SparkSession, table_dir: str, version: str) -> None:
-    number = _last_commit(spark, table_dir) + 1
-    jvm, fs, base = hadoop_fs(spark, table_dir)
-    staged = jvm.org.apache.hadoop.fs.Path(base, f"_staged-{uuid.uuid4().hex}")
-    out = fs.create(staged, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    target = jvm.org.apache.hadoop.fs.Path(base, f"{COMMIT}{number:012d}")
-    if fs.exists(target) or not fs.rename(staged, target):
-        raise OSError(f"could not commit snapshot {version} of {table_dir}")
-
-
-def new_version() -> str:
-    """A fresh snapshot name; unique across reruns and concurrent writers."""
-    return f"v={uuid.uuid4().hex}"
-
-
-def write_versioned(spark: SparkSession, table_dir: str, parts: dict[str, DataFrame]) -> str:
-    """Write several tables as one snapshot and commit them together.
-
-    ``parts`` maps a table name to its DataFrame; each lands in
-    ``<table_dir>/<version>/<name>``. Returns the committed version.
-    """
-    version = new_version()
-    for name, df in parts.items():
-        write_table(df, f"{table_dir}/{version}/{name}")
-    _commit(spark, table_dir, version)
-    return version
-
-
-def read_versioned(spark: SparkSession, table_dir: str, name: str) -> DataFrame | None:
-    """The committed snapshot of table ``name``, or None before the first commit."""
-    version = current_version(spark, table_dir)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{table_dir}/{version}/{name}")
-
-
-def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, resolve, name: str = "data") -> DataFrame:
-    """Merge ``updates`` into a versioned table and commit the result.
+def write_delivery(df: DataFrame, table_path: str, delivery: str) -> DataFrame:
+    """Write one delivery's part of a table and return the table, with its ``delivery`` column.
 
-    ``resolve(stored_or_None, updates)`` returns the merged table. What is merged
-    is remembered by count and content: giving the same rows again changes
-    nothing. The committed table is returned, read back from storage.
+    Each delivery is a partition of its own, so writing it again replaces it and leaves the others alone.
     """
-    delivery = updates.selectExpr("count(*) as n_rows", "sum(cast(xxhash64(*) as decimal(38, 0))) as content")
-    delivery = stage(delivery, "delivery")
-    known = read_versioned(spark, table_dir, "deliveries")
-    if known is None or known.intersect(delivery).isEmpty():
-        merged = resolve(read_versioned(spark, table_dir, name), updates)
-        deliveries = delivery if known is None else known.union(delivery)
-        write_versioned(spark, table_dir, {name: merged, "deliveries": deliveries})
-    return read_versioned(spark, table_dir, name)
+    df.write.mode("overwrite").parquet(f"{table_path}/delivery={quote(delivery, safe=' ')}")
+    schema = StructType([*df.schema, StructField("delivery", StringType())])
+    return df.sparkSession.read.schema(schema).parquet(table_path)
 
 
 def checkpoint_base(spark: SparkSession) -> str:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewise.functions.scoring import utc_date
 from ratewise.operators.model import RatingModel
 from ratewise.operators.predict import attach_model, prediction_column
-from ratewise.sources.sinks import hadoop_fs, read_versioned, write_versioned
+from ratewise.sources.sinks import hadoop_fs, write_table
 from ratewise.sources.tables import declared_schema, table_path, usable
 
 
@@ -137,10 +137,10 @@ def maintain_key_stats(
     return writer.start()
 
 
-def _latest_per_key(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
+def _latest_per_key(spark: SparkSession, paths: StreamPaths, key: str, compacted: str | None) -> DataFrame:
     """``key, n_ratings, rating_sum, last_loaded_at, batch_id``: each key's newest row.
 
-    Reads the last compacted snapshot, if any, and only the change folders of
+    Reads the ``compacted`` table, if any, and only the change folders of
     later batches (the batch id is a partition column, so older folders are
     pruned). Within one batch a key has one row.
     """
@@ -152,33 +152,30 @@ def _latest_per_key(spark: SparkSession, paths: StreamPaths, key: str) -> DataFr
         if fs.exists(jpath)
         else spark.createDataFrame([], schema)
     )
-    snapshot = read_versioned(spark, paths.output, "data")
-    if snapshot is not None:
-        through = read_versioned(spark, paths.output, "through").first()["batch_id"]
-        later = rows.where(F.col("batch_id") > F.lit(through))
-        rows = snapshot.select(*schema.names).unionByName(later)
+    if compacted:
+        older = spark.read.schema(schema).parquet(compacted)
+        through = older.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        rows = older.unionByName(rows.where(F.col("batch_id") > F.lit(through)))
     values = [c for c in schema.names if c != key]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
     return rows.groupBy(key).agg(newest).select(key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def compact_key_stats(spark: SparkSession, paths: StreamPaths, key: str) -> str:
-    """Fold the change log into a committed snapshot so later reads skip the folded batches.
+def compact_key_stats(spark: SparkSession, paths: StreamPaths, key: str, target: str, compacted: str | None = None) -> None:
+    """Fold the change log into a new table at ``target``, on top of the last ``compacted`` one.
 
-    Run it while no batch is being written, e.g. between ``availableNow``
-    runs: it folds the batches present when it lists the log and records the
-    last one; batches written later stay in the log and are read on top.
+    Reads that are given the table skip the folded batches. Run it while no batch is being
+    written, e.g. between ``availableNow`` runs: batches written later stay in the log and are read on top.
     """
-    current = _latest_per_key(spark, paths, key).persist()
-    through = current.agg(F.coalesce(F.max("batch_id"), F.lit(-1)).cast("bigint").alias("batch_id"))
-    version = write_versioned(spark, paths.output, {"data": current, "through": through})
-    current.unpersist()
-    return version
+    write_table(_latest_per_key(spark, paths, key, compacted), target)
 
 
-def key_stats_table(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
-    """The state table with the mean: ``key, n_ratings, rating_sum, <mean>, last_loaded_at``."""
-    stored = _latest_per_key(spark, paths, key)
+def key_stats_table(spark: SparkSession, paths: StreamPaths, key: str, compacted: str | None = None) -> DataFrame:
+    """The state table with the mean: ``key, n_ratings, rating_sum, <mean>, last_loaded_at``.
+
+    ``compacted`` names the last table of :func:`compact_key_stats`, if there is one.
+    """
+    stored = _latest_per_key(spark, paths, key, compacted)
     mean_name = "item_mean" if key == "item_id" else "user_mean"
     return stored.select(
         key,

@@ -1,4 +1,4 @@
-"""Jobs that write: snapshots switch together, merges are idempotent, strict modes stop bad loads."""
+"""Jobs that write: reruns change nothing, deliveries come in any order, strict modes stop bad loads."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.checks import CheckFailed
-from ratewise.plans import ingest, prediction, quality, recommendation, statistics
-from ratewise.sources import sinks
-from ratewise.sources.sinks import current_version, merge_into, read_versioned
+from ratewise.plans import ingest, prediction, quality, recommendation, statistics, validation
+from ratewise.sources import rating_lines
 from ratewise.sources.tables import SchemaMismatch
 
 from conftest import assert_same_rows, data_dir, spark_rows
@@ -22,29 +21,26 @@ def tables():
     return data_dir("sf0.001")
 
 
-def test_model_snapshot_replaces_all_tables_together(spark, tables, tmp_path):
-    target = str(tmp_path / "model")
-    first = prediction.run_fit_baseline_model(spark, tables, target)
-    second = prediction.run_fit_baseline_model(spark, tables, target)
-    assert first != second and current_version(spark, target) == second
-    items = read_versioned(spark, target, "items")
-    assert_same_rows(spark_rows(items), spark_rows(prediction.fit_baseline_model(spark, tables)))
-    assert read_versioned(spark, target, "global").count() == 1
-    assert read_versioned(spark, target, "users").count() == statistics.user_means(spark, tables).count()
+def test_a_written_model_is_the_fitted_one(spark, tables, tmp_path):
+    for _ in range(2):
+        model = prediction.run_fit_baseline_model(spark, tables, str(tmp_path / "model"))
+    assert_same_rows(spark_rows(model.items), spark_rows(prediction.fit_baseline_model(spark, tables)))
+    assert_same_rows(spark_rows(model.global_row.select("global_mean")), spark_rows(statistics.global_mean(spark, tables).select("global_mean")))
+    assert_same_rows(spark_rows(model.users.select("user_id", "user_mean")), spark_rows(statistics.user_means(spark, tables).select("user_id", "user_mean")))
 
 
 def test_latest_rating_merge_is_idempotent(spark, tables, tmp_path):
     target = str(tmp_path / "current")
-    once = spark_rows(ingest.run_latest_rating_per_pair(spark, tables, target))
-    twice = spark_rows(ingest.run_latest_rating_per_pair(spark, tables, target))
+    once = spark_rows(ingest.run_latest_rating_per_pair(spark, tables, target, "monday"))
+    twice = spark_rows(ingest.run_latest_rating_per_pair(spark, tables, target, "monday"))
     assert_same_rows(twice, once)
     assert_same_rows(once, spark_rows(ingest.latest_rating_per_pair(spark, tables)))
 
 
 def test_sheet_upsert_is_idempotent(spark, tables, tmp_path):
     target = str(tmp_path / "current")
-    once = spark_rows(ingest.run_upsert_sheet_ratings(spark, tables, target))
-    twice = spark_rows(ingest.run_upsert_sheet_ratings(spark, tables, target))
+    once = spark_rows(ingest.run_upsert_sheet_ratings(spark, tables, target, "a/b=c %1"))
+    twice = spark_rows(ingest.run_upsert_sheet_ratings(spark, tables, target, "tuesday"))
     assert_same_rows(twice, once)
     sources = {r[4] for r in once}
     assert sources == {"log", "sheet"}
@@ -116,20 +112,6 @@ def test_a_missing_or_retyped_column_raises(spark, tables, tmp_path):
             statistics.user_means(spark, str(tmp_path / name))
 
 
-def test_a_broken_off_commit_leaves_the_table_readable(spark, tmp_path, monkeypatch):
-    target = str(tmp_path / "t")
-    keep_all = lambda stored, new: new if stored is None else stored.union(new)
-    merge_into(spark, target, spark.range(3), keep_all)
-    with monkeypatch.context() as broken:
-        broken.setattr(sinks, "_commit", lambda *a: (_ for _ in ()).throw(OSError("job lost")))
-        with pytest.raises(OSError):
-            merge_into(spark, target, spark.range(3, 5), keep_all)
-    assert read_versioned(spark, target, "data").count() == 3
-    (tmp_path / "t" / "_staged-left").write_text("v=none")
-    assert merge_into(spark, target, spark.range(3, 5), keep_all).count() == 5
-    assert merge_into(spark, target, spark.range(3), keep_all).count() == 5
-
-
 def _parts(spark, tables, tmp_path, n):
     """The log and the sheets, dealt over ``n`` deliveries."""
     for name, columns in (("rating_log", ["loaded_at", "rating"]), ("sheet_lines", ["line_no"])):
@@ -148,7 +130,7 @@ def test_deliveries_in_any_order_give_the_table_of_one_load(spark, tables, tmp_p
     ):
         target = str(tmp_path / job.__name__)
         for part in (parts[2], parts[0], parts[2], parts[1], parts[0]):
-            merged = job(spark, part, target)
+            merged = job(spark, part, target, os.path.basename(part))
         assert_same_rows(spark_rows(merged), spark_rows(whole(spark, tables)))
 
 
@@ -160,3 +142,28 @@ def test_simple_predictors_join_only_what_they_read(spark, tables):
     assert joins(prediction.predict_global(spark, tables)) == 0
     assert joins(prediction.predict_user_mean(spark, tables)) == 1
     assert joins(prediction.predict_item_mean(spark, tables)) == 1
+
+
+def test_written_train_and_test_files_give_the_same_ratings(spark, tables, tmp_path):
+    path = str(tmp_path / "files")
+    for _ in range(2):
+        parts = validation.run_write_train_test_files(spark, tables, path)
+    for part in ("train", "test"):
+        lines = rating_lines.read_rating_text(spark, f"{path}/part={part}")
+        found = rating_lines.with_rated_at(lines).select("reason", "user_id", "item_id", "rating", F.unix_seconds("rated_at"))
+        want = parts.where(F.col("part") == part).select(F.lit(None), "user_id", "item_id", "rating", F.unix_seconds("rated_at"))
+        assert_same_rows(spark_rows(found), spark_rows(want))
+
+
+def test_duplicate_items_are_joined_through_others(spark, tmp_path):
+    # Listings and ratings are made up for the test.
+    titles = [(5, "A  b"), (3, " a\tB\n"), (3, "Straße"), (9, "STRASSE"), (9, "STRASSE"), (1, ""), (2, None), (4, " "), (7, "a-b")]
+    spark.createDataFrame(titles, "item_id long, title string").write.parquet(str(tmp_path / "item_titles.parquet"))
+    log = [(1, 9, 4.0), (1, 9, 4.0), (2, 5, 9.0), (2, 7, 1.0), (2, 8, 2.0), (3, None, 2.0), (3, 5, None)]
+    rows = spark.createDataFrame(log, "user_id long, item_id long, rating double")
+    rows.selectExpr("*", "timestamp_seconds(0) rated_at", "timestamp_seconds(1) loaded_at").write.parquet(str(tmp_path / "rating_log.parquet"))
+    groups = ingest.run_merge_duplicate_items(spark, str(tmp_path), str(tmp_path / "ratings"))
+    same = {(i, 3, 3, 3) for i in (3, 5, 9)}
+    assert {tuple(r) for r in groups.collect()} == same | {(1, 1, 1, 0), (2, 2, 1, 0), (4, 4, 1, 0), (7, 7, 1, 1)}
+    written = spark.read.parquet(str(tmp_path / "ratings")).select("user_id", "item_id", "rating")
+    assert sorted(map(tuple, written.collect())) == [(1, 3, 4.0), (1, 3, 4.0), (2, 3, 9.0), (2, 7, 1.0), (2, 8, 2.0)]

@@ -105,7 +105,8 @@ def test_key_stats_equal_the_batch_aggregate_across_restarts(spark, split_tables
     jobs.run_to_completion(
         jobs.maintain_key_stats(jobs.stream_table(spark, tables, "rating_log", 1), key, paths)
     )
-    jobs.compact_key_stats(spark, paths, key)
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    jobs.compact_key_stats(spark, paths, key, first)
     _arrive(held)
     jobs.run_to_completion(
         jobs.maintain_key_stats(jobs.stream_table(spark, tables, "rating_log", 1), key, paths)
@@ -120,9 +121,9 @@ def test_key_stats_equal_the_batch_aggregate_across_restarts(spark, split_tables
         )
     )
     # Read over the first compaction plus later batches, then fully compacted.
-    assert_same_rows(spark_rows(jobs.key_stats_table(spark, paths, key)), want)
-    jobs.compact_key_stats(spark, paths, key)
-    assert_same_rows(spark_rows(jobs.key_stats_table(spark, paths, key)), want)
+    assert_same_rows(spark_rows(jobs.key_stats_table(spark, paths, key, first)), want)
+    jobs.compact_key_stats(spark, paths, key, second, first)
+    assert_same_rows(spark_rows(jobs.key_stats_table(spark, paths, key, second)), want)
 
 
 def test_key_stats_batches_write_only_changed_keys(spark, split_tables, tmp_path):
