@@ -30,6 +30,9 @@ TRAINING_PAGES = 2000
 #: Weight of a look's overall frequency in each state, so that looks alone can't overrule names.
 DOUBT = 0.15
 
+#: How many elements of the same look those of other kinds count for.
+ALIKE = 20
+
 STATES = STRUCTURE, CONTENT, EXTRA = 0, 1, 2
 
 HIDDEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "select", "button", "textarea"}
@@ -52,6 +55,8 @@ ENDS = {
 
 #: Words in tag, class, id and role that tell what an element is for.
 CONTENT_NAMES = {"article", "articlebody", "content", "entry", "main", "post", "story"}
+#: Names next to which "header" means the heading of an article, not of the page.
+ARTICLE_NAMES = {"article", "entry", "post", "story"}
 EXTRA_NAMES = {
     "ad", "ads", "advert", "advertisement", "alert", "aside", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "header",
@@ -81,7 +86,7 @@ def _named(tag: str, attributes: list[tuple[str, str | None]], inside_content: b
     for key, value in attributes:
         if key in ("class", "id", "role") and value:
             words.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
-    if tag == "header" and inside_content:
+    if inside_content or words & ARTICLE_NAMES:
         words.discard("header")  # an article's own heading
     if words & EXTRA_NAMES:
         return "extra"
@@ -142,7 +147,7 @@ class PageTree(HTMLParser):
                 self._end_open(*ENDS[tag])
             self._end_block()
             parent = self.open[-1][1]
-            inside = any(t in ("article", "main") for t, _ in self.open) if tag == "header" else False
+            inside = any(t in ("article", "main") for t, _ in self.open)
             self.nodes.append(Node(_kind(tag), _named(tag, attrs, inside), parent))
             parent = len(self.nodes) - 1
         self.hidden += tag in HIDDEN
@@ -208,6 +213,10 @@ class PageModel:
             self.counts["edge", above, below, name] += n
         self.potentials = {name: self._potential(name) for name in ("plain", "content", "extra")}
         self.totals = [sum(n for key, n in self.counts.items() if key[:2] == ("look", s)) for s in STATES]
+        self.alike: Counter = Counter()
+        for key, n in self.counts.items():
+            if key[0] == "look":
+                self.alike[key[1], *key[3:]] += n
         self.looks: dict[tuple, list[float]] = {}
 
     def _potential(self, name: str) -> list[list[float]]:
@@ -220,7 +229,9 @@ class PageModel:
 
     def likelihood(self, look: tuple) -> list[float]:
         if look not in self.looks:
-            seen = [self.counts["look", s, *look] for s in STATES]
+            # Kinds of elements that labelled pages use in one way only are read like others of their size and links.
+            alike = [self.alike[s, *look[1:]] + 0.01 for s in STATES]
+            seen = [self.counts["look", s, *look] + ALIKE * n / sum(alike) for s, n in zip(STATES, alike)]
             usual = (sum(seen) + 1) / (sum(self.totals) + 50)
             self.looks[look] = [
                 (1 - DOUBT) * n / max(1, total) + DOUBT * usual for n, total in zip(seen, self.totals)

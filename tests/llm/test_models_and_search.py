@@ -126,6 +126,12 @@ def test_nearest_vectors_equal_brute_force(spark):
 LONG = "This made-up sentence is long enough to read like prose, and it goes on for a while. " * 3
 
 
+@pytest.fixture(scope="module")
+def page_model(spark):
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
+    return learn_page_model(pages.select("url", "html"))
+
+
 def test_page_text_with_and_without_telling_names(spark):
     named = f"<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class=ad>{LONG}</div><article><h1>T &amp;\n  x</h1><p>{LONG}<p>Short.</article><footer>&copy;</footer></body>"
     other = f"<body><div class=menu><a>A</a></div><div class=text><h2>Title</h2><p>{LONG}</p><div class=newsletter>Join</div></div><section id=comments><p>{LONG}</p></section><script>x='</p>'</script></body>"
@@ -138,6 +144,22 @@ def test_page_text_with_and_without_telling_names(spark):
     assert [found[i] for i in (51, 52, 53)] == ["", "", ""]
 
 
+@pytest.mark.parametrize(
+    "page, kept",
+    [
+        ("<article><div class='post-header'><h1>Flood</h1></div>{0}</article>", True),
+        ("<div class=header><b>The Daily</b></div><div class=post><div class='post-header'><h1>Flood</h1></div>{0}</div>", True),
+        ("<table><tr><td><a href=/>Home</a></td><td><h1>Flood</h1>{0}</td></tr><tr><td><a href=/c>Contact</a></td></tr></table>", True),
+        ("<div><a href=/>Home</a></div><div><h1>Flood</h1>{0}</div><div><a href=/c>Contact</a></div>", True),
+        ("<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>{0}", False),
+    ],
+)
+def test_headings_stay_and_menus_go_in_unlabelled_layouts(page_model, page, kept):
+    body = f"<p>{LONG}</p><p>{LONG}</p>"
+    prose = "\n\n".join([LONG.strip()] * 2)
+    assert page_model.main_text(f"<body>{page.format(body)}</body>") == ("Flood\n\n" if kept else "") + prose
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     rows = [

@@ -245,3 +245,15 @@ def test_short_passages_in_mid_text_are_removed_whole(spark, length):
     found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert [found[i]["n_removed"] for i in range(60)] == [0] * 30 + [length] * 30
     assert all("passage" not in found[i]["text"] and found[i]["text"].count("own") == 8 for i in range(30, 60))
+
+
+def test_functions_with_equal_endings_stay_whole(spark):
+    # Both source files are made up for the test.
+    ending = "    }\n    free(line);\n    return 0;\n}\n"
+    rows = [(i, f"int {name}(void) {{\n    while (read_{name}()) {{\n{ending}") for i, name in enumerate(["first", "second"])]
+    notice = "\n".join(f"this is sentence {i} of a notice that many pages share" for i in range(3))
+    rows += [(i, f"own text {i}\n{notice}\nmore text {i}") for i in range(2, 9)] + [(9, f"own text 9\n{notice}\n{ending}")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS), least_words=20).collect()}
+    assert [found[i] for i in range(3)] == [text for _, text in rows[:3]]
+    assert [found[i] for i in range(3, 9)] == [f"own text {i}\nmore text {i}" for i in range(3, 9)]
+    assert found[9] == f"own text 9\n{ending}"
