@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.components import connected_components
 from ratewise.llm.tables import own_columns, read_corpus, set_aside
 from ratewise.llm.text_arrays import SPACED_WORDS, mix64, row_blocks, window_hashes, words_of
+from ratewise.operators.components import connected_components
 from ratewise.sources.sinks import stage
 
 #: Sizes within a band differ by at most this factor.
@@ -365,11 +365,15 @@ def _near_first(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "left", "right", "total").mapInArrow(_passing(percent), "a long, b long")
 
 
-def _apart(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, shortest: bool) -> DataFrame:
-    """Pairs ``block, a, b`` that may be linked and have different roots in ``groups``."""
-    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = blocks.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    members = members.withColumn("root", F.coalesce("root", "set_id"))
+def _with_roots(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the ``root`` of each ``set_id`` in ``groups``; a set without a group is its own."""
+    rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return rows.withColumn("root", F.coalesce("root", "set_id"))
+
+
+def _apart(members: DataFrame, sets: DataFrame, percent: int, shortest: bool) -> DataFrame:
+    """Pairs ``block, a, b`` of ``members`` (block, set_id, root) that may be linked and have different roots."""
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split = members.groupBy("block").agg(
         F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(F.count("*") / TILE_SETS).alias("tiles")
     )
@@ -429,15 +433,20 @@ def _labelled_rows(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     # What is left: sets that share a signature but are not connected yet.
     # Sets that share a signature share its first member too, and a pair has fewer of those in common.
-    blocks = stage(shared.select(F.col("first").alias("block"), "set_id").distinct(), "blocks")
-    pairs = stage(_apart(blocks, groups, sets, percent, shortest=True), "pairs")
+    members = stage(_with_roots(shared.select(F.col("first").alias("block"), "set_id").distinct(), groups), "members")
+    pairs = stage(_apart(members, sets, percent, shortest=True), "pairs")
     links = stage(_verified(pairs.select("a", "b").distinct(), sets, docs, length, percent), "links")
-    groups = _joined(groups, links)
     # Without a failed pair, all look-alikes of a block are connected by now.
     failed = stage(pairs.join(links, ["a", "b"], "left_anti").select("block").distinct(), "failed")
     if not failed.isEmpty():
-        pairs = _apart(blocks.join(failed, "block"), groups, sets, percent, shortest=False)
-        groups = _joined(groups, _verified(pairs.select("a", "b").distinct(), sets, docs, length, percent))
+        # In the other blocks only look-alikes are compared again: sets that are in a pair, and those of the same group.
+        ends = F.explode(F.array("a", "b")).alias("set_id")
+        alike = _with_roots(pairs.join(failed, "block", "left_semi").select("block", ends), groups)
+        members = members.join(alike.select("block", "root").distinct(), ["block", "root"]).select("block", "set_id")
+        groups = _joined(groups, links)
+        pairs = _apart(_with_roots(members, groups), sets, percent, shortest=False)
+        links = _verified(pairs.select("a", "b").distinct(), sets, docs, length, percent)
+    groups = _joined(groups, links)
     labelled = rows.drop("sketch").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return labelled.select("doc_id", "row_key", "n_shingles", F.coalesce("root", "set_id").alias("root"))
 
