@@ -215,7 +215,7 @@ def train(model: AttentionModel, windows: np.ndarray) -> None:
     steps, done = STEPS * bool(len(windows)), 0
     while done < steps:
         order = draw.permutation(len(windows))
-        for at in range(0, max(1, len(order) - BATCH + 1), BATCH):
+        for at in range(0, max(1, len(order) - BATCH + 1), BATCH)[: steps - done]:  # the rate is negative beyond the last step
             rows, done = windows[order[at : at + BATCH]], done + 1
             after = rows[:, STEP + 1 :]
             targets = np.where(after >= 0, model.classes[after], -1)

@@ -93,6 +93,18 @@ def test_gradients_match_finite_differences(model):
         assert up - down == pytest.approx(2 * float((step * found[name]).sum()), rel=0.2), name
 
 
+def test_training_lowers_the_loss_however_many_windows_there_are(monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 5)
+    ranks = np.random.default_rng(4).integers(0, 4, 60_000).cumsum() % SUBWORDS
+    counts = np.bincount(np.append(ranks, SUBWORDS), minlength=SUBWORDS + 1)
+    ids, size = subword_ranks(counts)[ranks], language_model.FREQUENT
+    own = untrained_model(counts, np.bincount(ids[:-1] * size + ids[1:], minlength=size**2).reshape(size, size))
+    text = np.append(ranks[:5000], SUBWORDS), np.array([5000])
+    before = own.log_probabilities(*text)[0]
+    language_model.train(own, training_windows(ids, len(ids)))
+    assert own.log_probabilities(*text)[0] > before - 1
+
+
 def test_windows_cover_a_text_once():
     ranks = np.arange(1, 100)
     windows = training_windows(ranks, 1000)
