@@ -44,6 +44,8 @@ from ratewise.sources.sinks import ensure_checkpoint_dir, stage
 
 RANKED_METHODS = ("baseline", "penalized")
 PENALTY_BANDS = 8
+#: Lists are broadcast up to this position; what users read beyond it is joined by a shuffle.
+HEAD_POSITIONS = 1000
 
 
 def _check_method(method: str) -> None:
@@ -215,7 +217,7 @@ def _item_lists(model: RatingModel, methods: list[str], bands: int) -> DataFrame
 
 
 def _user_lists(users: DataFrame, bands: int, methods: list[str]) -> DataFrame:
-    """The lists each user reads per method: ``user_id, user_mean, method, list_id, region, band``."""
+    """The lists each user reads per method: ``method, list_id, region, band`` beside the columns of ``users``."""
     m = F.col("user_mean")
 
     def entry(method: str, region: str, variant: Column, band: Column) -> Column:
@@ -247,22 +249,38 @@ def _user_lists(users: DataFrame, bands: int, methods: list[str]) -> DataFrame:
             )
         ]
     )
-    return users.select("user_id", "user_mean", F.explode(chosen).alias("l")).select(
-        "user_id", "user_mean", "l.method", "l.list_id", "l.region", "l.band"
-    )
+    return users.select("*", F.explode(chosen).alias("l")).select(*users.columns, "l.*")
 
 
-def _rated_per_list(rated: DataFrame, lists: DataFrame) -> DataFrame:
-    """Rated items per (user, method, region, band): ``user_id, method, region, band, h``.
+def _rated_per_list(rated: DataFrame, lists: DataFrame, methods: list[str]) -> DataFrame:
+    """Rated items of each user by list: ``user_id, held``, a map from ``method:region:band`` to their number.
 
     Sloped items appear in an ``up`` list of their band and in the flat list
     of their region (band -1), so band -1 counts the whole region.
     """
-    membership = lists.where(F.col("variant") != "down").select(
-        "item_id", "method", "region", "band"
+    # An item has one region, and only the penalized method has several bands.
+    places = lists.where(F.col("variant") != "down").groupBy("item_id").agg(
+        F.min("region").alias("region"), F.max("band").alias("top")
+    )
+    counts = rated.join(places.hint("merge"), "item_id").groupBy("user_id", "region", "top").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    joined = rated.join(membership, "item_id")
-    return joined.groupBy("user_id", "method", "region", "band").agg(F.count(F.lit(1)).alias("h"))
+    bands = {"baseline": F.least(F.col("top"), F.lit(0)), "penalized": F.col("top")}
+    keys = [
+        F.concat_ws(":", F.lit(method), "region", band.cast("string"))
+        for method in methods
+        for band in (F.lit(-1), bands[method])
+    ]
+    per_list = counts.select("user_id", F.explode(F.array_distinct(F.array(*keys))).alias("key"), "n")
+    per_list = per_list.groupBy("user_id", "key").agg(F.sum("n").alias("h"))
+    return per_list.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "h"))).alias("held"))
+
+
+def _at_positions(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """``rows`` joined to ``lists`` by ``list_id, pos``; most users read only the broadcast heads."""
+    head = F.col("pos") <= HEAD_POSITIONS
+    near = rows.where(head).join(F.broadcast(lists.where(head)), ["list_id", "pos"])
+    return near.unionByName(rows.where(~head).join(lists.where(~head).hint("merge"), ["list_id", "pos"]))
 
 
 def recommend_for_users(
@@ -331,17 +349,19 @@ def recommend_for_users_by_method(
     lengths = lists.select("list_id", "list_len").distinct()
     g = F.broadcast(glob.select("global_mean"))
 
+    # Tables that grow with the users or items are joined by merging: their compressed files look
+    # small enough to broadcast long after their rows have outgrown the driver.
+    h = F.col("held")[F.concat_ws(":", "method", "region", F.col("band").cast("string"))]
     queries = (
-        _user_lists(targets, bands, methods)
+        _user_lists(targets.join(_rated_per_list(rated, lists, methods).hint("merge"), "user_id", "left"), bands, methods)
         .join(F.broadcast(lengths), "list_id")
-        .join(_rated_per_list(rated, lists), ["user_id", "method", "region", "band"], "left")
         .select(
             "user_id",
             "method",
             "user_mean",
             "list_id",
             "list_len",
-            (F.lit(n) + F.coalesce(F.col("h"), F.lit(0))).cast("int").alias("k"),
+            (F.lit(n) + F.coalesce(h, F.lit(0))).cast("int").alias("k"),
         )
     )
     queries = stage(queries, "list-windows")
@@ -360,8 +380,8 @@ def recommend_for_users_by_method(
             F.explode(F.sequence(F.lit(1), F.least(F.col("k"), F.col("list_len")))).alias("pos"),
         )
         candidates = (
-            window.join(lists.select("list_id", "pos", "item_id", "d", "pen"), ["list_id", "pos"])
-            .join(rated, ["user_id", "item_id"], "left_anti")
+            _at_positions(window, lists.select("list_id", "pos", "item_id", "d", "pen"))
+            .join(rated.hint("merge"), ["user_id", "item_id"], "left_anti")
             .crossJoin(g)
             .select(
                 "user_id",
@@ -383,22 +403,7 @@ def recommend_for_users_by_method(
             F.max_by(F.struct("_rs", "item_id"), "rank").alias("last"),
             F.count(F.lit(1)).alias("n_found"),
         )
-        probes = (
-            queries.where(F.col("k") < F.col("list_len"))
-            .withColumn("pos", F.col("k") + 1)
-            .join(
-                lists.select(
-                    "list_id", "pos", F.col("item_id").alias("next_item"), "d", "pen", "variant",
-                    "pen_min", "run_end", "next_d", "next_pen",
-                ),
-                ["list_id", "pos"],
-            )
-            .crossJoin(g)
-            .join(nth, ["user_id", "method"], "left")
-        )
         m = F.col("user_mean")
-        s_n = F.col("last._rs")
-        id_n = F.col("last.item_id")
         s_next = rank_score(score(m, F.col("d"), F.col("pen")))
         after = F.when(F.col("next_d").isNull() & F.col("next_pen").isNull(), F.lit(None)).otherwise(
             rank_score(
@@ -407,6 +412,19 @@ def recommend_for_users_by_method(
                 )
             )
         )
+        following = lists.select(
+            "list_id", "pos", "item_id", "d", "pen", "variant", "pen_min", "run_end", "next_d", "next_pen"
+        )
+        probes = (
+            _at_positions(queries.where(F.col("k") < F.col("list_len")).withColumn("pos", F.col("k") + 1), following)
+            .crossJoin(g)
+            .select(
+                "user_id", "method", "list_id", "k", "run_end",
+                F.col("item_id").alias("next_item"), s_next.alias("s_next"), after.alias("after"),
+            )
+            .join(nth.hint("merge"), ["user_id", "method"], "left")
+        )
+        s_n, id_n, s_next, after = F.col("last._rs"), F.col("last.item_id"), F.col("s_next"), F.col("after")
         settled = (F.coalesce(F.col("n_found"), F.lit(0)) >= n) & F.coalesce(
             ((s_next < s_n) | ((s_next == s_n) & (F.col("next_item") > id_n)))
             & (after.isNull() | (after < s_n)),
@@ -422,11 +440,15 @@ def recommend_for_users_by_method(
         if status.isEmpty():
             finished.append(top)
             break
-        open_pairs = status.select("user_id", "method").distinct()
+        open_pairs = status.select("user_id", "method").distinct().hint("merge")
         finished.append(top.join(open_pairs, ["user_id", "method"], "left_anti"))
         queries = (
             queries.join(open_pairs, ["user_id", "method"], "left_semi")
-            .join(status.select("list_id", "user_id", "method", "k_next"), ["user_id", "method", "list_id"], "left")
+            .join(
+                status.select("list_id", "user_id", "method", "k_next").hint("merge"),
+                ["user_id", "method", "list_id"],
+                "left",
+            )
             .select(
                 "user_id",
                 "method",

@@ -18,6 +18,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from ratewise.operators import recommend
 from ratewise.operators.model import RatingModel, fit
 from ratewise.operators.recommend import recommend_for_users
 from ratewise.plans.reference_sql import recommend_all_users_sql
@@ -157,3 +158,24 @@ def test_hot_user_matches_brute_force_sql(spark, method):
     con.register("rating_log", pd.DataFrame(rows, columns=["user_id", "item_id", "rating"]))
     want = con.execute(recommend_all_users_sql(method, 5)).fetchall()
     assert_same_rows(spark_rows(got.select("user_id", "rank", "item_id", "prediction")), want)
+
+
+def test_only_the_heads_of_long_lists_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "HEAD_POSITIONS", 10)
+    lists = recommend.stage(spark.range(1, 5001).selectExpr("'a' as list_id", "cast(id as int) as pos", "id as item_id"), "lists")
+    rows = spark.createDataFrame([(1, "a", p) for p in (1, 10, 11, 5000, 5001)], "user_id long, list_id string, pos int")
+    found = recommend._at_positions(rows, lists)
+    assert sorted((r["pos"], r["item_id"]) for r in found.collect()) == [(1, 1), (10, 10), (11, 11), (5000, 5000)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == plan.count("SortMergeJoin") > 0
+
+
+def test_windows_that_pass_the_heads_of_lists_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "HEAD_POSITIONS", 2)
+    users = [(u, 1.0 + u % 5) for u in range(12)]
+    items = [(i, None if i % 7 == 0 else (i % 9 - 4) / 4, i % 5 / 10) for i in range(60)]
+    rated = {(u, i) for u, _ in users for i in range(60) if (u * i) % 4 == 1}
+    ratings = ratings_frame(spark, [(u, i, 3.0) for u, i in sorted(rated)])
+    who = spark.createDataFrame([(u,) for u, _ in users], "user_id long")
+    found = recommend_for_users(_model(spark, users, items, 3.1), ratings, who, 4, "penalized", bands=3)
+    assert_same_rows(spark_rows(found), brute_force(users, items, rated, 3.1, "penalized", 4))
