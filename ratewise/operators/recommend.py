@@ -203,12 +203,12 @@ def _item_lists(model: RatingModel, methods: list[str], bands: int) -> DataFrame
         F.col("_run_d").alias("next_d"),
         F.col("pen").alias("next_pen"),
     )
-    run_info = runs.join(following, ["list_id", "run_end"], "left").select(
+    run_info = runs.join(following.hint("merge"), ["list_id", "run_end"], "left").select(
         "list_id", "_key", "pen", "run_end", "next_d", "next_pen"
     )
     return (
-        ranked.join(run_info, ["list_id", "_key", "pen"])
-        .join(per_list, "list_id")
+        ranked.join(run_info.hint("merge"), ["list_id", "_key", "pen"])
+        .join(F.broadcast(per_list), "list_id")
         .select(
             "list_id", "method", "region", "variant", "band", "item_id", "d", "pen", "pos",
             "list_len", "pen_min", "run_end", "next_d", "next_pen",
