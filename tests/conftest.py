@@ -108,3 +108,20 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     return names, rel.fetchall()
+
+
+def shuffled(df, metric: str = "shuffleRecordsWritten") -> int:
+    """Run ``df`` and add up what its shuffles wrote: rows, or bytes with ``dataSize``."""
+    df.collect()
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().get(metric) if kind == "ShuffleExchangeExec" else None
+        below = node.children()
+        return (own.get().value() if own else 0) + sum(total(below.apply(k)) for k in range(below.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())

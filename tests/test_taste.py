@@ -14,7 +14,7 @@ from ratewise.operators.latent_factors import FactorModel, fit_factors, predict_
 from ratewise.plans import audience, prediction, recommendation, taste
 from ratewise.sources.tables import RATING_LOG_SCHEMA, ratings_frame
 
-from conftest import assert_same_rows, data_dir, spark_rows
+from conftest import assert_same_rows, data_dir, shuffled, spark_rows
 
 
 def test_long_histories_in_parts_give_the_same_neighbours(spark, monkeypatch):
@@ -26,6 +26,13 @@ def test_long_histories_in_parts_give_the_same_neighbours(spark, monkeypatch):
     assert module.similar_items(tastes.limit(0)).count() == 0
 
 
+def test_pairs_of_items_are_not_shuffled(spark):
+    draw = random.Random(5)
+    rows = [(user, item, draw.uniform(-1, 1)) for user in range(60) for item in draw.sample(range(1000), 100)]
+    tastes = spark.createDataFrame(rows, "user_id long, item_id long, taste double")
+    assert shuffled(module.similar_items(tastes)) < 5 * len(rows)  # the histories have 50 pairs for each taste
+
+
 def test_changes_turn_the_old_lists_into_the_new_ones(spark):
     tables = data_dir("sf0.001")
     log = spark.read.parquet(f"{tables}/rating_log.parquet")
