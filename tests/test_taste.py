@@ -33,6 +33,17 @@ def test_pairs_of_items_are_not_shuffled(spark):
     assert shuffled(module.similar_items(tastes)) < 5 * len(rows)  # the histories have 50 pairs for each taste
 
 
+def test_what_speaks_for_an_item_is_shuffled_once(spark):
+    draw = random.Random(6)
+    tastes = spark.createDataFrame([(u, i, draw.random()) for u in range(50) for i in draw.sample(range(500), 20)], "user_id long, item_id long, taste double")
+    near = [(i, (i + k * k) % 500, 1 / k) for i in range(500) for k in range(1, 11)]
+    near = spark.createDataFrame(near, "item_id long, similar_item_id long, similarity double")
+    found = module.recommend_by_taste(tastes, tastes, near)
+    spoken = tastes.join(near, "item_id").count()
+    assert shuffled(found, "dataSize") < 70 * spoken
+    assert found.count() == 500 and found.select("user_id", "item_id").join(tastes, ["user_id", "item_id"]).isEmpty()
+
+
 def test_changes_turn_the_old_lists_into_the_new_ones(spark):
     tables = data_dir("sf0.001")
     log = spark.read.parquet(f"{tables}/rating_log.parquet")
