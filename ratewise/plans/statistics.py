@@ -128,12 +128,16 @@ TIMED_METHODS = ("global", "per_user", "per_item", "baseline")
 def _timed_job(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:
     """One timed unit of work: load, fit and predict, reduced to a sum.
 
-    ``global`` only needs the training mean, as its predictions are constant.
+    ``global`` only needs the training mean, as its predictions are constant, and ``per_user`` and
+    ``per_item`` only means; deviations are fitted for ``baseline`` alone.
     """
     train = training(spark, tables_dir)
     if method == "global":
         return model_ops.global_mean(train).select(F.col("global_mean").alias("total"))
-    model = model_ops.fit(train)
+    if method == "baseline":
+        model = model_ops.fit(train)
+    else:
+        model = model_ops.RatingModel(model_ops.user_means(train), model_ops.item_means(train), model_ops.global_mean(train))
     kind = {"per_user": "user_mean", "per_item": "item_mean", "baseline": "baseline"}[method]
     return predict(model, heldout(spark, tables_dir), kind).agg(F.sum("prediction").alias("total"))
 

@@ -10,7 +10,7 @@ from ratewise.operators import positions as positions_ops
 from ratewise.plans import ingest, prediction, quality, recommendation, statistics
 from ratewise.plans.common import training
 
-from conftest import data_dir
+from conftest import data_dir, shuffled
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -81,3 +81,9 @@ def test_recommender_stages_have_no_product(spark, monkeypatch):
         for line in plan.splitlines():
             if "BroadcastNestedLoopJoin" in line:
                 assert "Cross" in line or "Inner" in line, line
+
+
+@pytest.mark.parametrize("method", ["per_user", "per_item"])
+def test_timed_means_do_not_shuffle_the_ratings(spark, method):
+    tables = data_dir("sf0.01")  # 26,064 rated pairs, 5,025 held-out ratings
+    assert shuffled(statistics._timed_job(spark, tables, method)) < 10_000
