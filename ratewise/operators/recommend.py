@@ -19,7 +19,7 @@ Many users, without a users x items product
     penalty bands, and a list's bound subtracts its smallest penalty.
 
     Every user reads from each of their lists the first ``n + h`` positions,
-    ``h`` being the user's rated items in that list, via an equi-join on
+    ``h`` being the user's rated items near the head of that list, via an equi-join on
     ``explode(sequence(1, k))`` against the list positions. A verification step
     then compares the item just past each window (and a bound for the rest of
     its list) with the user's n-th score, rounding and item-id ties included.
@@ -252,28 +252,20 @@ def _user_lists(users: DataFrame, bands: int, methods: list[str]) -> DataFrame:
     return users.select("*", F.explode(chosen).alias("l")).select(*users.columns, "l.*")
 
 
-def _rated_per_list(rated: DataFrame, lists: DataFrame, methods: list[str]) -> DataFrame:
-    """Rated items of each user by list: ``user_id, held``, a map from ``method:region:band`` to their number.
+def _rated_near_heads(rated: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """``user_id, item_id, list_id``: the rated items that stand among the first ``n`` + ``n_ratings`` of a list.
 
-    Sloped items appear in an ``up`` list of their band and in the flat list
-    of their region (band -1), so band -1 counts the whole region.
+    No user has rated more than ``n_ratings`` items, so the first ``n`` unrated ones stand there as well.
     """
-    # An item has one region, and only the penalized method has several bands.
-    places = lists.where(F.col("variant") != "down").groupBy("item_id").agg(
-        F.min("region").alias("region"), F.max("band").alias("top")
-    )
-    counts = rated.join(places.hint("merge"), "item_id").groupBy("user_id", "region", "top").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    bands = {"baseline": F.least(F.col("top"), F.lit(0)), "penalized": F.col("top")}
-    keys = [
-        F.concat_ws(":", F.lit(method), "region", band.cast("string"))
-        for method in methods
-        for band in (F.lit(-1), bands[method])
-    ]
-    per_list = counts.select("user_id", F.explode(F.array_distinct(F.array(*keys))).alias("key"), "n")
-    per_list = per_list.groupBy("user_id", "key").agg(F.sum("n").alias("h"))
-    return per_list.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "h"))).alias("held"))
+    places = lists.groupBy("item_id").agg(F.collect_list(F.struct("list_id", "pos")).alias("places"))
+    near = F.filter("places", lambda place: place["pos"] <= F.col("n_ratings") + n)
+    return rated.join(places.hint("merge"), "item_id").select("user_id", "item_id", F.inline(near)).drop("pos")
+
+
+def _rated_per_list(near: DataFrame) -> DataFrame:
+    """Number of each user's rated items near the head of each list: ``user_id, held``, a map by ``list_id``."""
+    per_list = near.groupBy("user_id", "list_id").agg(F.count(F.lit(1)).alias("h"))
+    return per_list.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("list_id", "h"))).alias("held"))
 
 
 def _at_positions(rows: DataFrame, lists: DataFrame) -> DataFrame:
@@ -326,6 +318,7 @@ def recommend_for_users_by_method(
     # with the global mean (a one-row broadcast copied onto every item row, so
     # nothing refits the model later), the target users, and their rated pairs.
     wanted = users.select("user_id").distinct()
+    sizes = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings")).join(wanted, "user_id", "left_semi")
     with ThreadPoolExecutor(max_workers=3) as pool:
         items_job = pool.submit(
             stage,
@@ -339,7 +332,7 @@ def recommend_for_users_by_method(
         )
         rated_job = pool.submit(
             stage,
-            ratings.join(wanted, "user_id", "left_semi").select("user_id", "item_id").distinct(),
+            ratings.join(sizes, "user_id").select("user_id", "item_id", "n_ratings").distinct(),
             "rated-pairs",
         )
         items, targets, rated = items_job.result(), targets_job.result(), rated_job.result()
@@ -351,9 +344,9 @@ def recommend_for_users_by_method(
 
     # Tables that grow with the users or items are joined by merging: their compressed files look
     # small enough to broadcast long after their rows have outgrown the driver.
-    h = F.col("held")[F.concat_ws(":", "method", "region", F.col("band").cast("string"))]
+    near = stage(_rated_near_heads(rated, lists, n), "rated-near-heads")
     queries = (
-        _user_lists(targets.join(_rated_per_list(rated, lists, methods).hint("merge"), "user_id", "left"), bands, methods)
+        _user_lists(targets.join(_rated_per_list(near).hint("merge"), "user_id", "left"), bands, methods)
         .join(F.broadcast(lengths), "list_id")
         .select(
             "user_id",
@@ -361,7 +354,7 @@ def recommend_for_users_by_method(
             "user_mean",
             "list_id",
             "list_len",
-            (F.lit(n) + F.coalesce(h, F.lit(0))).cast("int").alias("k"),
+            (F.lit(n) + F.coalesce(F.col("held")[F.col("list_id")], F.lit(0))).cast("int").alias("k"),
         )
     )
     queries = stage(queries, "list-windows")
@@ -381,7 +374,6 @@ def recommend_for_users_by_method(
         )
         candidates = (
             _at_positions(window, lists.select("list_id", "pos", "item_id", "d", "pen"))
-            .join(rated.hint("merge"), ["user_id", "item_id"], "left_anti")
             .crossJoin(g)
             .select(
                 "user_id",
@@ -389,6 +381,7 @@ def recommend_for_users_by_method(
                 "item_id",
                 score(F.col("user_mean"), F.col("d"), F.col("pen")).alias("prediction"),
             )
+            .join(near.hint("merge"), ["user_id", "item_id"], "left_anti")
             .withColumn("_rs", rank_score(F.col("prediction")))
         )
         ranked = candidates.withColumn(
@@ -459,6 +452,7 @@ def recommend_for_users_by_method(
             )
         )
         queries = stage(queries, "list-windows")
+        near = rated  # wider windows may reach any rated item
     else:
         raise RuntimeError(f"recommendations did not settle within {max_rounds} rounds")
 

@@ -10,7 +10,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators.model import fit
+from ratewise.operators.model import RatingModel, fit, fit_events, rating_events
 from ratewise.operators.recommend import (
     RANKED_METHODS,
     attach_titles,
@@ -48,9 +48,18 @@ def recommend_penalized(
     return recommend_for_user(fit(train), train, user_id, n, "penalized")
 
 
+def _fit_once(ratings: DataFrame) -> tuple[RatingModel, DataFrame]:
+    """The fitted model and the staged events it is fitted on, which hold every rated pair.
+
+    Ranking all users reads both several times. Repeated ratings are collapsed, so that a
+    user with a large share of the log is no larger than their distinct ratings.
+    """
+    events = stage(rating_events(ratings), "rating-events")
+    return fit_events(events), events
+
+
 def _for_all_users(spark: SparkSession, tables_dir: str, n: int, method: str) -> DataFrame:
-    train = training(spark, tables_dir)
-    model = fit(train)
+    model, train = _fit_once(training(spark, tables_dir))
     return recommend_for_users(model, train, model.users.select("user_id"), n, method)
 
 
@@ -153,8 +162,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = TOP_N
     the log is ranked under both methods in one pass; a method that keeps
     recommending the same few items has low coverage.
     """
-    train = training(spark, tables_dir)
-    model = fit(train)
+    model, train = _fit_once(training(spark, tables_dir))
     top = recommend_for_users_by_method(model, train, model.users.select("user_id"), n, list(RANKED_METHODS))
     rated_items = model.items.agg(F.count(F.lit(1)).alias("n_rated_items"))
     return (

@@ -179,3 +179,17 @@ def test_windows_that_pass_the_heads_of_lists_are_exact(spark, monkeypatch):
     who = spark.createDataFrame([(u,) for u, _ in users], "user_id long")
     found = recommend_for_users(_model(spark, users, items, 3.1), ratings, who, 4, "penalized", bands=3)
     assert_same_rows(spark_rows(found), brute_force(users, items, rated, 3.1, "penalized", 4))
+
+
+def test_rated_items_far_from_the_head_do_not_widen_a_list(spark, monkeypatch):
+    staged = {}
+
+    def keep(df, purpose, stage=recommend.stage):
+        return staged.setdefault(purpose, stage(df, purpose))
+
+    monkeypatch.setattr(recommend, "stage", keep)
+    items = [(i, 0.9 - i / 2000, 0.0) for i in range(1000)]
+    rated = ratings_frame(spark, [(1, i, 3.0) for i in (0, 2, *range(500, 900))])
+    found = recommend_for_users(_model(spark, [(1, 3.0)], items, 3.0), rated, rated.select("user_id"), 5, "baseline")
+    assert [r["item_id"] for r in found.orderBy("rank").collect()] == [1, 3, 4, 5, 6]
+    assert [r["k"] for r in staged["list-windows"].collect()] == [7]  # five items and the two rated ones among them
