@@ -207,8 +207,7 @@ LAST_REFRESH = datetime.datetime(2026, 11, 1, tzinfo=datetime.timezone.utc)
 
 
 def _lists_of(log: DataFrame, n: int) -> DataFrame:
-    train = usable_ratings(log)
-    model = fit(train)
+    model, train = _fit_once(usable_ratings(log))
     return recommend_for_users(model, train, model.users.select("user_id"), n, "baseline")
 
 
