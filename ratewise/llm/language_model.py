@@ -2,8 +2,8 @@
 
 The next subword is predicted in two steps. Attention over the subwords before it gives its class, one of
 32; how often each subword follows another, counted in the whole training corpus, then gives the
-subword within the class. The attention weights start from those counts as well, and are trained
-in numpy on windows of the training texts. A text is scored in windows that overlap by half: each
+subword within the class. The attention weights are learned from every window of the training
+texts: each task trains a copy of the model on its own texts, and the copies are averaged. A text is scored in windows that overlap by half: each
 subword once, with 16 to 31 subwords before it in view.
 
 Next to the model's score stands a baseline: the words of the text drawn one by one by their
@@ -13,7 +13,7 @@ size, the others by a join.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,10 +32,12 @@ CLASSES = 32
 #: Subwords scored at once; as many before them are in view.
 STEP = 16
 HEADS, KEY, VALUE = 1, 8, 16
-#: The attention weights are fitted on about this many windows, spread evenly over about so many
-#: training texts that are chosen by hash. All counts cover the whole corpus.
-TRAINED_WINDOWS, TRAINED_TEXTS = 60_000, 20_000
-BATCH, STEPS, RATE = 64, 1500, 0.002
+#: Numbers that describe a subword by its neighbours; attention weights are learned for these, not for each subword.
+TRAITS = 32
+#: The corpus is learned in this many rounds; what the tasks of a round have learned is averaged.
+ROUNDS = 4
+#: Windows a training step, steps that each copy of the model makes at least, and their size.
+BATCH, STEPS, RATE = 128, 1000, 0.004
 #: The most frequent words, whose counts are broadcast.
 HEAD_WORDS = 500_000
 SCORED_WINDOWS = 512
@@ -45,7 +47,9 @@ SCORED_BYTES = 500_000
 
 def positive(x: np.ndarray) -> np.ndarray:
     """An approximation of ``exp`` that is linear between powers of two, several times faster than ``exp``."""
-    return from_bits(np.clip(x, -80, 80) * UNIT + ONE)
+    bits = x * UNIT
+    bits += ONE
+    return from_bits(bits)
 
 
 #: In the bits of a 32-bit number, ``ONE`` stands for 1 and each further ``UNIT`` multiplies it by about ``e``.
@@ -67,31 +71,38 @@ class AttentionModel:
     classes: np.ndarray  # class of each rank
     follows: np.ndarray  # log-probability of a rank after another one, given its class
     direct: np.ndarray  # class scores after each rank
+    traits: np.ndarray | None  # what usually stands beside each rank; ``None`` if the weights are given by rank
     weights: dict[str, np.ndarray]
     activation: Callable[[np.ndarray], np.ndarray] = positive
+    seen: int = 0  # windows that the attention weights were trained on
 
     def in_bits(self) -> AttentionModel:
         """The same model with scores that :func:`from_bits` takes as they are; it is used to score, not to train."""
         weights = dict(self.weights)
         for head in range(HEADS):
+            weights |= {f"{name}{head}": self.by_rank(f"{name}{head}") for name in ("query", "key", "value")}
             weights[f"query{head}"] = weights[f"query{head}"] * UNIT
             weights[f"lag{head}"] = weights[f"lag{head}"] * UNIT + ONE
         weights["out"] = weights["out"] * UNIT
-        return replace(self, weights=weights, direct=self.direct * UNIT + ONE, activation=from_bits)
+        return replace(self, weights=weights, direct=self.direct * UNIT + ONE, traits=None, activation=from_bits)
+
+    def by_rank(self, name: str) -> np.ndarray:
+        """The query, key or value of each rank."""
+        return self.weights[name] if self.traits is None else self.traits @ self.weights[name]
 
     def attend(self, keys: np.ndarray, first: np.ndarray) -> tuple:
         """Class scores behind the last ``STEP`` of ``2 * STEP`` ranks per row; ``first`` rows have no earlier half."""
         queries, kept, context = keys[:, STEP:], [], []
         for head in range(HEADS):
-            q, k, v = (self.weights[f"{name}{head}"] for name in ("query", "key", "value"))
-            scores = q.take(queries, axis=0) @ k.take(keys, axis=0).transpose(0, 2, 1)
+            q, k, v = (self.by_rank(f"{name}{head}").take(at, axis=0) for name, at in (("query", queries), ("key", keys), ("value", keys)))
+            scores = q @ k.transpose(0, 2, 1)
             scores += self.weights[f"lag{head}"][LAGS]
             share = self.activation(scores)
             share *= SEEN
             share[first, :, :STEP] = 0
             total = (share.reshape(-1, 2 * STEP) @ np.ones(2 * STEP, np.float32)).reshape(*share.shape[:2], 1)
-            context.append(share @ v.take(keys, axis=0) / total)
-            kept.append((share, total))
+            context.append(share @ v / total)
+            kept.append((q, k, v, share, total))
         context = np.concatenate(context, axis=2)
         scores = self.direct.take(queries, axis=0)  # one product of two matrices is much faster than one for each window
         scores += (context.reshape(-1, HEADS * VALUE) @ self.weights["out"]).reshape(scores.shape)
@@ -145,6 +156,16 @@ def _classes(pairs: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def _traits(pairs: np.ndarray) -> np.ndarray:
+    """The main directions in which ranks differ by what stands before and after them, each of unit variance, and a constant."""
+    size = pairs.sum(axis=0) + 1e-6
+    profile = np.sqrt(np.hstack([pairs[:, :256], pairs.T[:, :256]]) / np.maximum(size, 1)[:, None])
+    profile -= np.average(profile, axis=0, weights=size)
+    spread, axes = np.linalg.eigh((profile * (size / size.sum())[:, None]).T @ profile)
+    found = profile @ axes[:, : -TRAITS : -1] / np.sqrt(np.maximum(spread[: -TRAITS : -1], 1e-6))
+    return np.hstack([np.clip(found, -5, 5), np.ones((len(found), 1))]).astype(np.float32)
+
+
 def untrained_model(counts: np.ndarray, pairs: np.ndarray) -> AttentionModel:
     """The model that knows only what follows what.
 
@@ -163,11 +184,11 @@ def untrained_model(counts: np.ndarray, pairs: np.ndarray) -> AttentionModel:
     draw, weights = np.random.default_rng(7), {}
     for head in range(HEADS):
         for name, width in (("query", KEY), ("key", KEY), ("value", VALUE)):
-            weights[f"{name}{head}"] = draw.normal(0, 0.3, (FREQUENT, width)).astype(np.float32)
+            weights[f"{name}{head}"] = draw.normal(0, 0.3 / TRAITS**0.5, (TRAITS, width)).astype(np.float32)
         weights[f"lag{head}"] = np.linspace(0, -3 if head else 0, 2 * STEP).astype(np.float32)
     weights["out"] = np.zeros((HEADS * VALUE, CLASSES), np.float32)
     direct = np.log(np.maximum(by_class, 1e-30)).astype(np.float32)
-    return AttentionModel(places, rare, classes, follows, direct, weights)
+    return AttentionModel(places, rare, classes, follows, direct, _traits(pairs), weights)
 
 
 def subword_ranks(counts: np.ndarray) -> np.ndarray:
@@ -181,72 +202,85 @@ def subword_ranks(counts: np.ndarray) -> np.ndarray:
 
 def _gradients(model: AttentionModel, keys: np.ndarray, targets: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean loss over windows, by backpropagation; ``targets`` are classes, -1 for none."""
-    weights, found, queries = model.weights, {}, keys[:, STEP:]
-    scores, context, shares = model.attend(keys, first)
-    error = positive(scores)
-    error /= error.sum(axis=2, keepdims=True)
+    scores, context, kept = model.attend(keys, first)
+    error, context, targets = positive(scores).reshape(-1, CLASSES), context.reshape(-1, HEADS * VALUE), targets.ravel()
     known = targets >= 0
-    row, place = np.nonzero(known)
-    error[row, place, targets[known]] -= 1
-    error *= known[:, :, None] / max(1, known.sum())
-    found["out"] = np.tensordot(context, error, axes=([0, 1], [0, 1]))
-    back = error @ weights["out"].T
-    for head, (share, total) in enumerate(shares):
-        share = share / total
-        own = back[:, :, head * VALUE : (head + 1) * VALUE]
-        q, k, v = (weights[f"{name}{head}"] for name in ("query", "key", "value"))
-        through = own @ v[keys].transpose(0, 2, 1)
-        through = share * (through - (share * through).sum(axis=2, keepdims=True))
-        found[f"lag{head}"] = np.bincount(LAGS.ravel(), through.sum(axis=0).ravel(), minlength=2 * STEP).astype(np.float32)
-        for name, at, change in (
-            ("query", queries, through @ k[keys]),
-            ("key", keys, through.transpose(0, 2, 1) @ q[queries]),
-            ("value", keys, share.transpose(0, 2, 1) @ own),
-        ):
-            found[f"{name}{head}"] = np.zeros_like(weights[f"{name}{head}"])
-            np.add.at(found[f"{name}{head}"], at.ravel(), change.reshape(-1, change.shape[2]))
+    share_of_one = (known / np.float32(max(1, known.sum()))).astype(np.float32)
+    error *= (share_of_one / (error @ np.ones(CLASSES, np.float32)))[:, None]
+    error.reshape(-1)[np.arange(len(targets)) * CLASSES + targets * known] -= share_of_one
+    found = {"out": context.T @ error}
+    back = error @ model.weights["out"].T
+    beside = model.traits.take(keys.ravel(), axis=0).T
+    for head, (q, k, v, share, total) in enumerate(kept):
+        part = slice(head * VALUE, (head + 1) * VALUE)
+        own = back[:, part].reshape(-1, STEP, VALUE)
+        share /= total
+        through = own @ v.transpose(0, 2, 1)
+        through -= ((back[:, part] * context[:, part]) @ np.ones(VALUE, np.float32)).reshape(-1, STEP, 1)
+        through *= share
+        lags = np.ones(len(keys), np.float32) @ through.reshape(len(keys), -1)
+        found[f"lag{head}"] = np.bincount(LAGS.ravel(), lags, minlength=2 * STEP).astype(np.float32)
+        change = np.zeros((len(keys), 2 * STEP, 2 * KEY + VALUE), np.float32)
+        np.matmul(through, k, out=change[:, STEP:, :KEY])
+        np.matmul(through.transpose(0, 2, 1), q, out=change[:, :, KEY : 2 * KEY])
+        np.matmul(share.transpose(0, 2, 1), own, out=change[:, :, 2 * KEY :])
+        change = beside @ change.reshape(-1, 2 * KEY + VALUE)
+        found |= {f"query{head}": change[:, :KEY], f"key{head}": change[:, KEY : 2 * KEY], f"value{head}": change[:, 2 * KEY :]}
     return found
 
 
-def train(model: AttentionModel, windows: np.ndarray) -> None:
-    """Fit the attention weights by Adam on rows of ``2 * STEP + 1`` ranks; -1 stands before and behind a text."""
-    draw = np.random.default_rng(11)
-    moment = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in model.weights.items()}
-    steps, done = STEPS * bool(len(windows)), 0
-    while done < steps:
+def train(model: AttentionModel, windows: np.ndarray, rate: float = RATE, least: int | None = None, state: dict | None = None) -> None:
+    """Fit the attention weights by Adam on rows of ``2 * STEP + 1`` ranks; -1 stands before and behind a text.
+
+    All rows are used equally often: once, or until ``least`` steps (``STEPS`` if not given) are made. ``state`` keeps
+    the moments from one call to the next.
+    """
+    draw, state = np.random.default_rng(11), {} if state is None else state
+    least = (STEPS if least is None else least) * bool(len(windows))
+    for _ in range(max(1, -(-least // max(1, -(-len(windows) // BATCH))))):
         order = draw.permutation(len(windows))
-        for at in range(0, max(1, len(order) - BATCH + 1), BATCH)[: steps - done]:  # the rate is negative beyond the last step
-            rows, done = windows[order[at : at + BATCH]], done + 1
+        for at in range(0, len(order), BATCH):
+            rows, done = windows[order[at : at + BATCH]], state.get("steps", 0) + 1
             after = rows[:, STEP + 1 :]
             targets = np.where(after >= 0, model.classes[after], -1)
-            rate = RATE * (1 - done / (steps + 1))
             gradients = _gradients(model, np.maximum(rows[:, :-1], 0), targets, rows[:, 0] < 0)
             steep = max(1.0, sum(float((g**2).sum()) for g in gradients.values()) ** 0.5)
+            scale = rate * min(1, len(rows) / BATCH) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
             for name, change in gradients.items():
-                change, (mean, square) = change / steep, moment[name]
-                mean += 0.1 * (change - mean)
-                square += 0.01 * (change**2 - square)
-                scale = rate * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
-                model.weights[name] -= scale * mean / (np.sqrt(square) + 1e-8)
+                change, (mean, square) = change / steep, state.get(name, (0, 0))
+                state[name] = mean, square = mean + 0.1 * (change - mean), square + 0.01 * (change**2 - square)
+                model.weights[name] = (model.weights[name] - scale * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+            state["steps"] = done
 
 
-def _summed(rows: DataFrame, keep, size: int) -> np.ndarray:
-    """Counts of the cells that ``keep`` gives for each batch, added up over all tasks; ``size`` bounds what is collected."""
+def _summed(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The whole numbers that ``work`` makes of the blocks of each task, added up over all tasks; not for long results."""
 
-    def count(batches):
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for block in row_blocks(batch, "ids"):
-                total += np.bincount(keep(block), minlength=size)
-        cells = np.flatnonzero(total)
+    def run(batches):
+        total = work(block for batch in batches for block in row_blocks(batch, "ids"))
+        cells = np.append(np.flatnonzero(total[:-1]), len(total) - 1)  # the last one tells the size
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
-    table = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(size, np.int64)
-    total[table.column("cell").to_numpy()] = table.column("n").to_numpy()
+    table = rows.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = table.column("cell").to_numpy()
+    total = np.zeros(cells.max(initial=-1) + 1, np.int64)
+    total[cells] = table.column("n").to_numpy()
     return total
 
 
+def _counted(rows: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """How often ``keep`` gives each number below ``size`` over all blocks."""
+
+    def count(blocks):
+        total = np.zeros(size, np.int64)
+        for block in blocks:
+            total += np.bincount(keep(block), minlength=size)
+        return total
+
+    total = _summed(rows, count)
+    return total if len(total) else np.zeros(size, np.int64)
+
+
 def _ids(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of all texts in a row, each followed by ``end``, and the number of each text's own ids."""
     held = batch.column("ids")
@@ -257,28 +291,59 @@ def _ids(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 def learn_model(encoded: DataFrame, vocabulary: int) -> AttentionModel:
     """Count and train on all rows of ``encoded(row, ids)``; without any, all subwords are equally likely."""
-    counts = _summed(encoded.select("ids"), lambda batch: _ids(batch, vocabulary)[0], vocabulary + 1)
+    counts = _counted(encoded.select("ids"), lambda block: _ids(block, vocabulary)[0], vocabulary + 1)
     places = subword_ranks(counts)
 
-    def following(batch):
-        ranks = places[_ids(batch, vocabulary)[0]]
+    def following(block):
+        ranks = places[_ids(block, vocabulary)[0]]
         return np.concatenate(([0], ranks[:-1])) * FREQUENT + ranks  # what follows an end is the next text's start
 
-    pairs = _summed(encoded.select("ids"), following, FREQUENT**2).reshape(FREQUENT, FREQUENT)
+    pairs = _counted(encoded.select("ids"), following, FREQUENT**2).reshape(FREQUENT, FREQUENT)
     model = untrained_model(counts, pairs)
-    share = F.pmod(F.xxhash64("row"), F.lit(2**40)) * max(int(counts[-1]), 1) < 2**40 * TRAINED_TEXTS
-    chosen = encoded.where(share).select("ids").toArrow().column("ids")
-    windows = [training_windows(places[np.frombuffer(x.as_buffer(), np.uint16)], -(-TRAINED_WINDOWS // len(chosen))) for x in chosen]
-    train(model, np.concatenate([np.zeros((0, 2 * STEP + 1), np.int64), *windows]))
+    copies = int(counts.sum()) // (STEP * BATCH * STEPS)
+    for number in range(ROUNDS):
+        # Each round takes other texts; a small corpus is gone over in every round.
+        part = encoded.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == number) if copies else encoded
+        _train_round(model, part.select("ids").coalesce(max(1, copies)), RATE * (1 - number / ROUNDS), 0 if copies else STEPS // ROUNDS)
     return model.in_bits()
 
 
-def training_windows(ranks: np.ndarray, most: int) -> np.ndarray:
-    """Up to ``most`` windows of one text, evenly spread; -1 stands before and behind it."""
-    count = -(-(len(ranks) + 1) // STEP)
-    padded = np.concatenate((np.full(STEP, -1), [0], ranks, [0], np.full(STEP, -1)))
-    number = np.unique(np.linspace(0, count - 1, min(most, count)).astype(int))
-    return padded[number[:, None] * STEP + np.arange(2 * STEP + 1)]
+def _train_round(model: AttentionModel, texts: DataFrame, rate: float, least: int) -> None:
+    """Train a copy of the model in each task and take the mean of their weights, by the number of windows."""
+    places, start = model.places, replace(model, places=None, rare=None, follows=None)
+    precision = 2.0**20  # sums of whole numbers do not depend on the order of tasks
+
+    def fit(blocks):
+        own, state, seen = replace(start, weights=dict(start.weights)), {}, 0
+        for block in blocks:
+            ids, lengths = _ids(block, len(places) - 1)
+            windows = training_windows(places[np.delete(ids, np.cumsum(lengths + 1) - 1)], lengths)
+            train(own, windows, rate, least, state)
+            seen += len(windows)
+        weights = np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float64)
+        return np.append(np.rint(weights * seen * precision), seen).astype(np.int64)
+
+    total = _summed(texts, fit)
+    if len(total) and total[-1]:
+        seen = int(total[-1])
+        cuts = np.cumsum([w.size for w in model.weights.values()])[:-1]
+        parts = np.split((total[:-1] / (seen * precision)).astype(np.float32), cuts)
+        model.weights = {name: part.reshape(w.shape) for (name, w), part in zip(model.weights.items(), parts)}
+        model.seen += seen
+
+
+def training_windows(ranks: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Windows that cover each of several texts, given by their ranks in a row, once; -1 stands before and behind a text."""
+    lengths = np.atleast_1d(lengths)
+    count = -(-(lengths + 1) // STEP)
+    widths = (count + 1) * STEP + 1
+    starts = np.cumsum(widths) - widths
+    padded = np.full(widths.sum(), -1)
+    padded[starts + STEP] = 0
+    padded[starts + STEP + 1 + lengths] = 0
+    padded[np.arange(len(ranks)) + np.repeat(starts + STEP + 1 - np.cumsum(lengths) + lengths, lengths)] = ranks
+    begin = np.arange(count.sum()) * STEP + np.repeat(starts - STEP * (np.cumsum(count) - count), count)
+    return padded[begin[:, None] + np.arange(2 * STEP + 1)]
 
 
 def count_words(texts: DataFrame) -> DataFrame:

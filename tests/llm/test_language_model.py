@@ -107,10 +107,24 @@ def test_training_lowers_the_loss_however_many_windows_there_are(monkeypatch):
 
 def test_windows_cover_a_text_once():
     ranks = np.arange(1, 100)
-    windows = training_windows(ranks, 1000)
+    windows = training_windows(ranks, len(ranks))
     after = windows[:, language_model.STEP + 1 :]
     assert after[after >= 0].tolist() == [*range(1, 100), 0]
-    assert len(training_windows(ranks, 3)) == 3 and len(training_windows(ranks[:0], 3)) == 1
+    assert len(windows) == 7 and len(training_windows(ranks[:0], 0)) == 1
+    several = training_windows(ranks, np.array([40, 0, 15, 44]))
+    alone = [training_windows(ranks[a:b], b - a) for a, b in ((0, 40), (40, 40), (40, 55), (55, 99))]
+    assert np.array_equal(several, np.concatenate(alone))
+
+
+@pytest.mark.parametrize("steps", [2, 1000])
+def test_every_window_of_the_corpus_is_trained_on(spark, monkeypatch, steps):
+    """A large corpus (for so few steps) is learned once, a small one equally often in every round."""
+    monkeypatch.setattr(language_model, "STEPS", steps)
+    lengths = [i % 90 for i in range(400)]
+    rows = [(i, bytearray((np.arange(i, i + n) % SUBWORDS).astype(np.uint16).tobytes())) for i, n in enumerate(lengths)]
+    found = language_model.learn_model(spark.createDataFrame(rows, "row long, ids binary").repartition(3), SUBWORDS)
+    windows = sum(n // language_model.STEP + 1 for n in lengths)
+    assert found.seen == windows * (1 if steps == 2 else language_model.ROUNDS)
 
 
 def test_the_most_frequent_words_fit_in_the_bound(spark):
