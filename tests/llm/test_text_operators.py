@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from conftest import shuffled
 from pyspark.sql import functions as F
 
 from ratewise.llm import shingle_join
@@ -204,6 +205,19 @@ def test_repeated_text_equals_brute_force(spark, length):
     assert rows_of(found) == sorted(expected, key=str)
 
 
+def test_texts_are_shuffled_once_to_find_and_cut_what_repeats(spark):
+    draw = random.Random(8)
+    passage = "".join(draw.choices("abcdefgh", k=700))
+    texts = ["".join(draw.choices("abcdefgh", k=20_000)) + passage[i % 9 :] for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # join as a large corpus is joined
+    try:
+        written = shuffled(remove_repeated_text(docs), "dataSize")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(map(len, texts)) < written < 1.5 * sum(map(len, texts))
+
+
 def lines_left(rows):
     """Texts by doc_id without the lines that stand with a neighbour at an earlier place, pair by pair."""
     seen, left = set(), {}
