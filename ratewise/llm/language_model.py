@@ -40,6 +40,8 @@ ROUNDS = 4
 BATCH, STEPS, RATE = 128, 1000, 0.004
 #: The most frequent words, whose counts are broadcast.
 HEAD_WORDS = 500_000
+#: Words that a task counts at once.
+COUNTED_WORDS = 2_000_000
 SCORED_WINDOWS = 512
 #: Subword ids, two bytes each, that a task scores from one block.
 SCORED_BYTES = 500_000
@@ -274,7 +276,7 @@ def _counted(rows: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], size
     def count(blocks):
         total = np.zeros(size, np.int64)
         for block in blocks:
-            total += np.bincount(keep(block), minlength=size)
+            np.add.at(total, keep(block), 1)
         return total
 
     total = _summed(rows, count)
@@ -349,11 +351,20 @@ def training_windows(ranks: np.ndarray, lengths: np.ndarray | int) -> np.ndarray
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (a 64-bit hash) and ``n`` over all texts; A-Z count as a-z."""
 
+    def counted(held):
+        words, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
     def count(batches):
+        held = []
         for batch in batches:
             for block in row_blocks(batch, "text"):
-                words, n = np.unique(words_of(block.column("text"), SPACED_WORDS).hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+                held.append(words_of(block.column("text"), SPACED_WORDS).hashes)
+                if sum(map(len, held)) >= COUNTED_WORDS:
+                    yield counted(held)
+                    held = []
+        if held:
+            yield counted(held)
 
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -372,6 +383,16 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
     return words.where(F.lit(False) if least is None else step >= least)
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in ascending order and the place of each number there, without sorting all of them."""
+    found = pa.array(hashes).dictionary_encode()
+    distinct = found.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return distinct[order], places[found.indices.to_numpy()]
+
+
 ENCODED = (
     "row long, doc_id long, held_out boolean, n_tokens long, known long, logs double, "
     "rest array<struct<word: long, k: long>>, ids binary"
@@ -386,12 +407,12 @@ def _encode(tokenizer_file, head):
         tokenizer, (known_words, known_counts) = worker_tokenizer(tokenizer_file.value), head.value
         for batch in batches:
             for block in row_blocks(batch, "text"):
-                ids, lengths = tokenizer.encode(block.column("text"))
-                cuts = np.cumsum(lengths)
-                ids = ids.astype(np.uint16)
                 words = words_of(block.column("text"), SPACED_WORDS)
                 owner = np.repeat(np.arange(block.num_rows), np.diff(words.rows))
-                distinct, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
+                distinct, which = _distinct(words.hashes.view(np.int64))
+                ids, lengths = tokenizer.encode_words(block.column("text"), words, distinct, which)
+                cuts = np.cumsum(lengths)
+                ids = ids.astype(np.uint16)
                 place = np.minimum(np.searchsorted(known_words, distinct), max(len(known_words) - 1, 0))
                 found = known_words[place] == distinct if len(known_words) else np.zeros(len(distinct), bool)
                 logs = np.where(found, np.log10((known_counts[place] if len(known_words) else 0) + 1.0), 0)

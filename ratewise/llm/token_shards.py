@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.tables import read_corpus
-from ratewise.llm.text_arrays import lower_ascii, row_blocks, utf8
+from ratewise.llm.text_arrays import Words, lower_ascii, row_blocks, utf8
 from ratewise.llm.word_packing import Packed, pack, unpack
 from ratewise.sources.sinks import scratch_dir
 
@@ -59,6 +59,12 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
         self.uses = np.zeros(0, np.int32)
+        self._forget_hashes()
+
+    def _forget_hashes(self) -> None:
+        self.hashes = np.zeros(0, np.int64)  # in ascending order
+        self.spans = np.zeros((0, 2), np.int64)  # where the ids of each hashed word start, and how many there are
+        self.hashed_ids = np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
         """Keep the words met more than once since the last time, or none if those are too many."""
@@ -103,6 +109,36 @@ class WordTokenizer:
         rows = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))
         return self.ids[gather], np.diff(before[rows])
 
+    def encode_words(self, texts: pa.Array, words: Words, distinct: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`encode` gives, for texts whose ``words`` between white space are known already.
+
+        ``distinct`` has the words' hashes in ascending order, ``which`` the place of each word's hash there.
+        Known words are found by their hashes, without making a string of each.
+        """
+        if pc.any(pc.match_substring(texts, "<|")).as_py():
+            return self.encode(texts)
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(at == np.searchsorted(self.hashes, distinct, side="right"))
+        if len(self.hashes) + len(new) > CACHED_WORDS:
+            self._forget_hashes()
+            new, at = np.arange(len(distinct)), np.zeros(len(distinct), np.int64)
+        if len(new):
+            place = np.zeros(len(distinct), np.int64)
+            place[which] = np.arange(len(which))
+            cuts = zip(words.starts[place[new]].tolist(), words.ends[place[new]].tolist())
+            data = words.data.tobytes()
+            ids, lengths = self.encode(pa.array([data[a:b] for a, b in cuts], pa.binary()).cast(pa.string()))
+            starts = len(self.hashed_ids) + np.cumsum(lengths) - lengths
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.spans = np.insert(self.spans, at[new], np.stack((starts, lengths), axis=1), axis=0)
+            self.hashed_ids = np.concatenate((self.hashed_ids, ids))
+            at = np.searchsorted(self.hashes, distinct)
+        starts, lengths = self.spans[at].T
+        lengths = lengths[which]
+        before = np.concatenate(([0], np.cumsum(lengths)))
+        gather = np.repeat(starts[which] - before[:-1], lengths) + np.arange(before[-1])
+        return self.hashed_ids[gather], np.diff(before[words.rows])
+
 
 _tokenizers: dict[int, WordTokenizer] = {}
 

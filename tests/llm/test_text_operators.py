@@ -9,16 +9,18 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import shuffled
 from pyspark.sql import functions as F
 
-from ratewise.llm import shingle_join
+from ratewise.llm import shingle_join, token_shards
 from ratewise.llm.decontamination import decontaminate, find_benchmark_passages, remove_benchmark_spans
 from ratewise.llm.line_dedup import remove_repeated_lines
 from ratewise.llm.repeated_text import remove_repeated_text
 from ratewise.llm.shingle_join import keep_one_of_each_group, near_duplicate_groups
-from ratewise.llm.token_shards import default_tokenizer, read_token_table, token_blocks
+from ratewise.llm.text_arrays import SPACED_WORDS, words_of
+from ratewise.llm.token_shards import WordTokenizer, default_tokenizer, read_token_table, token_blocks
 from ratewise.llm.word_packing import pack, unpack, unpack_range
 
 DOCS = "doc_id long, text string"
@@ -57,6 +59,27 @@ def test_packing_round_trip():
             assert (unpack_range(packed, size, size // 3, size // 2) == ids[size // 3 : size // 2]).all()
 
 
+@pytest.mark.parametrize("remembered", [40, 900_000])
+def test_words_known_by_hash_get_the_ids_of_whole_texts(odd_texts, monkeypatch, remembered):
+    monkeypatch.setattr(token_shards, "CACHED_WORDS", remembered)
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    texts = [t for _, t in odd_texts] + ["It's Été, (end). a\x00b x\u00a0y", "###", "<|endoftext|> <|ENDOFTEXT|>", "known words, again"]
+    asked = []
+    learn = tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda words: (asked.append(len(words)), learn(words)))
+    for _ in range(2):
+        for start in range(0, len(texts), 9):
+            part = pa.array(texts[start : start + 9], pa.string())
+            words = words_of(part, SPACED_WORDS)
+            distinct, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
+            ids, lengths = tokenizer.encode_words(part, words, distinct, which)
+            whole = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[start : start + 9]]
+            assert lengths.tolist() == [len(x) for x in whole] and ids.tolist() == sum(whole, [])
+        before, asked[:] = sum(asked), []
+    assert before == 0 or remembered == 40  # the second time, all words are known
+
+
 def test_token_table_holds_the_tokenizers_ids(spark, odd_texts, tmp_path):
     from tokenizers import Tokenizer
 
